@@ -38,30 +38,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _markup_free(payload: Column) -> Column:
-    return F.regexp_replace(payload, F.lit(NON_ELEMENT_MARKUP), F.lit(""))
+def markup_free(payload: Column | str) -> Column:
+    """The payload without comments, processing instructions and CDATA sections."""
+    return F.regexp_replace(_col(payload), F.lit(NON_ELEMENT_MARKUP), F.lit(""))
 
 
-def payload_ok(payload: Column | str) -> Column:
+def element_tags(body: Column | str) -> Column:
+    """Every start, end and empty-element tag of a markup-free payload, in order."""
+    return F.regexp_extract_all(_col(body), F.lit(ANY_TAG), 0)
+
+
+def payload_ok(
+    payload: Column | str, body: Column | str | None = None, tags: Column | str | None = None
+) -> Column:
     """True when the text is one well-formed XML document, else false (never NULL).
 
     The XML reader checks syntax, nesting and escaping up to the end of the
     root element.  It stops there, so a second pass over the tags makes sure
     the root element closes only at the last tag and that nothing but white
-    space, comments or processing instructions follows it.
+    space, comments or processing instructions follows it.  ``body`` and
+    ``tags`` may be passed in when they are already computed.
     """
     payload = _col(payload)
     parsed = F.from_xml(payload, "_corrupt_record string", _PERMISSIVE)
-    syntax_ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-
-    body = _markup_free(payload)
-    tags = F.regexp_extract_all(body, F.lit(ANY_TAG), 0)
-    walk = F.aggregate(
+    # a NULL result counts as unreadable; the parse is referenced once
+    flagged = F.coalesce(parsed, F.struct(F.lit("unreadable").alias("_corrupt_record")))
+    syntax_ok = flagged["_corrupt_record"].isNull()
+
+    body = markup_free(payload) if body is None else _col(body)
+    tags = element_tags(body) if tags is None else _col(tags)
+    # the root must close at the last tag: walk the tags, tracking depth
+    root_closes_last = F.aggregate(
         tags,
         F.struct(F.lit(0).alias("depth"), F.lit(-1).alias("closed_at"), F.lit(0).alias("i")),
         lambda acc, tag: _step(acc, tag),
+        lambda acc: acc["closed_at"] == acc["i"] - 1,
     )
-    single_root = (walk["closed_at"] == F.size(tags) - 1) & body.rlike(r">\s*$")
+    single_root = root_closes_last & body.rlike(r">\s*$")
     return F.coalesce(syntax_ok & single_root, F.lit(False))
 
 
@@ -72,14 +85,16 @@ def _step(acc: Column, tag: Column) -> Column:
     return F.struct(depth.alias("depth"), closed_at.alias("closed_at"), (acc["i"] + 1).alias("i"))
 
 
-def nv_elements(payload: Column | str) -> Column:
+def nv_elements(payload: Column | str, body: Column | str | None = None) -> Column:
     """Every ``nv`` element at any depth, in document order, as ``array<struct<name, value>>``.
 
     Start tags are picked out of the text, closed, wrapped in one root and
     read by the XML reader, which decodes entities.  An absent attribute is
-    NULL, an empty one ''.  Meant for payloads that pass :func:`payload_ok`.
+    NULL, an empty one ''.  Meant for payloads that pass :func:`payload_ok`;
+    ``body`` is the markup-free payload when it is already computed.
     """
-    tags = F.regexp_extract_all(_markup_free(_col(payload)), F.lit(NV_TAG), 0)
+    body = markup_free(payload) if body is None else _col(body)
+    tags = F.regexp_extract_all(body, F.lit(NV_TAG), 0)
     closed = F.transform(tags, lambda t: F.regexp_replace(t, F.lit("/?>$"), F.lit("/>")))
     doc = F.concat(F.lit("<r>"), F.array_join(closed, ""), F.lit("</r>"))
     parsed = F.from_xml(doc, NV_SCHEMA, {"ignoreSurroundingSpaces": "false"})

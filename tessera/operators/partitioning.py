@@ -1,0 +1,25 @@
+"""Spreading costly per-row work over the cluster when the input arrives in few pieces."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hash-repartition ``df`` over ``keys`` when it has fewer partitions than the cluster has cores.
+
+    A feed delivered as one large file with one row group is read by a
+    single task, and everything after the scan would run on one core.
+    Large inputs are read as many splits and pass through unchanged, so no
+    shuffle is added where the scan already gives enough parallelism.
+    Hashing on keys (rather than round-robin) keeps the placement of a row
+    the same when a task is retried.  Streams pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

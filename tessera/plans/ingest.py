@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import run_dir, table
-from tessera.functions.xml import payload_ok
 from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
 from tessera.plans.telemetry import event_code_profile
 from tessera.sources.enrolment import read_enrolment_csv, type_enrolments, with_validation
 from tessera.sources.sinks import materialize, read_report, write_report
-from tessera.sources.stb_log import accepted_events, parse_stb_lines, rejected_lines, split_lines
+from tessera.sources.stb_log import (
+    accepted_events,
+    parse_stb_lines,
+    rejected_lines,
+    split_lines,
+    with_payload_ok,
+)
 
 PARSED_COLUMNS = [*STB_EVENT_COLUMNS, "n_fields", "reject_reason"]
 
@@ -127,11 +132,10 @@ def parsed_records(lines: DataFrame) -> DataFrame:
     The raw ``line`` is kept only for quarantined lines, so they can be
     inspected and replayed.
     """
-    split = split_lines(lines.select("file_name", "line_no", "line"))
+    checked = with_payload_ok(split_lines(lines.select("file_name", "line_no", "line")))
     accepted = F.col("reject_reason").isNull()
-    return split.select(
-        *[c for c in STB_EVENT_COLUMNS if c != "payload_ok"],
-        F.when(accepted, payload_ok("payload")).alias("payload_ok"),
+    return checked.select(
+        *STB_EVENT_COLUMNS,
         "n_fields",
         "reject_reason",
         F.when(~accepted, F.col("line")).alias("line"),

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tessera.catalog import table
 from tessera.functions.dates import event_time
-from tessera.functions.xml import attribute, attribute_double, attribute_int, payload_ok
+from tessera.functions.xml import attribute, attribute_double, attribute_int
 from tessera.operators.ranking import top_k
 from tessera.schemas import BUTTON, DIAGNOSTIC, OFFER_CODES, POWER, RECORDING_CODES, RECORDING_RANGE, VIEWING
-from tessera.sources.stb_log import accepted_events, payload_attributes, with_payload
+from tessera.sources.stb_log import accepted_events, payload_attributes, well_formed, with_payload
 
 # Raw-text tests on the payload, exactly as the device reports apply them.
 EMPTY_PRICE = 'n="Price" v=""'
@@ -42,9 +42,27 @@ def _duration(attrs: str = "attrs") -> Column:
     return attribute_int(attrs, "Duration").cast("bigint")
 
 
-def _well_formed(events: DataFrame) -> DataFrame:
-    ok = F.col("payload_ok") if "payload_ok" in events.columns else payload_ok("payload")
-    return events.where(ok)
+def _select(events: DataFrame, codes: tuple[int, ...], *texts: str) -> DataFrame:
+    """Events of ``codes`` whose raw payload contains every one of ``texts``.
+
+    When the raw line is at hand, two necessary conditions are tested on it
+    first: the line contains the digits of one of the codes and every text.
+    They sit below the line split in the plan, so most lines are dropped
+    before they are split at all.
+    """
+    if "line" in events.columns:
+        digits = None
+        for c in codes:
+            cond = F.col("line").contains(str(c))
+            digits = cond if digits is None else digits | cond
+        pre = digits
+        for t in texts:
+            pre = pre & F.col("line").contains(t)
+        events = events.where(pre)
+    keep = _code(*codes)
+    for t in texts:
+        keep = keep & _has(t)
+    return events.where(keep)
 
 
 # --- row sets shared by several reports ---------------------------------------
@@ -52,7 +70,7 @@ def _well_formed(events: DataFrame) -> DataFrame:
 
 def viewing(events: DataFrame) -> DataFrame:
     """Viewing events with a duration: device_id, event_ts, duration, channel and attrs."""
-    rows = with_payload(events.where(_code(VIEWING) & _has("Duration")))
+    rows = with_payload(_select(events, (VIEWING,), "Duration"))
     return rows.select(
         "device_id",
         "event_ts",
@@ -64,18 +82,18 @@ def viewing(events: DataFrame) -> DataFrame:
 
 def live_tv(events: DataFrame) -> DataFrame:
     """Live-TV viewing events with well-formed payloads."""
-    return events.where(_code(VIEWING) & _has("Duration") & _has("LiveTVMediaChannel"))
+    return _select(events, (VIEWING,), "Duration", "LiveTVMediaChannel")
 
 
 def power(events: DataFrame) -> DataFrame:
     """Power-change events with their reported state, text unchanged."""
-    rows = with_payload(events.where(_code(POWER) & _has("PowerState")))
+    rows = with_payload(_select(events, (POWER,), "PowerState"))
     return rows.select("*", attribute("attrs", "PowerState").alias("power_state")).drop("attrs")
 
 
 def priced_offers(events: DataFrame) -> DataFrame:
     """Offer events with a price: offer_id and price."""
-    rows = with_payload(events.where(_code(*OFFER_CODES) & _has("Price") & ~_has(EMPTY_PRICE)))
+    rows = with_payload(_select(events, OFFER_CODES, "Price").where(~_has(EMPTY_PRICE)))
     return rows.select(
         attribute("attrs", "OfferId").alias("offer_id"),
         attribute_double("attrs", "Price").alias("price"),
@@ -84,7 +102,7 @@ def priced_offers(events: DataFrame) -> DataFrame:
 
 def recordings(events: DataFrame) -> DataFrame:
     """Recording events (both codes) with a duration: program_id and duration."""
-    rows = with_payload(events.where(_code(*RECORDING_CODES) & _has("Duration")))
+    rows = with_payload(_select(events, RECORDING_CODES, "Duration"))
     return rows.select(
         "event_code",
         "device_id",
@@ -95,13 +113,13 @@ def recordings(events: DataFrame) -> DataFrame:
 
 def button_presses(events: DataFrame) -> DataFrame:
     """Button events: device_id and button name ('' when none matches)."""
-    rows = with_payload(events.where(_code(BUTTON) & _has("ButtonName")))
+    rows = with_payload(_select(events, (BUTTON,), "ButtonName"))
     return rows.select("device_id", attribute("attrs", "ButtonName").alias("button"))
 
 
 def once_recordings(events: DataFrame) -> DataFrame:
     """Recording events scheduled once, by the literal raw-text test (payload not parsed)."""
-    return events.where(_code(*RECORDING_CODES) & _has(ONCE_TEXT))
+    return _select(events, RECORDING_CODES, ONCE_TEXT)
 
 
 # --- parity reports ---------------------------------------------------------
@@ -125,7 +143,7 @@ def live_tv_views(events: DataFrame) -> DataFrame:
 
 def live_tv_count(events: DataFrame) -> DataFrame:
     """Number of live-TV viewing events."""
-    return _well_formed(live_tv(events)).agg(F.count(F.lit(1)).alias("n_events"))
+    return well_formed(live_tv(events)).agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def power_events(events: DataFrame) -> DataFrame:
@@ -135,7 +153,7 @@ def power_events(events: DataFrame) -> DataFrame:
 
 def power_count(events: DataFrame) -> DataFrame:
     """Number of power-change events."""
-    rows = _well_formed(events.where(_code(POWER) & _has("PowerState")))
+    rows = well_formed(_select(events, (POWER,), "PowerState"))
     return rows.agg(F.count(F.lit(1)).alias("n_events"))
 
 
@@ -146,13 +164,13 @@ def top_priced_offer(events: DataFrame, k: int = 1) -> DataFrame:
 
 def duration_range(events: DataFrame) -> DataFrame:
     """Shortest and longest duration of recording events of the range code."""
-    rows = recordings(events.where(_code(RECORDING_RANGE)))
+    rows = recordings(_select(events, (RECORDING_RANGE,), "Duration"))
     return rows.agg(F.min("duration").alias("min_duration"), F.max("duration").alias("max_duration"))
 
 
 def bad_block_count(events: DataFrame) -> DataFrame:
     """Diagnostic events whose raw payload mentions bad blocks."""
-    return events.where(_code(DIAGNOSTIC) & _has("BadBlocks")).agg(F.count(F.lit(1)).alias("n_events"))
+    return _select(events, (DIAGNOSTIC,), "BadBlocks").agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def buttons_by_device(events: DataFrame) -> DataFrame:
@@ -208,7 +226,7 @@ def distinct_devices(events: DataFrame) -> DataFrame:
     inside every task), then the flags are counted; no per-set distinct
     expansion of the rows is needed.
     """
-    live = _well_formed(live_tv(events)).select(
+    live = well_formed(live_tv(events)).select(
         "device_id", F.lit(True).alias("live"), F.lit(False).alias("on"),
         F.lit(False).alias("off"), F.lit(False).alias("once"),
     )
@@ -276,7 +294,7 @@ def channel_type_watch_time(events: DataFrame) -> DataFrame:
 
 def program_recording_summary(events: DataFrame) -> DataFrame:
     """Per recorded program: events, events scheduled once by attribute value, distinct devices."""
-    rows = with_payload(events.where(_code(*RECORDING_CODES))).select(
+    rows = with_payload(_select(events, RECORDING_CODES)).select(
         "device_id",
         attribute("attrs", "ProgramId").alias("program_id"),
         (attribute("attrs", "Frequency") == "Once").alias("once"),

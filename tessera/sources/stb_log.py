@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import is_integer_text, strict_integer
-from tessera.functions.xml import nv_elements, payload_ok
+from tessera.functions.numbers import strict_integer
+from tessera.functions.xml import element_tags, markup_free, nv_elements, payload_ok
+from tessera.operators.partitioning import spread_small_input
 from tessera.schemas import STB_EVENT_COLUMNS, STB_FIELDS, STB_MIN_FIELDS
 
 FIELD_SEPARATOR = r"\^"
@@ -36,12 +37,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Rejected lines keep NULL in every field.  Other input columns are kept.
     The payload is not examined here.
     """
-    parts = F.split(F.col("line"), FIELD_SEPARATOR, -1)
-    staged = lines.withColumn("_parts", parts).withColumn("n_fields", F.size("_parts"))
+    # split once per line: a generated column is not copied into later filters
+    parts = F.explode(F.array(F.split(F.col("line"), FIELD_SEPARATOR, -1)))
+    staged = lines.select("*", parts.alias("_parts")).withColumn("n_fields", F.size("_parts"))
     field = {name: F.get(F.col("_parts"), i) for i, name in enumerate(STB_FIELDS)}
     ints_ok = None
     for name in STB_FIELDS[:3]:
-        ok = is_integer_text(field[name]) & strict_integer(field[name], "int").isNotNull()
+        ok = strict_integer(field[name], "int").isNotNull()
         ints_ok = ok if ints_ok is None else ints_ok & ok
     reason = (
         F.when(F.col("n_fields") < STB_MIN_FIELDS, F.lit("too_few_fields"))
@@ -59,14 +61,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def parse_stb_lines(lines: DataFrame) -> DataFrame:
     """The parsed-record table: every line with its fields, ``payload_ok``, ``n_fields``, ``reject_reason``."""
-    split = split_lines(lines)
-    ok = F.when(F.col("reject_reason").isNull(), payload_ok("payload"))
-    return split.select(
-        *[c for c in STB_EVENT_COLUMNS if c != "payload_ok"],
-        ok.alias("payload_ok"),
-        "n_fields",
-        "reject_reason",
-    )
+    checked = with_payload_ok(split_lines(lines))
+    return checked.select(*STB_EVENT_COLUMNS, "n_fields", "reject_reason")
 
 
 def accepted_events(lines: DataFrame) -> DataFrame:
@@ -86,19 +82,51 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def with_payload(events: DataFrame) -> DataFrame:
     """Keep well-formed payloads and add ``attrs``, the nv elements in document order.
 
-    The check and the shredding are evaluated once per row: they are built
-    into one struct that is exploded from a one-element array, which stops
-    the optimizer from copying the XML work into the filter.  Events that
-    already carry ``payload_ok`` (read from the parsed-events table) are not
-    checked again.
+    The markup-free text, its tags, the check and the shredding are each
+    evaluated once per row: every stage is a generated column (exploded
+    from a one-element array), which the optimizer does not copy into later
+    expressions or filters.  Events that already carry ``payload_ok`` (read
+    from the parsed-events table) are not checked again.  Input read in few
+    pieces is spread over the cluster first, as this is the costly step.
     """
-    ok = F.col("payload_ok") if "payload_ok" in events.columns else payload_ok("payload")
-    shredded = F.explode(F.array(F.struct(ok.alias("ok"), nv_elements("payload").alias("attrs"))))
+    if "payload_ok" in events.columns:
+        staged = spread_small_input(events, ["file_name", "line_no"])
+        staged = staged.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
+        ok = F.col("payload_ok")
+    else:
+        staged = _staged_markup(events)
+        ok = payload_ok("payload", "_body", "_tags")
+    shredded = F.explode(F.array(F.struct(ok.alias("ok"), nv_elements("payload", "_body").alias("attrs"))))
     return (
-        events.select("*", shredded.alias("_xml"))
+        staged.select("*", shredded.alias("_xml"))
         .where(F.col("_xml.ok"))
         .withColumn("attrs", F.col("_xml.attrs"))
-        .drop("_xml")
+        .drop("_xml", "_body", "_tags")
+    )
+
+
+def _staged_markup(events: DataFrame) -> DataFrame:
+    """Add ``_body`` (payload without comments and the like) and ``_tags``, each computed once per row."""
+    staged = spread_small_input(events, ["file_name", "line_no"])
+    staged = staged.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
+    return staged.select("*", F.explode(F.array(element_tags("_body"))).alias("_tags"))
+
+
+def with_payload_ok(events: DataFrame) -> DataFrame:
+    """Add ``payload_ok``: whether the payload is well-formed XML, NULL where there is no payload."""
+    staged = _staged_markup(events)
+    ok = F.when(F.col("payload").isNotNull(), payload_ok("payload", "_body", "_tags"))
+    return staged.withColumn("payload_ok", ok).drop("_body", "_tags")
+
+
+def well_formed(events: DataFrame) -> DataFrame:
+    """Events whose payload is well-formed XML (``payload_ok`` is used when present)."""
+    if "payload_ok" in events.columns:
+        return events.where(F.col("payload_ok"))
+    return (
+        _staged_markup(events)
+        .where(payload_ok("payload", "_body", "_tags"))
+        .drop("_body", "_tags")
     )
 
 
