@@ -231,29 +231,43 @@ def geo_hierarchy(enrolments: DataFrame) -> DataFrame:
     """Distinct states, districts and sub-districts per district (level 0), per state (1) and overall (3).
 
     Districts and sub-districts are counted by their full key path, so
-    namesakes in different states count apart.  The rows are first reduced
+    namesakes in different states count apart.  The rows are reduced once
     to their distinct (state, district, sub_district) paths, which the
-    geography bounds, and every level is counted from that small set.
+    geography bounds; each level is then counted from the level below it,
+    so the feed is read and shuffled once.
     """
-    paths = enrolments.select("state", "district", "sub_district").distinct()
-
-    def counts() -> list:
-        return [
-            F.count_distinct("state").alias("n_states"),
-            F.count_distinct("state", "district").alias("n_districts"),
-            F.count_distinct("state", "district", "sub_district").alias("n_sub_districts"),
-        ]
-
-    by_district = paths.groupBy("state", "district").agg(*counts()).select(
-        F.lit(0).alias("level"), "state", "district", "n_states", "n_districts", "n_sub_districts"
+    paths = enrolments.groupBy("state", "district", "sub_district").agg(F.count(F.lit(1)).alias("_rows"))
+    has_state = F.col("state").isNotNull()
+    has_district = has_state & F.col("district").isNotNull()
+    by_district = paths.groupBy("state", "district").agg(
+        F.count_if(has_district & F.col("sub_district").isNotNull() & (F.col("_rows") > 0)).alias("n_sub_districts")
+    ).select(
+        F.lit(0).alias("level"),
+        "state",
+        "district",
+        has_state.cast("bigint").alias("n_states"),
+        has_district.cast("bigint").alias("n_districts"),
+        "n_sub_districts",
     )
-    by_state = paths.groupBy("state").agg(*counts()).select(
-        F.lit(1).alias("level"), "state", F.lit(None).cast("string").alias("district"),
-        "n_states", "n_districts", "n_sub_districts",
+    by_state = by_district.groupBy("state").agg(
+        F.sum("n_districts").alias("n_districts"), F.sum("n_sub_districts").alias("n_sub_districts")
+    ).select(
+        F.lit(1).alias("level"),
+        "state",
+        F.lit(None).cast("string").alias("district"),
+        has_state.cast("bigint").alias("n_states"),
+        "n_districts",
+        "n_sub_districts",
     )
-    overall = paths.agg(*counts()).select(
-        F.lit(3).alias("level"), F.lit(None).cast("string").alias("state"),
-        F.lit(None).cast("string").alias("district"), "n_states", "n_districts", "n_sub_districts",
+    overall = by_state.agg(
+        F.sum("n_states").alias("n_states"),
+        F.sum("n_districts").alias("n_districts"),
+        F.sum("n_sub_districts").alias("n_sub_districts"),
+    ).select(
+        F.lit(3).alias("level"),
+        F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("district"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_states", "n_districts", "n_sub_districts")],
     )
     return by_district.unionByName(by_state).unionByName(overall)
 

@@ -222,25 +222,31 @@ def top_channels_watch_time(events: DataFrame, k: int = 5) -> DataFrame:
 def distinct_devices(events: DataFrame) -> DataFrame:
     """Distinct devices behind the live-TV, power-on, power-off and record-once event sets.
 
-    Each device is first reduced to four flags in one grouped pass (combined
-    inside every task), then the flags are counted; no per-set distinct
-    expansion of the rows is needed.
+    Live-TV and power events (disjoint codes) are parsed together in one
+    pass.  Each device is then reduced to four flags in one grouped pass
+    (combined inside every task), and the flags are counted; no per-set
+    distinct expansion of the rows is needed.
     """
-    live = well_formed(live_tv(events)).select(
-        "device_id", F.lit(True).alias("live"), F.lit(False).alias("on"),
-        F.lit(False).alias("off"), F.lit(False).alias("once"),
+    candidates = (
+        live_tv(events).withColumn("_set", F.lit("live"))
+        .unionByName(_select(events, (POWER,), "PowerState").withColumn("_set", F.lit("power")))
     )
-    state = F.upper(F.col("power_state"))
-    pw = power(events).select(
-        "device_id", F.lit(False).alias("live"), (state == "ON").alias("on"),
-        (state == "OFF").alias("off"), F.lit(False).alias("once"),
+    parsed = with_payload(candidates)
+    is_power = F.col("_set") == "power"
+    state = F.upper(attribute("attrs", "PowerState"))
+    xml_sets = parsed.select(
+        "device_id",
+        (F.col("_set") == "live").alias("live"),
+        (is_power & (state == "ON")).alias("on"),
+        (is_power & (state == "OFF")).alias("off"),
+        F.lit(False).alias("once"),
     )
     once = once_recordings(events).select(
         "device_id", F.lit(False).alias("live"), F.lit(False).alias("on"),
         F.lit(False).alias("off"), F.lit(True).alias("once"),
     )
     flags = (
-        live.unionByName(pw).unionByName(once)
+        xml_sets.unionByName(once)
         .where(F.col("device_id").isNotNull())
         .groupBy("device_id")
         .agg(*[F.bool_or(c).alias(c) for c in ("live", "on", "off", "once")])
