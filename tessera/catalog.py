@@ -56,3 +56,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> None:
+    """Name each DataFrame as a session view, so that SQL users can query it (names are case-insensitive)."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+
+
+def sql_report(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` over the given DataFrames, each registered under its keyword name."""
+    register_views(spark, **frames)
+    return spark.sql(sql)

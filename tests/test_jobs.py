@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.catalog import sql_report
 from tessera.plans import batch
+from tessera.plans.enrolment import agencies_by_state, generated_by_state
 from tessera.plans import incremental as inc
 from tessera.plans.ingest import parse_to_tables, quarantined_lines, quarantine_rows
 from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
@@ -18,12 +20,13 @@ from tessera.sources.enrolment import (
     type_enrolments,
     write_enrolment_csv,
 )
-from tessera.sources.stb_log import accepted_events, parse_stb_lines, rejected_lines
+from tessera.sources.sinks import read_report, write_report
+from tessera.sources.stb_log import accepted_events, parse_stb_lines, read_stb_text, rejected_lines
 from tessera.streaming import jobs as stream
 
 
 def bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +182,29 @@ def test_enrolment_report_run_manifest_matches_reports(spark, odd_enrolments, sc
     typed = type_enrolments(odd_enrolments)
     for name, report in batch.ENROLMENT_REPORTS.items():
         assert manifest[name] == report(typed).count(), name
+
+
+def test_sql_over_named_views_equals_the_report(spark, odd_enrolments):
+    typed = type_enrolments(odd_enrolments)
+    got = sql_report(spark, "SELECT state, sum(n_generated) AS n_generated FROM ENROLMENTS GROUP BY state",
+                     enrolments=typed)
+    assert bag(got) == bag(generated_by_state(typed))
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "orc"])
+def test_report_sink_round_trip(spark, odd_enrolments, scratch, fmt):
+    report = agencies_by_state(type_enrolments(odd_enrolments))
+    write_report(report, f"{scratch}/out", fmt=fmt)
+    back = read_report(spark, f"{scratch}/out", fmt=fmt).select(*report.columns)
+    assert bag(back) == bag(report)
+
+
+def test_raw_log_text_files_read_one_row_per_line(spark, scratch):
+    # made-up log lines, one of them empty and one cut short
+    text = "11004^1^100^2026-11-01T13:08:20.778^<d/>^STB-1^2026-11-01\n\n11004^1\n"
+    os.makedirs(f"{scratch}/stb/2026-11-01")
+    with open(f"{scratch}/stb/2026-11-01/events_1.log", "w") as fh:
+        fh.write(text)
+    rows = read_stb_text(spark, f"{scratch}/stb/2026-11-01").collect()
+    assert sorted(r.line for r in rows) == sorted(["11004^1^100^2026-11-01T13:08:20.778^<d/>^STB-1^2026-11-01", "", "11004^1"])
+    assert all(r.file_name.endswith("events_1.log") for r in rows)
