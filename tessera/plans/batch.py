@@ -8,6 +8,8 @@ row count of the table as stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,23 @@ STB_REPORTS = {
 }
 
 
-def _write_all(spark: SparkSession, source: DataFrame, reports: dict, out_dir: str) -> DataFrame:
-    written = []
-    for name, report in reports.items():
+def _write_all(
+    spark: SparkSession, source: DataFrame, reports: dict, out_dir: str, parallel: int = 4
+) -> DataFrame:
+    """Write every report as a table named after it; the manifest holds each stored table's row count.
+
+    The reports are independent Spark jobs over the same stored table, so a
+    few are submitted at a time from driver threads and their tasks share
+    the cluster.
+    """
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir}/reports/{name}"
-        write_report(report(source), path)
-        written.append((name, read_report(spark, path).count()))
+        write_report(reports[name](source), path)
+        return name, read_report(spark, path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(write, reports))
     return spark.createDataFrame(written, "report string, n_rows bigint")
 
 
