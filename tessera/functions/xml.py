@@ -7,7 +7,7 @@ order and quote style, and payloads can be cut off in transit.
 * :func:`payload_ok` tells whether a payload is one well-formed document.
 * :func:`nv_elements` lists every ``nv`` element at any depth, in document
   order, as ``array<struct<name, value>>`` with XML entities decoded.
-* :func:`attribute` looks a key up the way the device reports do: the value
+* :func:`attribute` looks a key up: the value
   of the last element whose name or value contains the key.
 """
 

@@ -26,7 +26,7 @@ from tessera.operators.shares import gender_shares, gender_sum, gender_totals, s
 from tessera.schemas import ENROLMENT_COLUMNS, FEMALE, MALE
 from tessera.sources.enrolment import type_enrolments
 
-# State lists the reference reports use, with the names of this data set.
+# Default state lists of the rejection reports.
 REJECTION_STATES = ("Avanti Pradesh", "Korwal")
 DISTRICT_STATES = ("Vindhara", "Sunderkot", "Kalinjar Hills")
 
@@ -36,7 +36,7 @@ def _applications() -> F.Column:
     return F.col("n_generated") + F.col("n_rejected")
 
 
-# --- parity reports -------------------------------------------------------
+# --- core reports ---------------------------------------------------------
 
 
 def latest_per_agency(enrolments: DataFrame, n: int = 25) -> DataFrame:
@@ -224,7 +224,7 @@ def generated_by_state_preview(enrolments: DataFrame, n: int = 2) -> DataFrame:
     return generated_by_state(enrolments).limit(n)
 
 
-# --- corrected and further reports --------------------------------------------
+# --- further reports ------------------------------------------------------
 
 
 def geo_hierarchy(enrolments: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ checked and shredded.  Events whose payload is not well-formed XML are
 skipped by every report that reads attribute values; reports that only
 test the raw text (bad blocks, record-once) count them as they are.
 
-Attribute values follow the device reports' lookup: the value of the last
-nv element whose name or value contains the key (see
-:func:`tessera.functions.xml.attribute`).
+An attribute value is the value of the last nv element whose name or
+value contains the key (see :func:`tessera.functions.xml.attribute`).
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from tessera.operators.ranking import top_k
 from tessera.schemas import BUTTON, DIAGNOSTIC, OFFER_CODES, POWER, RECORDING_CODES, RECORDING_RANGE, VIEWING
 from tessera.sources.stb_log import accepted_events, payload_attributes, well_formed, with_payload
 
-# Raw-text tests on the payload, exactly as the device reports apply them.
+# Raw-text tests on the payload, applied to the text as it is.
 EMPTY_PRICE = 'n="Price" v=""'
 ONCE_TEXT = '"Frequency" v="Once"'
 
@@ -122,7 +121,7 @@ def once_recordings(events: DataFrame) -> DataFrame:
     return _select(events, RECORDING_CODES, ONCE_TEXT)
 
 
-# --- parity reports ---------------------------------------------------------
+# --- core reports ---------------------------------------------------------
 
 
 def longest_views_channel(events: DataFrame, k: int = 5) -> DataFrame:
@@ -200,7 +199,7 @@ def once_count(events: DataFrame) -> DataFrame:
     return once_recordings(events).agg(F.count(F.lit(1)).alias("n_events"))
 
 
-# --- corrected and further reports --------------------------------------------
+# --- further reports ------------------------------------------------------
 
 
 def top_devices_watch_time(events: DataFrame, k: int = 5) -> DataFrame:
