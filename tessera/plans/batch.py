@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.catalog import run_dir, table
 from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
-from tessera.plans.ingest import parse_to_tables, scan_enrolment_feed
+from tessera.plans.ingest import parse_to_tables, read_parsed, scan_enrolment_feed
 from tessera.schemas import STB_EVENT_COLUMNS
 from tessera.sources.enrolment import NULL_MARKER
 from tessera.sources.sinks import read_report, write_report
@@ -99,7 +99,7 @@ def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
     """Parse the log lines once (events and quarantine), write the twelve device reports; return the manifest."""
     parse_to_tables(spark, lines, out_dir)
     events = (
-        read_report(spark, f"{out_dir}/parsed")
+        read_parsed(spark, f"{out_dir}/parsed")
         .where(F.col("side") == "events")
         .select(*STB_EVENT_COLUMNS)
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import event_time
-from tessera.plans.ingest import parsed_records
+from tessera.plans.ingest import PARSED_PARTITIONS, parsed_records
 from tessera.plans.telemetry import power
 from tessera.schemas import STB_EVENT_COLUMNS
 from tessera.sources.enrolment import type_enrolments
@@ -118,6 +118,8 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame | None:
     if not batches:
         return None
     data = read_report(spark, f"{target}/data")
+    if "event_code" in data.columns:
+        data = data.withColumn("event_code", F.col("event_code").cast("int"))
     return data.where(F.col("batch_id").isin(batches)).drop("batch_id")
 
 
@@ -136,9 +138,9 @@ def ingest_log_files(spark: SparkSession, delivered: DataFrame, target: str) ->
     """Parse lines of log files not ingested before; accepted events and the quarantine go to one batch.
 
     Each batch folder is partitioned by ``side`` (``events`` or
-    ``quarantine``), written by one job.
+    ``quarantine``) and event code, written by one job.
     """
-    return run_once(spark, delivered, target, "file_name", parsed_records, partition_by=["side"])
+    return run_once(spark, delivered, target, "file_name", parsed_records, partition_by=PARSED_PARTITIONS)
 
 
 def ingested_events(spark: SparkSession, target: str) -> DataFrame | None:

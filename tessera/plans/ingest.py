@@ -25,6 +25,8 @@ from tessera.sources.stb_log import (
 )
 
 PARSED_COLUMNS = [*STB_EVENT_COLUMNS, "n_fields", "reject_reason"]
+# Folders of the parsed-record table: accepted or quarantined, then event code.
+PARSED_PARTITIONS = ["side", "event_code"]
 
 
 # --- enrolment feed ---------------------------------------------------------------
@@ -146,18 +148,28 @@ def parsed_records(lines: DataFrame) -> DataFrame:
 def parse_to_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse log lines once; write accepted events and the quarantine of unreadable lines.
 
-    One pass writes one table partitioned by ``side``: ``events`` holds the
-    parsed records, ``quarantine`` the rejected lines with their raw text.
+    One pass writes one table partitioned by ``side`` and ``event_code``:
+    ``events`` holds the parsed records, ``quarantine`` the rejected lines
+    with their raw text.  Reports of a few event codes then read only those
+    folders.
     Returns every parsed record (both sides) read back.
     """
-    write_report(parsed_records(lines), f"{out_dir}/parsed", partition_by=["side"])
-    return read_report(spark, f"{out_dir}/parsed").select(*PARSED_COLUMNS)
+    write_report(parsed_records(lines), f"{out_dir}/parsed", partition_by=PARSED_PARTITIONS)
+    return read_parsed(spark, f"{out_dir}/parsed").select(*PARSED_COLUMNS)
+
+
+def read_parsed(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed-record table written by :func:`parse_to_tables`, with ``event_code`` typed as int.
+
+    Filters on ``side`` and ``event_code`` prune whole folders.
+    """
+    return read_report(spark, path).withColumn("event_code", F.col("event_code").cast("int"))
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine written by :func:`parse_to_tables`: file_name, line_no, line, reject_reason."""
     return (
-        read_report(spark, f"{out_dir}/parsed")
+        read_parsed(spark, f"{out_dir}/parsed")
         .where(F.col("side") == "quarantine")
         .select("file_name", "line_no", "line", "reject_reason")
     )

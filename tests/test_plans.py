@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
+from tessera.plans.ingest import parse_to_tables, read_parsed
 from tessera.sources.enrolment import type_enrolments
 from tessera.sources.stb_log import accepted_events, parse_stb_lines, rejected_lines
 
@@ -128,3 +129,12 @@ def test_empty_input_gives_zero_rows_or_zeros(spark, odd):
     assert E.top_ages_generated_share(empty).count() == 0
     assert [tuple(r) for r in E.geo_hierarchy(raw.limit(0)).collect()] == [(3, None, None, 0, 0, 0)]
     assert tuple(B.duration_range(accepted_events(lines.limit(0))).first()) == (None, None)
+
+
+def test_reports_over_parsed_events_read_only_their_code_folders(spark, root, tmp_path):
+    lines = spark.read.parquet(f"{root}/stb_log_lines.parquet")
+    parse_to_tables(spark, lines, str(tmp_path))
+    events = read_parsed(spark, f"{tmp_path}/parsed").where(F.col("side") == "events")
+    plan = plan_of(B.power_count(events))
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "event_code" in partition_filters and "side" in partition_filters
