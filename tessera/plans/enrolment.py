@@ -407,6 +407,27 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(raw: DataFrame, late_after_days: int = 3) -> DataFrame:
+    """Per delivered-file date: rows, rows with a readable record date, rows delivered late, largest lag.
+
+    The file date is the ``yyyy-MM-dd`` folder of ``source_file``
+    (``enrol/<file date>/...``); the lag is the number of days from the
+    record's date to it.  A row is late when its lag exceeds
+    ``late_after_days``.  Files whose name carries no date form the NULL group.
+    """
+    file_day = F.try_to_date(
+        F.regexp_extract("source_file", r"^enrol/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd"
+    )
+    lag = F.datediff(F.col("file_day"), F.col("record_day"))
+    rows = raw.select(file_day.alias("file_day"), enrol_day("enrol_date").alias("record_day"))
+    return rows.groupBy("file_day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("record_day").alias("n_dated"),
+        F.count_if(lag > late_after_days).alias("n_late"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 # --- jobs over stored tables -----------------------------------------------------
 
 
@@ -558,3 +579,7 @@ def registrar_agency_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_rows(raw_enrolments(spark, root))
+
+
+def delivery_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_lag(raw_enrolments(spark, root))

@@ -310,3 +310,18 @@ SELECT state, count(*)::BIGINT AS n_rows, sum(n_generated)::BIGINT AS n_generate
        sum(n_rejected)::BIGINT AS n_rejected
 FROM typed GROUP BY state
 """
+
+DELIVERY_LAG_SQL = """
+WITH d AS (
+  SELECT try_strptime(regexp_extract(source_file, '^enrol/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')::DATE
+           AS file_day,
+         CASE
+           WHEN regexp_full_match(enrol_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(enrol_date, '%Y-%m-%d')::DATE
+           WHEN regexp_full_match(enrol_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(enrol_date, '%d/%m/%Y')::DATE
+         END AS record_day
+  FROM enrolment_rows)
+SELECT file_day, count(*)::BIGINT AS n_rows, count(record_day)::BIGINT AS n_dated,
+       count_if(date_diff('day', record_day, file_day) > 3)::BIGINT AS n_late,
+       max(date_diff('day', record_day, file_day))::INTEGER AS max_lag_days
+FROM d GROUP BY file_day
+"""

@@ -337,6 +337,23 @@ def event_code_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
+def device_daily_activity(events: DataFrame) -> DataFrame:
+    """Per device and day of event time: events, distinct event codes, first and last event time.
+
+    Events without a readable event time are left out.  The counts are
+    combined inside every task, so a device sending a large share of the
+    lines still moves one row per task and day.
+    """
+    ts = event_time("event_ts")
+    rows = events.select("device_id", "event_code", ts.alias("ts")).where(F.col("ts").isNotNull())
+    return rows.groupBy("device_id", F.to_date("ts").alias("event_day")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("event_code").alias("n_event_codes"),
+        F.min("ts").cast("timestamp").alias("first_event_ts"),
+        F.max("ts").cast("timestamp").alias("last_event_ts"),
+    )
+
+
 # --- jobs over stored tables -----------------------------------------------------
 
 
@@ -444,3 +461,7 @@ def payload_attributes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_key_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return payload_key_profile(stb_events(spark, root))
+
+
+def device_daily_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return device_daily_activity(stb_events(spark, root))

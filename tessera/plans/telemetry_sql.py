@@ -45,3 +45,14 @@ SELECT line, arg_min(file_name, (landed_at, file_name, line_no)) AS file_name,
        min(landed_at) AS landed_at, count(*)::BIGINT AS n_copies
 FROM events GROUP BY line
 """
+
+DEVICE_DAILY_ACTIVITY_SQL = f"""{_EVENTS},
+t AS (
+  SELECT device_id, event_code,
+         CASE WHEN regexp_full_match(event_ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')
+              THEN try_strptime(event_ts, '%Y-%m-%dT%H:%M:%S.%g') END AS ts
+  FROM events)
+SELECT device_id, ts::DATE AS event_day, count(*)::BIGINT AS n_events,
+       count(DISTINCT event_code)::BIGINT AS n_event_codes, min(ts) AS first_event_ts, max(ts) AS last_event_ts
+FROM t WHERE ts IS NOT NULL GROUP BY device_id, ts::DATE
+"""

@@ -56,6 +56,8 @@ CASES = {
     "line_dedup": (I.line_dedup_job, BSQL.LINE_DEDUP_SQL),
     "bad_block_count": (B.bad_block_count_job, BSQL.BAD_BLOCK_COUNT_SQL),
     "once_count": (B.once_count_job, BSQL.ONCE_COUNT_SQL),
+    "delivery_lag": (E.delivery_lag_job, ESQL.DELIVERY_LAG_SQL),
+    "device_daily_activity": (B.device_daily_activity_job, BSQL.DEVICE_DAILY_ACTIVITY_SQL),
 }
 ORDERED = {"agencies_by_state"}
 
