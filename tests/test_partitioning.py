@@ -1,0 +1,17 @@
+"""Spreading costly per-row work when the input arrives in few pieces."""
+
+from __future__ import annotations
+
+from tessera.operators.partitioning import spread_small_input
+
+
+def test_single_split_input_is_spread_over_the_cores(spark):
+    df = spark.range(1000).coalesce(1)
+    spread = spread_small_input(df, ["id"])
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_input_with_enough_splits_passes_through(spark):
+    df = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_input(df, ["id"]) is df
