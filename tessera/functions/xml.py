@@ -104,31 +104,38 @@ def nv_elements(payload: Column | str, body: Column | str | None = None) -> Colu
     )
 
 
-def _matches(elements: Column, key: str) -> Column:
-    return F.filter(
-        elements, lambda e: e["name"].contains(key) | e["value"].contains(key)
-    )
+def _last_match(elements: Column | str, key: str, exact: bool) -> Column:
+    """The last element whose name or value contains ``key`` (whose name equals it when ``exact``), or NULL.
+
+    Elements are never NULL, so a NULL result means that nothing matched.
+    """
+    if exact:
+        matches = F.filter(_col(elements), lambda e: e["name"] == key)
+    else:
+        matches = F.filter(_col(elements), lambda e: e["name"].contains(key) | e["value"].contains(key))
+    return F.try_element_at(matches, F.lit(-1))
 
 
-def attribute(elements: Column | str, key: str) -> Column:
-    """Value ('' if absent) of the last element whose name or value contains ``key``; '' if none."""
-    last = F.try_element_at(_matches(_col(elements), key), F.lit(-1))
+def attribute(elements: Column | str, key: str, exact: bool = False) -> Column:
+    """Value ('' if absent) of the last element whose name or value contains ``key``; '' if none.
+
+    With ``exact=True`` only an element named exactly ``key`` matches.
+    """
+    last = _last_match(elements, key, exact)
     return F.when(last.isNull(), F.lit("")).otherwise(F.coalesce(last["value"], F.lit("")))
 
 
-def attribute_int(elements: Column | str, key: str, dtype: str = "int") -> Column:
+def attribute_int(elements: Column | str, key: str, dtype: str = "int", exact: bool = False) -> Column:
     """Integer attribute: 0 when no element matches, NULL when the value is not integer text."""
-    matches = _matches(_col(elements), key)
-    last = F.try_element_at(matches, F.lit(-1))
-    return F.when(F.size(matches) == 0, F.lit(0).cast(dtype)).otherwise(
+    last = _last_match(elements, key, exact)
+    return F.when(last.isNull(), F.lit(0).cast(dtype)).otherwise(
         strict_integer(F.coalesce(last["value"], F.lit("")), dtype)
     )
 
 
-def attribute_double(elements: Column | str, key: str) -> Column:
+def attribute_double(elements: Column | str, key: str, exact: bool = False) -> Column:
     """Decimal attribute: 0.0 when no element matches, NULL when the value is not a number."""
-    matches = _matches(_col(elements), key)
-    last = F.try_element_at(matches, F.lit(-1))
-    return F.when(F.size(matches) == 0, F.lit(0.0)).otherwise(
+    last = _last_match(elements, key, exact)
+    return F.when(last.isNull(), F.lit(0.0)).otherwise(
         strict_decimal(F.coalesce(last["value"], F.lit("")))
     )

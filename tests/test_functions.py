@@ -119,3 +119,14 @@ def test_attribute_lookup_takes_last_containing_match(spark):
         attribute_double("a", "Missing").alias("md"),
     ).first()
     assert (row.d, row.t, row.p, row.m, row.mi, row.md) == (None, "n/a", "PowerState", "", 0, 0.0)
+
+
+def test_exact_lookup_matches_the_name_only(spark):
+    payload = '<d><nv n="Duration" v="10"/><nv n="DurationSecs" v="90"/><nv n="X" v="Duration"/></d>'
+    df = spark.createDataFrame([(payload,)], "payload string").select(nv_elements("payload").alias("a"))
+    row = df.select(
+        attribute_int("a", "Duration", exact=True).alias("exact"),
+        attribute("a", "Duration").alias("contains"),
+        attribute("a", "Missing", exact=True).alias("none"),
+    ).first()
+    assert (row.exact, row.contains, row.none) == (10, "Duration", "")
