@@ -15,11 +15,20 @@ def spread_small_input(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Large inputs are read as many splits and pass through unchanged, so no
     shuffle is added where the scan already gives enough parallelism.
     Hashing on keys (rather than round-robin) keeps the placement of a row
-    the same when a task is retried.  Streams pass through unchanged.
+    the same when a task is retried.  Streams, and inputs that already come
+    out of a shuffle (whose partitions follow the shuffle settings), pass
+    through unchanged; for them the partition count is not even asked for,
+    as that would run the shuffle ahead of the query.
     """
-    if df.isStreaming:
+    if df.isStreaming or _is_shuffled(df):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
+def _is_shuffled(df: DataFrame) -> bool:
+    """Whether the physical plan of ``df`` contains a shuffle, checked by planning only."""
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.nodeName() == "AdaptiveSparkPlan" or "Exchange" in plan.toString()

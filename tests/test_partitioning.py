@@ -15,3 +15,8 @@ def test_single_split_input_is_spread_over_the_cores(spark):
 def test_input_with_enough_splits_passes_through(spark):
     df = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
     assert spread_small_input(df, ["id"]) is df
+
+
+def test_shuffled_input_passes_through(spark):
+    df = spark.range(1000).groupBy("id").count()
+    assert spread_small_input(df, ["id"]) is df
