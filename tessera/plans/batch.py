@@ -96,12 +96,15 @@ def run_enrolment_reports(spark: SparkSession, feed_path: str, out_dir: str) ->
 
 
 def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse the log lines once (events and quarantine), write the twelve device reports; return the manifest."""
+    """Parse the log lines once (events and quarantine), write the twelve device reports; return the manifest.
+
+    The parsed events keep their nv elements, so the reports read no XML.
+    """
     parse_to_tables(spark, lines, out_dir)
     events = (
         read_parsed(spark, f"{out_dir}/parsed")
         .where(F.col("side") == "events")
-        .select(*STB_EVENT_COLUMNS)
+        .select(*STB_EVENT_COLUMNS, "attrs")
     )
     return _write_all(spark, events, STB_REPORTS, out_dir)
 

@@ -128,16 +128,19 @@ def geo_conformance_job(spark: SparkSession, root: str) -> DataFrame:
 # --- device log ---------------------------------------------------------------------
 
 
-def parsed_records(lines: DataFrame) -> DataFrame:
+def parsed_records(lines: DataFrame, with_attrs: bool = True) -> DataFrame:
     """Parsed records tagged with ``side``: ``events`` for accepted lines, ``quarantine`` for the rest.
 
     The raw ``line`` is kept only for quarantined lines, so they can be
-    inspected and replayed.
+    inspected and replayed.  With ``with_attrs`` the nv elements of each
+    well-formed payload are kept in ``attrs``, so the XML of a line is read
+    once however many reports use it.
     """
-    checked = with_payload_ok(split_lines(lines.select("file_name", "line_no", "line")))
+    checked = with_payload_ok(split_lines(lines.select("file_name", "line_no", "line")), with_attrs)
     accepted = F.col("reject_reason").isNull()
     return checked.select(
         *STB_EVENT_COLUMNS,
+        *(["attrs"] if with_attrs else []),
         "n_fields",
         "reject_reason",
         F.when(~accepted, F.col("line")).alias("line"),

@@ -86,9 +86,12 @@ def with_payload(events: DataFrame) -> DataFrame:
     evaluated once per row: every stage is a generated column (exploded
     from a one-element array), which the optimizer does not copy into later
     expressions or filters.  Events that already carry ``payload_ok`` (read
-    from the parsed-events table) are not checked again.  Input read in few
+    from the parsed-events table) are not checked again, and those that also
+    carry ``attrs`` are not read again at all.  Input read in few
     pieces is spread over the cluster first, as this is the costly step.
     """
+    if "payload_ok" in events.columns and "attrs" in events.columns:
+        return events.where(F.col("payload_ok"))
     if "payload_ok" in events.columns:
         staged = spread_small_input(events, ["file_name", "line_no"])
         staged = staged.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
@@ -112,11 +115,20 @@ def _staged_markup(events: DataFrame) -> DataFrame:
     return staged.select("*", F.explode(F.array(element_tags("_body"))).alias("_tags"))
 
 
-def with_payload_ok(events: DataFrame) -> DataFrame:
-    """Add ``payload_ok``: whether the payload is well-formed XML, NULL where there is no payload."""
+def with_payload_ok(events: DataFrame, with_attrs: bool = False) -> DataFrame:
+    """Add ``payload_ok``: whether the payload is well-formed XML, NULL where there is no payload.
+
+    With ``with_attrs`` also add ``attrs``, the nv elements of well-formed
+    payloads (NULL for the others), so that later reports need not read the
+    XML again.
+    """
     staged = _staged_markup(events)
     ok = F.when(F.col("payload").isNotNull(), payload_ok("payload", "_body", "_tags"))
-    return staged.withColumn("payload_ok", ok).drop("_body", "_tags")
+    if not with_attrs:
+        return staged.withColumn("payload_ok", ok).drop("_body", "_tags")
+    checked = staged.select("*", F.explode(F.array(ok)).alias("payload_ok"))
+    attrs = F.when(F.col("payload_ok"), nv_elements("payload", "_body"))
+    return checked.withColumn("attrs", attrs).drop("_body", "_tags")
 
 
 def well_formed(events: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _batch_writer(sinks: dict[str, Callable[[DataFrame], DataFrame]]) -> Callabl
 
 def stream_parse_log(spark: SparkSession, landing: str, events_sink: str, quarantine_sink: str, checkpoint: str) -> None:
     """Parse landing log lines: accepted events to ``events_sink``, rejected lines to ``quarantine_sink``."""
-    records = parsed_records(read_landing(spark, landing, LOG_LINE_SCHEMA))
+    records = parsed_records(read_landing(spark, landing, LOG_LINE_SCHEMA), with_attrs=False)
     sinks = {
         events_sink: lambda b: b.where(F.col("side") == "events").select(*STB_EVENT_COLUMNS),
         quarantine_sink: lambda b: b.where(F.col("side") == "quarantine").select(

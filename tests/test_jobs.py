@@ -172,7 +172,10 @@ def test_stb_report_run_manifest_matches_reports(spark, small_log, scratch):
     assert set(manifest) == set(batch.STB_REPORTS)
     events = accepted_events(small_log)
     for name, report in batch.STB_REPORTS.items():
-        assert manifest[name] == report(events).count(), name
+        direct = report(events)
+        assert manifest[name] == direct.count(), name
+        written = read_report(spark, f"{scratch}/reports/{name}").select(*direct.columns)
+        assert bag(written) == bag(direct), name
 
 
 def test_enrolment_report_run_manifest_matches_reports(spark, odd_enrolments, scratch):
