@@ -100,7 +100,7 @@ def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
 
     The parsed events keep their nv elements, so the reports read no XML.
     """
-    parse_to_tables(spark, lines, out_dir)
+    parse_to_tables(spark, lines, out_dir, with_attrs=True)
     events = (
         read_parsed(spark, f"{out_dir}/parsed")
         .where(F.col("side") == "events")

@@ -138,9 +138,13 @@ def ingest_log_files(spark: SparkSession, delivered: DataFrame, target: str) ->
     """Parse lines of log files not ingested before; accepted events and the quarantine go to one batch.
 
     Each batch folder is partitioned by ``side`` (``events`` or
-    ``quarantine``) and event code, written by one job.
+    ``quarantine``) and event code, written by one job.  Events keep their
+    nv elements (``attrs``), so reports over the ingested table read no XML.
     """
-    return run_once(spark, delivered, target, "file_name", parsed_records, partition_by=PARSED_PARTITIONS)
+    def parse(rows: DataFrame) -> DataFrame:
+        return parsed_records(rows, with_attrs=True)
+
+    return run_once(spark, delivered, target, "file_name", parse, partition_by=PARSED_PARTITIONS)
 
 
 def ingested_events(spark: SparkSession, target: str) -> DataFrame | None:

@@ -128,7 +128,7 @@ def geo_conformance_job(spark: SparkSession, root: str) -> DataFrame:
 # --- device log ---------------------------------------------------------------------
 
 
-def parsed_records(lines: DataFrame, with_attrs: bool = True) -> DataFrame:
+def parsed_records(lines: DataFrame, with_attrs: bool = False) -> DataFrame:
     """Parsed records tagged with ``side``: ``events`` for accepted lines, ``quarantine`` for the rest.
 
     The raw ``line`` is kept only for quarantined lines, so they can be
@@ -148,16 +148,20 @@ def parsed_records(lines: DataFrame, with_attrs: bool = True) -> DataFrame:
     )
 
 
-def parse_to_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def parse_to_tables(
+    spark: SparkSession, lines: DataFrame, out_dir: str, with_attrs: bool = False
+) -> DataFrame:
     """Parse log lines once; write accepted events and the quarantine of unreadable lines.
 
     One pass writes one table partitioned by ``side`` and ``event_code``:
     ``events`` holds the parsed records, ``quarantine`` the rejected lines
     with their raw text.  Reports of a few event codes then read only those
-    folders.
+    folders.  With ``with_attrs`` the events also keep their nv elements,
+    for jobs that run several reports over the table.
     Returns every parsed record (both sides) read back.
     """
-    write_report(parsed_records(lines), f"{out_dir}/parsed", partition_by=PARSED_PARTITIONS)
+    records = parsed_records(lines, with_attrs=with_attrs)
+    write_report(records, f"{out_dir}/parsed", partition_by=PARSED_PARTITIONS)
     return read_parsed(spark, f"{out_dir}/parsed").select(*PARSED_COLUMNS)
 
 
