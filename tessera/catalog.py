@@ -44,19 +44,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for code that lists a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def register_views(spark: SparkSession, **frames: DataFrame) -> None:
     """Name each DataFrame as a session view, so that SQL users can query it (names are case-insensitive)."""
     for name, df in frames.items():

@@ -30,7 +30,6 @@ ENROLMENT_MEASURES = {
     "n_mobile": "bigint",
     "n_email": "bigint",
 }
-ENROLMENT_TEXT_COLUMNS = [c for c in ENROLMENT_COLUMNS if c not in ENROLMENT_MEASURES]
 ENROLMENT_RAW_COLUMNS = ENROLMENT_COLUMNS + ["source_file"]
 
 # Device log line: seven '^'-separated fields.
@@ -56,7 +55,6 @@ STB_EVENT_COLUMNS = [
     "secondary_ts",
     "payload_ok",
 ]
-STB_PARSED_COLUMNS = STB_EVENT_COLUMNS + ["n_fields", "reject_reason"]
 
 # Event codes and the payload keys each one carries.
 VIEWING = 100            # Duration, ChannelNumber, ChannelType

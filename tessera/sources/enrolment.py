@@ -104,11 +104,3 @@ def with_validation(raw: DataFrame) -> DataFrame:
         reason = F.when(failed, F.lit(c)) if reason is None else reason.when(failed, F.lit(c))
     n_bad = sum((failed.cast("int") for failed in fails.values()), F.lit(0))
     return raw.withColumn("reason", reason).withColumn("n_bad", n_bad.cast("int"))
-
-
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason and n_bad); together they are the input."""
-    checked = with_validation(raw)
-    clean = checked.where(F.col("reason").isNull()).drop("reason", "n_bad")
-    quarantined = checked.where(F.col("reason").isNotNull())
-    return clean, quarantined

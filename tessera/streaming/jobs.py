@@ -75,9 +75,16 @@ def _batch_writer(sinks: dict[str, Callable[[DataFrame], DataFrame]]) -> Callabl
 # --- parsing the log as a stream ------------------------------------------------------
 
 
-def stream_parse_log(spark: SparkSession, landing: str, events_sink: str, quarantine_sink: str, checkpoint: str) -> None:
+def stream_parse_log(
+    spark: SparkSession,
+    landing: str,
+    events_sink: str,
+    quarantine_sink: str,
+    checkpoint: str,
+    files_per_batch: int = 4,
+) -> None:
     """Parse landing log lines: accepted events to ``events_sink``, rejected lines to ``quarantine_sink``."""
-    records = parsed_records(read_landing(spark, landing, LOG_LINE_SCHEMA))
+    records = parsed_records(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch))
     sinks = {
         events_sink: lambda b: b.where(F.col("side") == "events").select(*STB_EVENT_COLUMNS),
         quarantine_sink: lambda b: b.where(F.col("side") == "quarantine").select(
@@ -110,9 +117,11 @@ def read_totals(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFram
     )
 
 
-def stream_state_totals(spark: SparkSession, landing: str, schema: T.StructType, sink: str, checkpoint: str) -> None:
+def stream_state_totals(
+    spark: SparkSession, landing: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 4
+) -> None:
     """Running rows, identities and rejections per state as enrolment files land."""
-    typed = type_enrolments(read_landing(spark, landing, schema))
+    typed = type_enrolments(read_landing(spark, landing, schema, files_per_batch))
     totals = typed.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("n_generated").alias("n_generated"),
@@ -121,17 +130,21 @@ def stream_state_totals(spark: SparkSession, landing: str, schema: T.StructType,
     _run(totals, checkpoint, _totals_writer(sink), "update")
 
 
-def stream_device_watch_time(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> None:
+def stream_device_watch_time(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 4
+) -> None:
     """Running views and viewing time per device as log lines land."""
-    views = viewing(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA)))
+    views = viewing(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch)))
     totals = views.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_views"), F.sum("duration").alias("total_duration")
     )
     _run(totals, checkpoint, _totals_writer(sink), "update")
 
 
-def stream_power_state_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> None:
+def stream_power_state_counts(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 4
+) -> None:
     """Running number of power-change events per reported state as log lines land."""
-    events = power(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA)))
+    events = power(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch)))
     counts = events.groupBy("power_state").agg(F.count(F.lit(1)).alias("n_events"))
     _run(counts, checkpoint, _totals_writer(sink), "update")
