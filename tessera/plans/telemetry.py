@@ -80,7 +80,7 @@ def viewing(events: DataFrame) -> DataFrame:
 
 
 def live_tv(events: DataFrame) -> DataFrame:
-    """Live-TV viewing events with well-formed payloads."""
+    """Live-TV viewing events with a duration; the payload is not checked here."""
     return _select(events, (VIEWING,), "Duration", "LiveTVMediaChannel")
 
 
