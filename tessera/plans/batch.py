@@ -62,7 +62,7 @@ STB_REPORTS = {
 }
 
 
-def _write_all(
+def write_reports(
     spark: SparkSession, source: DataFrame, reports: dict, out_dir: str, parallel: int = 4
 ) -> DataFrame:
     """Write every report as a table named after it; the manifest holds each stored table's row count.
@@ -92,7 +92,7 @@ def run_enrolment_reports(spark: SparkSession, feed_path: str, out_dir: str) ->
     typed = scan_enrolment_feed(
         spark, feed_path, f"{out_dir}/typed", file_names="folder", null_value=NULL_MARKER
     )
-    return _write_all(spark, typed, ENROLMENT_REPORTS, out_dir)
+    return write_reports(spark, typed, ENROLMENT_REPORTS, out_dir)
 
 
 def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
         .where(F.col("side") == "events")
         .select(*STB_EVENT_COLUMNS, "attrs")
     )
-    return _write_all(spark, events, STB_REPORTS, out_dir)
+    return write_reports(spark, events, STB_REPORTS, out_dir)
 
 
 def stb_report_run_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.catalog import sql_report
+from tessera.jobs import main
 from tessera.plans import batch
 from tessera.plans.enrolment import agencies_by_state, generated_by_state
 from tessera.plans import incremental as inc
@@ -211,3 +212,9 @@ def test_raw_log_text_files_read_one_row_per_line(spark, scratch):
     rows = read_stb_text(spark, f"{scratch}/stb/2026-11-01").collect()
     assert sorted(r.line for r in rows) == sorted(["11004^1^100^2026-11-01T13:08:20.778^<d/>^STB-1^2026-11-01", "", "11004^1"])
     assert all(r.file_name.endswith("events_1.log") for r in rows)
+
+
+def test_command_line_runs_the_log_reports(spark, data_dir, scratch):
+    main(["stb-reports", "--lines", f"{data_dir}/sf0.001/stb_log_lines.parquet", "--out", scratch])
+    manifest = {r.report: r.n_rows for r in spark.read.parquet(f"{scratch}/manifest").collect()}
+    assert set(manifest) == set(batch.STB_REPORTS)
