@@ -201,6 +201,60 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+RESENT_SUFFIX = "_resent.log"
+
+
+def resent_file_overlap(lines: DataFrame) -> DataFrame:
+    """For every re-sent log file, how much of it had already arrived in its original file.
+
+    A re-sent file is named like its original with ``_resent`` before
+    ``.log``.  Per re-sent file: its lines, the original's lines (0 when the
+    original never arrived), the re-sent lines whose text occurs in the
+    original, and how many hours after the original it landed.  Only the
+    re-sent files and their originals are shuffled; the list of originals is
+    a distinct set of file names, reduced before it is joined.
+    """
+    resent = lines.where(F.col("file_name").endswith(RESENT_SUFFIX)).select(
+        "file_name",
+        F.regexp_replace("file_name", "_resent\\.log$", ".log").alias("original_file"),
+        "landed_at",
+        "line",
+    )
+    wanted = resent.select(F.col("original_file").alias("file_name")).distinct()
+    originals = lines.join(wanted, "file_name", "left_semi").select(
+        F.col("file_name").alias("original_file"), "landed_at", "line"
+    )
+    per_resent = resent.groupBy("file_name", "original_file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("landed_at").alias("_landed")
+    )
+    per_original = originals.groupBy("original_file").agg(
+        F.count(F.lit(1)).alias("n_original_lines"), F.min("landed_at").alias("_original_landed")
+    )
+    original_texts = originals.select("original_file", "line").distinct()
+    same = (
+        resent.join(original_texts, ["original_file", "line"], "left_semi")
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("n_same"))
+    )
+    hours = (F.col("_landed").cast("double") - F.col("_original_landed").cast("double")) / 3600.0
+    return (
+        per_resent.join(per_original, "original_file", "left")
+        .join(same, "file_name", "left")
+        .select(
+            "file_name",
+            "original_file",
+            "n_lines",
+            F.coalesce("n_original_lines", F.lit(0)).cast("bigint").alias("n_original_lines"),
+            F.coalesce("n_same", F.lit(0)).cast("bigint").alias("n_same"),
+            hours.alias("hours_late"),
+        )
+    )
+
+
+def resent_file_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    return resent_file_overlap(table(spark, root, "stb_log_lines"))
+
+
 def record_parse_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_to_tables(spark, table(spark, root, "stb_log_lines"), run_dir(spark, "stb_record_parse"))
 

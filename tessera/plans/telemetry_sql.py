@@ -56,3 +56,19 @@ SELECT device_id, ts::DATE AS event_day, count(*)::BIGINT AS n_events,
        count(DISTINCT event_code)::BIGINT AS n_event_codes, min(ts) AS first_event_ts, max(ts) AS last_event_ts
 FROM t WHERE ts IS NOT NULL GROUP BY device_id, ts::DATE
 """
+
+RESENT_FILE_OVERLAP_SQL = """
+WITH r AS (
+  SELECT file_name, regexp_replace(file_name, '_resent[.]log$', '.log') AS original_file, landed_at, line
+  FROM stb_log_lines WHERE suffix(file_name, '_resent.log')),
+o AS (SELECT file_name AS original_file, landed_at, line FROM stb_log_lines
+      WHERE file_name IN (SELECT original_file FROM r)),
+pr AS (SELECT file_name, original_file, count(*) AS n_lines, min(landed_at) AS landed FROM r GROUP BY ALL),
+po AS (SELECT original_file, count(*) AS n_original_lines, min(landed_at) AS landed FROM o GROUP BY ALL),
+s AS (SELECT file_name, count(*) AS n_same FROM r
+      WHERE EXISTS (SELECT 1 FROM o WHERE o.original_file = r.original_file AND o.line = r.line) GROUP BY ALL)
+SELECT pr.file_name, pr.original_file, pr.n_lines::BIGINT AS n_lines,
+       coalesce(po.n_original_lines, 0)::BIGINT AS n_original_lines, coalesce(s.n_same, 0)::BIGINT AS n_same,
+       (epoch(pr.landed) - epoch(po.landed)) / 3600.0 AS hours_late
+FROM pr LEFT JOIN po USING (original_file) LEFT JOIN s USING (file_name)
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
+from tessera.plans.ingest import resent_file_overlap
 from tessera.sources.enrolment import read_enrolment_csv, type_enrolments
 from tessera.sources.stb_log import accepted_events, parse_stb_lines
 
@@ -144,3 +147,19 @@ def test_lines_that_cannot_be_read(spark):
     assert got[3].secondary_ts == "" and got[3].payload_ok is True
     assert got[4].payload_ok is False
     assert rows(B.longest_views_device(accepted_events(df))) == [("a", 1)]
+
+
+def test_resent_file_overlap(spark):
+    day1, day2 = dt.datetime(2026, 11, 1, 6), dt.datetime(2026, 11, 2, 6)
+    # made-up files: one re-sent with a changed line, one re-sent whose original never arrived
+    data = [
+        ("stb/f.log", 1, day1, "a"), ("stb/f.log", 2, day1, "b"), ("stb/f.log", 3, day1, "c"),
+        ("stb/f_resent.log", 1, day2, "a"), ("stb/f_resent.log", 2, day2, "b"), ("stb/f_resent.log", 3, day2, "x"),
+        ("stb/g_resent.log", 1, day2, "a"),
+    ]
+    lines = spark.createDataFrame(data, "file_name string, line_no long, landed_at timestamp, line string")
+    got = sorted(tuple(r) for r in resent_file_overlap(lines).collect())
+    assert got == [
+        ("stb/f_resent.log", "stb/f.log", 3, 3, 2, 24.0),
+        ("stb/g_resent.log", "stb/g.log", 1, 0, 0, None),
+    ]
