@@ -24,10 +24,33 @@ from tessera.schemas import STB_EVENT_COLUMNS, STB_FIELDS, STB_MIN_FIELDS
 FIELD_SEPARATOR = r"\^"
 
 
-def read_stb_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw log files as (file_name, line) rows, one per text line."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+def read_stb_text(spark: SparkSession, path: str, file_names: str = "path") -> DataFrame:
+    """Raw log files as (file_name, line_no, line) rows, one per text line.
+
+    Text files carry no line numbers, so ``line_no`` is NULL.  With
+    ``file_names="path"`` the file name is the file's path; with
+    ``file_names="folder"`` the files sit in ``file_name=<name>`` folders
+    (as :func:`write_stb_text` lays them out) and ``<name>`` is used.
+    """
+    text = spark.read.text(path)
+    name = F.col("file_name") if file_names == "folder" else F.col("_metadata.file_path")
+    return text.select(
+        name.cast("string").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def write_stb_text(lines: DataFrame, path: str) -> None:
+    """Write log lines as text files, one folder per ``file_name``, lines in ``line_no`` order."""
+    (
+        lines.select("file_name", "line_no", "line")
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line")
+        .write.mode("overwrite")
+        .partitionBy("file_name")
+        .text(path)
     )
 
 

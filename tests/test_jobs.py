@@ -22,7 +22,13 @@ from tessera.sources.enrolment import (
     write_enrolment_csv,
 )
 from tessera.sources.sinks import read_report, write_report
-from tessera.sources.stb_log import accepted_events, parse_stb_lines, read_stb_text, rejected_lines
+from tessera.sources.stb_log import (
+    accepted_events,
+    parse_stb_lines,
+    read_stb_text,
+    rejected_lines,
+    write_stb_text,
+)
 from tessera.streaming import jobs as stream
 
 
@@ -218,3 +224,9 @@ def test_command_line_runs_the_log_reports(spark, data_dir, scratch):
     main(["stb-reports", "--lines", f"{data_dir}/sf0.001/stb_log_lines.parquet", "--out", scratch])
     manifest = {r.report: r.n_rows for r in spark.read.parquet(f"{scratch}/manifest").collect()}
     assert set(manifest) == set(batch.STB_REPORTS)
+
+
+def test_log_text_files_round_trip(spark, small_log, scratch):
+    write_stb_text(small_log, f"{scratch}/log")
+    back = read_stb_text(spark, f"{scratch}/log", file_names="folder")
+    assert bag(back.select("file_name", "line")) == bag(small_log.select("file_name", "line"))
