@@ -442,144 +442,180 @@ def typed_enrolments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_per_agency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`latest_per_agency` on the tables stored under ``root``."""
     return latest_per_agency(typed_enrolments(spark, root))
 
 
 def registrar_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`registrar_counts` on the tables stored under ``root``."""
     return registrar_counts(typed_enrolments(spark, root))
 
 
 def geo_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`geo_counts` on the tables stored under ``root``."""
     return geo_counts(typed_enrolments(spark, root))
 
 
 def gender_rows_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`gender_rows_by_state` on the tables stored under ``root``."""
     return gender_rows_by_state(typed_enrolments(spark, root))
 
 
 def agencies_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`agencies_by_state` on the tables stored under ``root``."""
     return agencies_by_state(typed_enrolments(spark, root))
 
 
 def top_states_generated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_states_generated` on the tables stored under ``root``."""
     return top_states_generated(typed_enrolments(spark, root))
 
 
 def top_agencies_generated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_agencies_generated` on the tables stored under ``root``."""
     return top_agencies_generated(typed_enrolments(spark, root))
 
 
 def contact_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`contact_coverage` on the tables stored under ``root``."""
     return contact_coverage(typed_enrolments(spark, root))
 
 
 def top_states_applications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_states_applications` on the tables stored under ``root``."""
     return top_states_applications(typed_enrolments(spark, root))
 
 
 def generated_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`generated_by_state` on the tables stored under ``root``."""
     return generated_by_state(typed_enrolments(spark, root))
 
 
 def generated_by_state_preview_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`generated_by_state_preview` on the tables stored under ``root``."""
     return generated_by_state_preview(typed_enrolments(spark, root))
 
 
 def mobile_rate_by_age_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`mobile_rate_by_age` on the tables stored under ``root``."""
     return mobile_rate_by_age(typed_enrolments(spark, root))
 
 
 def distinct_pin_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`distinct_pin_codes` on the tables stored under ``root``."""
     return distinct_pin_codes(typed_enrolments(spark, root))
 
 
 def distinct_pin_codes_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`distinct_pin_codes_approx` on the tables stored under ``root``."""
     return distinct_pin_codes_approx(raw_enrolments(spark, root))
 
 
 def rejected_in_states_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`rejected_in_states` on the tables stored under ``root``."""
     return rejected_in_states(typed_enrolments(spark, root))
 
 
 def generated_by_state_gender_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`generated_by_state_gender` on the tables stored under ``root``."""
     return generated_by_state_gender(typed_enrolments(spark, root))
 
 
 def top_male_share_states_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_male_share_states` on the tables stored under ``root``."""
     return top_male_share_states(typed_enrolments(spark, root))
 
 
 def top_female_share_states_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_female_share_states` on the tables stored under ``root``."""
     return top_female_share_states(typed_enrolments(spark, root))
 
 
 def district_rejections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`district_rejections` on the tables stored under ``root``."""
     return district_rejections(typed_enrolments(spark, root))
 
 
 def top_female_rejection_districts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_female_rejection_districts` on the tables stored under ``root``."""
     return top_female_rejection_districts(typed_enrolments(spark, root))
 
 
 def top_male_rejection_districts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_male_rejection_districts` on the tables stored under ``root``."""
     return top_male_rejection_districts(typed_enrolments(spark, root))
 
 
 def top_ages_generated_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_ages_generated_share` on the tables stored under ``root``."""
     return top_ages_generated_share(typed_enrolments(spark, root))
 
 
 def geo_hierarchy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`geo_hierarchy` on the tables stored under ``root``."""
     return geo_hierarchy(raw_enrolments(spark, root))
 
 
 def top_districts_applications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_districts_applications` on the tables stored under ``root``."""
     return top_districts_applications(typed_enrolments(spark, root))
 
 
 def age_mobile_corr_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`age_mobile_corr` on the tables stored under ``root``."""
     return age_mobile_corr(typed_enrolments(spark, root))
 
 
 def female_rejection_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`female_rejection_by_state` on the tables stored under ``root``."""
     return female_rejection_by_state(typed_enrolments(spark, root))
 
 
 def male_rejection_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`male_rejection_by_state` on the tables stored under ``root``."""
     return male_rejection_by_state(typed_enrolments(spark, root))
 
 
 def acceptance_by_age_bucket_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`acceptance_by_age_bucket` on the tables stored under ``root``."""
     return acceptance_by_age_bucket(typed_enrolments(spark, root))
 
 
 def gender_shares_all_states_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`gender_shares_all_states` on the tables stored under ``root``."""
     return gender_shares_all_states(typed_enrolments(spark, root))
 
 
 def district_rejection_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`district_rejection_shares` on the tables stored under ``root``."""
     return district_rejection_shares(typed_enrolments(spark, root))
 
 
 def state_rejection_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`state_rejection_rate` on the tables stored under ``root``."""
     return state_rejection_rate(typed_enrolments(spark, root))
 
 
 def agency_top_states_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`agency_top_states` on the tables stored under ``root``."""
     return agency_top_states(typed_enrolments(spark, root))
 
 
 def daily_volume_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`daily_volume_by_state` on the tables stored under ``root``."""
     return daily_volume_by_state(typed_enrolments(spark, root))
 
 
 def registrar_agency_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`registrar_agency_counts` on the tables stored under ``root``."""
     return registrar_agency_counts(typed_enrolments(spark, root))
 
 
 def duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`duplicate_rows` on the tables stored under ``root``."""
     return duplicate_rows(raw_enrolments(spark, root))
 
 
 def delivery_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`delivery_lag` on the tables stored under ``root``."""
     return delivery_lag(raw_enrolments(spark, root))

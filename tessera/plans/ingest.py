@@ -113,10 +113,12 @@ def geo_conformance(spark: SparkSession, raw: DataFrame, directory: DataFrame, o
 
 
 def row_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`quarantine_rows` on the tables stored under ``root``."""
     return quarantine_rows(spark, table(spark, root, "enrolment_rows"), run_dir(spark, "enrol_row_quarantine"))
 
 
 def geo_conformance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`geo_conformance` on the tables stored under ``root``."""
     return geo_conformance(
         spark,
         table(spark, root, "enrolment_rows"),
@@ -252,21 +254,26 @@ def resent_file_overlap(lines: DataFrame) -> DataFrame:
 
 
 def resent_file_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`resent_file_overlap` on the tables stored under ``root``."""
     return resent_file_overlap(table(spark, root, "stb_log_lines"))
 
 
 def record_parse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`parse_to_tables` on the tables stored under ``root``."""
     return parse_to_tables(spark, table(spark, root, "stb_log_lines"), run_dir(spark, "stb_record_parse"))
 
 
 def rejected_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`rejected_lines` on the tables stored under ``root``."""
     return rejected_lines(table(spark, root, "stb_log_lines"))
 
 
 def event_code_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`event_code_profile` on the tables stored under ``root``."""
     return event_code_profile(parse_stb_lines(table(spark, root, "stb_log_lines")))
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`dedup_lines` on the tables stored under ``root`` and write the de-duplicated events table."""
     deduped = dedup_lines(table(spark, root, "stb_log_lines"))
     return materialize(spark, deduped, f"{run_dir(spark, 'stb_line_dedup')}/events")

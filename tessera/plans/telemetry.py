@@ -368,100 +368,125 @@ def stb_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def longest_views_channel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`longest_views_channel` on the tables stored under ``root``."""
     return longest_views_channel(stb_events(spark, root))
 
 
 def longest_views_device_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`longest_views_device` on the tables stored under ``root``."""
     return longest_views_device(stb_events(spark, root))
 
 
 def live_tv_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`live_tv_views` on the tables stored under ``root``."""
     return live_tv_views(stb_events(spark, root))
 
 
 def live_tv_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`live_tv_count` on the tables stored under ``root``."""
     return live_tv_count(stb_events(spark, root))
 
 
 def power_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`power_events` on the tables stored under ``root``."""
     return power_events(stb_events(spark, root))
 
 
 def power_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`power_count` on the tables stored under ``root``."""
     return power_count(stb_events(spark, root))
 
 
 def top_priced_offer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_priced_offer` on the tables stored under ``root``."""
     return top_priced_offer(stb_events(spark, root))
 
 
 def duration_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`duration_range` on the tables stored under ``root``."""
     return duration_range(stb_events(spark, root))
 
 
 def bad_block_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`bad_block_count` on the tables stored under ``root``."""
     return bad_block_count(stb_events(spark, root))
 
 
 def buttons_by_device_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`buttons_by_device` on the tables stored under ``root``."""
     return buttons_by_device(stb_events(spark, root))
 
 
 def duration_by_program_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`duration_by_program` on the tables stored under ``root``."""
     return duration_by_program(stb_events(spark, root))
 
 
 def once_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`once_count` on the tables stored under ``root``."""
     return once_count(stb_events(spark, root))
 
 
 def top_devices_watch_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_devices_watch_time` on the tables stored under ``root``."""
     return top_devices_watch_time(stb_events(spark, root))
 
 
 def top_channels_watch_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`top_channels_watch_time` on the tables stored under ``root``."""
     return top_channels_watch_time(stb_events(spark, root))
 
 
 def distinct_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`distinct_devices` on the tables stored under ``root``."""
     return distinct_devices(stb_events(spark, root))
 
 
 def max_price_by_offer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`max_price_by_offer` on the tables stored under ``root``."""
     return max_price_by_offer(stb_events(spark, root))
 
 
 def offer_price_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`offer_price_stats` on the tables stored under ``root``."""
     return offer_price_stats(stb_events(spark, root))
 
 
 def button_counts_by_device_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`button_counts_by_device` on the tables stored under ``root``."""
     return button_counts_by_device(stb_events(spark, root))
 
 
 def hourly_viewing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`hourly_viewing` on the tables stored under ``root``."""
     return hourly_viewing(stb_events(spark, root))
 
 
 def channel_type_watch_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`channel_type_watch_time` on the tables stored under ``root``."""
     return channel_type_watch_time(stb_events(spark, root))
 
 
 def program_recording_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`program_recording_summary` on the tables stored under ``root``."""
     return program_recording_summary(stb_events(spark, root))
 
 
 def distinct_devices_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`distinct_devices_approx` on the tables stored under ``root``."""
     return distinct_devices_approx(stb_events(spark, root))
 
 
 def payload_attributes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`payload_attributes` on the tables stored under ``root``."""
     return payload_attributes(stb_events(spark, root))
 
 
 def payload_key_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`payload_key_profile` on the tables stored under ``root``."""
     return payload_key_profile(stb_events(spark, root))
 
 
 def device_daily_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`device_daily_activity` on the tables stored under ``root``."""
     return device_daily_activity(stb_events(spark, root))
