@@ -14,11 +14,12 @@ value contains the key (see :func:`tessera.functions.xml.attribute`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
 from tessera.functions.dates import event_time
+from tessera.functions.numbers import pct
 from tessera.functions.xml import attribute, attribute_double, attribute_int
 from tessera.operators.ranking import top_k
 from tessera.schemas import BUTTON, DIAGNOSTIC, OFFER_CODES, POWER, RECORDING_CODES, RECORDING_RANGE, VIEWING
@@ -354,6 +355,39 @@ def device_daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def late_events(events: DataFrame) -> DataFrame:
+    """Per collector and file date: files, timed events, events timed before their file's hour, and the worst delay.
+
+    A log file holds one hour of events; its hour is taken as the hour of
+    its latest event time.  An event is late when its time is before that
+    hour; ``max_delay_minutes`` is the largest such gap in whole minutes
+    (NULL without late events).  Event times are compared as written, with
+    no time zone.  The file's latest time comes from a window over the file,
+    one shuffle of narrow rows; a file is small, so no window is skewed.
+    """
+    ts = event_time("event_ts")
+    rows = events.select("file_name", ts.alias("ts")).where(F.col("ts").isNotNull())
+    rows = rows.withColumn("_latest", F.max("ts").over(Window.partitionBy("file_name")))
+    latest = F.col("_latest")
+    file_hour = F.try_make_timestamp_ntz(
+        F.year(latest), F.month(latest), F.dayofmonth(latest), F.hour(latest), F.lit(0), F.lit(0)
+    )
+    rows = rows.withColumn("file_hour", file_hour)
+    late = F.col("ts") < F.col("file_hour")
+    collector = F.regexp_extract("file_name", r"/(collector-[0-9]+)/", 1)
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"^stb/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    counts = rows.groupBy(collector.alias("collector"), file_day.alias("file_day")).agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(late).alias("n_late_events"),
+        F.max(F.when(late, F.timestamp_diff("MINUTE", F.col("ts"), F.col("file_hour")))).alias("max_delay_minutes"),
+    )
+    return counts.select(
+        "collector", "file_day", "n_files", "n_events", "n_late_events",
+        pct("n_late_events", "n_events").alias("late_pct"), "max_delay_minutes",
+    )
+
+
 # --- jobs over stored tables -----------------------------------------------------
 
 
@@ -490,3 +524,8 @@ def payload_key_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def device_daily_activity_job(spark: SparkSession, root: str) -> DataFrame:
     """Run :func:`device_daily_activity` on the tables stored under ``root``."""
     return device_daily_activity(stb_events(spark, root))
+
+
+def late_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`late_events` on the tables stored under ``root``."""
+    return late_events(stb_events(spark, root))

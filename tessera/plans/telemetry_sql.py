@@ -72,3 +72,20 @@ SELECT pr.file_name, pr.original_file, pr.n_lines::BIGINT AS n_lines,
        (epoch(pr.landed) - epoch(po.landed)) / 3600.0 AS hours_late
 FROM pr LEFT JOIN po USING (original_file) LEFT JOIN s USING (file_name)
 """
+
+LATE_EVENTS_SQL = f"""{_EVENTS},
+t AS (
+  SELECT file_name,
+         CASE WHEN regexp_full_match(event_ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')
+              THEN try_strptime(event_ts, '%Y-%m-%dT%H:%M:%S.%g') END AS ts
+  FROM events),
+f AS (SELECT file_name, ts, date_trunc('hour', max(ts) OVER (PARTITION BY file_name)) AS file_hour
+      FROM t WHERE ts IS NOT NULL)
+SELECT regexp_extract(file_name, '/(collector-[0-9]+)/', 1) AS collector,
+       try_strptime(regexp_extract(file_name, '^stb/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '%Y-%m-%d')::DATE AS file_day,
+       count(DISTINCT file_name)::BIGINT AS n_files, count(*)::BIGINT AS n_events,
+       count_if(ts < file_hour)::BIGINT AS n_late_events,
+       100.0::DOUBLE * count_if(ts < file_hour) / count(*) AS late_pct,
+       max(CASE WHEN ts < file_hour THEN date_sub('minute', ts, file_hour) END)::BIGINT AS max_delay_minutes
+FROM f GROUP BY 1, 2
+"""

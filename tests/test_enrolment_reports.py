@@ -59,6 +59,7 @@ CASES = {
     "delivery_lag": (E.delivery_lag_job, ESQL.DELIVERY_LAG_SQL),
     "device_daily_activity": (B.device_daily_activity_job, BSQL.DEVICE_DAILY_ACTIVITY_SQL),
     "resent_file_overlap": (I.resent_file_overlap_job, BSQL.RESENT_FILE_OVERLAP_SQL),
+    "late_events": (B.late_events_job, BSQL.LATE_EVENTS_SQL),
 }
 ORDERED = {"agencies_by_state"}
 

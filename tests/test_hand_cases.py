@@ -163,3 +163,17 @@ def test_resent_file_overlap(spark):
         ("stb/f_resent.log", "stb/f.log", 3, 3, 2, 24.0),
         ("stb/g_resent.log", "stb/g.log", 1, 0, 0, None),
     ]
+
+
+def test_late_events_are_timed_before_their_files_hour(spark):
+    # made-up lines of one file: two events in its hour and one from the previous day
+    texts = [
+        "1^1^100^2026-11-05T10:05:00.000^<d/>^a^u",
+        "1^1^100^2026-11-05T10:59:30.000^<d/>^a^u",
+        "1^1^101^2026-11-04T09:30:00.000^<d/>^b^u",
+        "1^1^101^not-a-time^<d/>^b^u",
+    ]
+    data = [("stb/2026-11-05/collector-07/events_1.log", i + 1, t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(data, "file_name string, line_no long, line string")
+    got = [tuple(r) for r in B.late_events(accepted_events(lines)).collect()]
+    assert got == [("collector-07", dt.date(2026, 11, 5), 1, 3, 1, 100 / 3, 24 * 60 + 30)]
