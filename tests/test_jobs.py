@@ -230,3 +230,11 @@ def test_log_text_files_round_trip(spark, small_log, scratch):
     write_stb_text(small_log, f"{scratch}/log")
     back = read_stb_text(spark, f"{scratch}/log", file_names="folder")
     assert bag(back.select("file_name", "line")) == bag(small_log.select("file_name", "line"))
+
+
+def test_command_line_runs_the_enrolment_reports(spark, odd_enrolments, scratch):
+    write_enrolment_csv(odd_enrolments, f"{scratch}/feed")
+    main(["enrolment-reports", "--feed", f"{scratch}/feed", "--out", f"{scratch}/run", "--file-names", "folder"])
+    manifest = {r.report: r.n_rows for r in spark.read.parquet(f"{scratch}/run/manifest").collect()}
+    typed = type_enrolments(odd_enrolments)
+    assert manifest == {name: report(typed).count() for name, report in batch.ENROLMENT_REPORTS.items()}
