@@ -1,10 +1,10 @@
 """Command-line entry for running the jobs with ``spark-submit``.
 
-Examples::
+Examples, from the repository root (only the driver imports this package)::
 
-    spark-submit tessera/jobs.py enrolment-reports --feed /data/feeds/enrol --out /data/reports/enrol/2026-11-30
-    spark-submit tessera/jobs.py stb-reports --lines /data/logs/stb_log_lines --out /data/reports/stb/2026-11-30
-    spark-submit tessera/jobs.py ingest-log-files --lines /data/logs/stb_log_lines --target /data/tables/stb_events
+    PYTHONPATH=. spark-submit tessera/jobs.py enrolment-reports --feed /data/feeds/enrol --out /data/reports/enrol/2026-11-30
+    PYTHONPATH=. spark-submit tessera/jobs.py stb-reports --lines /data/logs/stb_log_lines --out /data/reports/stb/2026-11-30
+    PYTHONPATH=. spark-submit tessera/jobs.py ingest-log-files --lines /data/logs/stb_log_lines --target /data/tables/stb_events
 
 Each command prints nothing and returns when its tables are written; the
 session is created with the cluster's own settings.
