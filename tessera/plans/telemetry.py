@@ -14,7 +14,7 @@ value contains the key (see :func:`tessera.functions.xml.attribute`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
@@ -355,6 +355,10 @@ def device_daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def _hour_of(ts: Column) -> Column:
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def late_events(events: DataFrame) -> DataFrame:
     """Per collector and file date: files, timed events, events timed before their file's hour, and the worst delay.
 
@@ -362,25 +366,39 @@ def late_events(events: DataFrame) -> DataFrame:
     its latest event time.  An event is late when its time is before that
     hour; ``max_delay_minutes`` is the largest such gap in whole minutes
     (NULL without late events).  Event times are compared as written, with
-    no time zone.  The file's latest time comes from a window over the file,
-    one shuffle of narrow rows; a file is small, so no window is skewed.
+    no time zone.
+
+    Events are first counted per (file, event hour), combined inside every
+    task, so even a file holding a large share of the lines costs one row
+    per task and hour.  A file then has one row per hour it covers, a list
+    bounded by how late events can be, from which its late events follow.
     """
     ts = event_time("event_ts")
-    rows = events.select("file_name", ts.alias("ts")).where(F.col("ts").isNotNull())
-    rows = rows.withColumn("_latest", F.max("ts").over(Window.partitionBy("file_name")))
-    latest = F.col("_latest")
-    file_hour = F.try_make_timestamp_ntz(
-        F.year(latest), F.month(latest), F.dayofmonth(latest), F.hour(latest), F.lit(0), F.lit(0)
+    timed = events.select("file_name", ts.alias("ts")).where(F.col("ts").isNotNull())
+    per_hour = timed.groupBy("file_name", _hour_of(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts")
     )
-    rows = rows.withColumn("file_hour", file_hour)
-    late = F.col("ts") < F.col("file_hour")
-    collector = F.regexp_extract("file_name", r"/(collector-[0-9]+)/", 1)
-    file_day = F.try_to_date(F.regexp_extract("file_name", r"^stb/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
-    counts = rows.groupBy(collector.alias("collector"), file_day.alias("file_day")).agg(
-        F.count_distinct("file_name").alias("n_files"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(late).alias("n_late_events"),
-        F.max(F.when(late, F.timestamp_diff("MINUTE", F.col("ts"), F.col("file_hour")))).alias("max_delay_minutes"),
+    per_file = per_hour.groupBy("file_name").agg(
+        F.max("hour").alias("file_hour"),
+        F.collect_list(F.struct("hour", "n", "first_ts")).alias("hours"),
+    )
+    earlier = F.filter("hours", lambda h: h["hour"] < F.col("file_hour"))
+    files = per_file.select(
+        F.regexp_extract("file_name", r"/(collector-[0-9]+)/", 1).alias("collector"),
+        F.try_to_date(
+            F.regexp_extract("file_name", r"^stb/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd"
+        ).alias("file_day"),
+        F.aggregate("hours", F.lit(0).cast("bigint"), lambda acc, h: acc + h["n"]).alias("n_events"),
+        F.aggregate(earlier, F.lit(0).cast("bigint"), lambda acc, h: acc + h["n"]).alias("n_late"),
+        F.timestamp_diff(
+            "MINUTE", F.array_min(F.transform(earlier, lambda h: h["first_ts"])), F.col("file_hour")
+        ).alias("delay"),
+    )
+    counts = files.groupBy("collector", "file_day").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("n_late").alias("n_late_events"),
+        F.max("delay").alias("max_delay_minutes"),
     )
     return counts.select(
         "collector", "file_day", "n_files", "n_events", "n_late_events",

@@ -61,11 +61,13 @@ def write_enrolment_csv(raw: DataFrame, path: str) -> None:
     NULL is written as ``NULL_MARKER`` and empty text as ``""``; white space
     is kept, so :func:`read_enrolment_csv` with ``file_names="folder"`` and
     ``null_value=NULL_MARKER`` gives the rows back unchanged.  Rows are
-    clustered by file first, so each delivered file becomes one output file.
+    rebalanced by file first: a delivered file is usually written as one
+    output file, while adaptive execution splits a very large one over
+    several tasks.
     """
     (
         raw.select(*ENROLMENT_RAW_COLUMNS)
-        .repartition("source_file")
+        .hint("rebalance", "source_file")
         .write.mode("overwrite")
         .option("header", False)
         .option("nullValue", NULL_MARKER)

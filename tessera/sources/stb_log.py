@@ -42,10 +42,14 @@ def read_stb_text(spark: SparkSession, path: str, file_names: str = "path") -> D
 
 
 def write_stb_text(lines: DataFrame, path: str) -> None:
-    """Write log lines as text files, one folder per ``file_name``, lines in ``line_no`` order."""
+    """Write log lines as text files, one folder per ``file_name``, lines in ``line_no`` order within each part.
+
+    Rows are rebalanced by file, so adaptive execution can split a very
+    large file over several tasks instead of one.
+    """
     (
         lines.select("file_name", "line_no", "line")
-        .repartition("file_name")
+        .hint("rebalance", "file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .write.mode("overwrite")
