@@ -325,3 +325,32 @@ SELECT file_day, count(*)::BIGINT AS n_rows, count(record_day)::BIGINT AS n_date
        max(date_diff('day', record_day, file_day))::INTEGER AS max_lag_days
 FROM d GROUP BY file_day
 """
+
+# The twenty enrolment reports of the batch run, with the SQL of each.
+_BATCH_REPORTS = {
+    "enrol_latest_per_agency": LATEST_PER_AGENCY_SQL,
+    "enrol_registrar_counts": REGISTRAR_COUNTS_SQL,
+    "enrol_geo_counts": GEO_COUNTS_SQL,
+    "enrol_gender_rows_by_state": GENDER_ROWS_BY_STATE_SQL,
+    "enrol_agencies_by_state": AGENCIES_BY_STATE_SQL,
+    "enrol_top_states_generated": TOP_STATES_GENERATED_SQL,
+    "enrol_top_agencies_generated": TOP_AGENCIES_GENERATED_SQL,
+    "enrol_contact_coverage": CONTACT_COVERAGE_SQL,
+    "enrol_top_states_applications": TOP_STATES_APPLICATIONS_SQL,
+    "enrol_generated_by_state": GENERATED_BY_STATE_SQL,
+    "enrol_mobile_rate_by_age": MOBILE_RATE_BY_AGE_SQL,
+    "enrol_distinct_pin_codes": DISTINCT_PIN_CODES_SQL,
+    "enrol_rejected_in_states": REJECTED_IN_STATES_SQL,
+    "enrol_generated_by_state_gender": GENERATED_BY_STATE_GENDER_SQL,
+    "enrol_top_male_share_states": TOP_MALE_SHARE_STATES_SQL,
+    "enrol_district_rejections": DISTRICT_REJECTIONS_SQL,
+    "enrol_top_female_rejection_districts": TOP_FEMALE_REJECTION_DISTRICTS_SQL,
+    "enrol_top_female_share_states": TOP_FEMALE_SHARE_STATES_SQL,
+    "enrol_top_male_rejection_districts": TOP_MALE_REJECTION_DISTRICTS_SQL,
+    "enrol_top_ages_generated_share": TOP_AGES_GENERATED_SHARE_SQL,
+}
+
+# Manifest of the enrolment batch run: each report with its number of rows.
+ENROLMENT_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS n_rows FROM ({sql})" for name, sql in _BATCH_REPORTS.items()
+)
