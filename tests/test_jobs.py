@@ -13,6 +13,7 @@ from tessera.jobs import main
 from tessera.plans import batch
 from tessera.plans.enrolment import agencies_by_state, generated_by_state
 from tessera.plans import incremental as inc
+from tessera.plans.enrolment_sql import ENROLMENT_REPORT_RUN_SQL
 from tessera.plans.ingest import parse_to_tables, quarantined_lines, quarantine_rows
 from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
 from tessera.sources.enrolment import (
@@ -30,6 +31,7 @@ from tessera.sources.stb_log import (
     write_stb_text,
 )
 from tessera.streaming import jobs as stream
+from test_enrolment_reports import run_sql
 
 
 def bag(df):
@@ -238,3 +240,10 @@ def test_command_line_runs_the_enrolment_reports(spark, odd_enrolments, scratch)
     manifest = {r.report: r.n_rows for r in spark.read.parquet(f"{scratch}/run/manifest").collect()}
     typed = type_enrolments(odd_enrolments)
     assert manifest == {name: report(typed).count() for name, report in batch.ENROLMENT_REPORTS.items()}
+
+
+def test_enrolment_manifest_matches_its_sql(spark, data_dir, odd_enrolments, scratch):
+    write_enrolment_csv(odd_enrolments, f"{scratch}/feed")
+    manifest = batch.run_enrolment_reports(spark, f"{scratch}/feed", scratch)
+    want = run_sql(f"{data_dir}/odd", ENROLMENT_REPORT_RUN_SQL)
+    assert sorted(tuple(r) for r in manifest.collect()) == sorted(want)
