@@ -236,11 +236,11 @@ def geo_hierarchy(enrolments: DataFrame) -> DataFrame:
     geography bounds; each level is then counted from the level below it,
     so the feed is read and shuffled once.
     """
-    paths = enrolments.groupBy("state", "district", "sub_district").agg(F.count(F.lit(1)).alias("_rows"))
+    paths = enrolments.select("state", "district", "sub_district").distinct()
     has_state = F.col("state").isNotNull()
     has_district = has_state & F.col("district").isNotNull()
     by_district = paths.groupBy("state", "district").agg(
-        F.count_if(has_district & F.col("sub_district").isNotNull() & (F.col("_rows") > 0)).alias("n_sub_districts")
+        F.count_if(has_district & F.col("sub_district").isNotNull()).alias("n_sub_districts")
     ).select(
         F.lit(0).alias("level"),
         "state",
