@@ -11,7 +11,9 @@ exists).  A run that stops before that leaves a batch that readers ignore;
 the next run picks the same batch number, chooses the files again and
 overwrites the leftovers, so no file is lost or loaded twice.  Data and
 commit both derive from the written pending list, so they always agree
-even if new files arrive in the middle of a run.
+even if new files arrive in the middle of a run.  One run at a time may
+write to a target (the scheduler's job); two concurrent runs could pick
+the same batch number.
 """
 
 from __future__ import annotations
