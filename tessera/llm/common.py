@@ -12,9 +12,24 @@ from tessera.sources.sinks import materialize
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
+#: Lets Spark delete a query's shuffle files when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and return the table read back, which cuts its lineage."""
-    return materialize(spark, df, run_dir(spark, job))
+    """Write ``df`` to the cluster's shared folder and return the table read back, which cuts its lineage.
+
+    The shuffle files behind the table serve no one any more and are deleted at once.
+    """
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return materialize(spark, df, run_dir(spark, job))
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
 
 
 def words_of(text: Column) -> Column:

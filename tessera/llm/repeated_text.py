@@ -44,7 +44,7 @@ RANGE_BYTES = 8 << 20
 #: Suffixes from which splitters are taken, at most.
 SAMPLE = 100_000
 #: Bytes of text that a task searches at once.
-PIECE = 4 << 20
+PIECE = 2 << 20
 
 
 def rolling(data: np.ndarray, width: int) -> np.ndarray:
@@ -95,9 +95,11 @@ class Suffixes:
         return np.ascontiguousarray(self.data[place[:, None] + np.arange(KEY)]).view(f"S{KEY}").ravel()
 
     def strings(self) -> Suffixes:
-        """One row for every single string."""
-        row = np.repeat(np.arange(len(self)), self.count)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(self.count, dtype=np.int64) - self.count, self.count)
+        """One row for every single string, in the order of their bytes."""
+        order = np.argsort(self.at)
+        count = self.count[order].astype(np.int64)
+        row = np.repeat(order, count)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         out = self.take(row)
         out.at = out.at + step
         out.columns |= {"start": out.start + step.astype(np.uint32), "lead": out.lead - step.astype(np.uint8), "count": np.ones(len(row), np.uint8)}
@@ -105,7 +107,11 @@ class Suffixes:
 
     def settle(self) -> tuple[Suffixes, Suffixes]:
         """Part the suffixes whose strings all stand in a smaller document from the rest."""
-        same = span_hashes(self.data, self.at, self.at + self.count + (self.length - 1)) + self.count.astype(np.uint64)
+        same = np.empty(len(self), np.uint64)
+        for i in range(0, len(self), 1 << 14):  # in parts, as hashing needs many times the memory of the bytes
+            at, count = self.at[i : i + (1 << 14)], self.count[i : i + (1 << 14)]
+            low, end = at.min(), at + count + (self.length - 1)
+            same[i : i + (1 << 14)] = span_hashes(self.data[low : end.max()], at - low, end - low) + count.astype(np.uint64)
         order = np.lexsort((self.doc, same))
         same, doc = same[order], self.doc[order]
         new = np.concatenate((np.ones(min(1, len(same)), bool), same[1:] != same[:-1]))
