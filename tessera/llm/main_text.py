@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -116,11 +117,6 @@ def text_features(text: str, linked: float) -> list[str]:
     return [f"size {size}", f"linked {round(min(linked, 1) * 3)}", "sentence" if text[-1] in ".!?:\"”»" else "no end", "sign" if text[0] in "©®" else "no sign"]
 
 
-def log_sum(a: np.ndarray, axis: int) -> np.ndarray:
-    top = a.max(axis, keepdims=True)
-    return np.log(np.exp(a - top).sum(axis)) + top.squeeze(axis)
-
-
 class MainTextModel:
     """Weights of features for main text, and of labels that follow each other."""
 
@@ -128,7 +124,7 @@ class MainTextModel:
         self.weights, self.moves, self.known = weights, moves.tolist(), {}
 
     @staticmethod
-    def train(pages: list[tuple[list[list[str]], list[int]]], steps: int = 200, rate: float = 0.3, penalty: float = 0.002) -> MainTextModel:
+    def train(pages: list[tuple[list[list[str]], list[int]]], steps: int = 400, rate: float = 0.5, penalty: float = 0.0005) -> MainTextModel:
         """Maximise the penalised likelihood of the labels; ``pages`` hold each block's features and label."""
         names = {f: i for i, f in enumerate(sorted({f for blocks, _ in pages for b in blocks for f in b}))}
         longest = max(len(labels) for _, labels in pages)
@@ -148,12 +144,13 @@ class MainTextModel:
             ahead, back = np.zeros_like(scores), np.zeros_like(scores)
             ahead[:, 0] = scores[:, 0]
             for t in range(1, longest):
-                reached = log_sum(ahead[:, t - 1, :, None] + moves, 1) + scores[:, t]
+                reached = np.logaddexp(ahead[:, t - 1, :1] + moves[0], ahead[:, t - 1, 1:] + moves[1]) + scores[:, t]
                 ahead[:, t] = np.where(inside[:, t, None], reached, ahead[:, t - 1])
             for t in range(longest - 2, -1, -1):
-                left = log_sum(moves + (scores[:, t + 1] + back[:, t + 1])[:, None, :], 2)
+                after = scores[:, t + 1] + back[:, t + 1]
+                left = np.logaddexp(after[:, :1] + moves[:, 0], after[:, 1:] + moves[:, 1])
                 back[:, t] = np.where(inside[:, t + 1, None], left, 0)
-            total = log_sum(ahead[:, -1], 1)[:, None, None]
+            total = np.logaddexp(ahead[:, -1, 0], ahead[:, -1, 1])[:, None, None]
             main = np.exp(ahead + back - total)[:, :, 1]
             pairs = np.exp(ahead[:, :-1, :, None] + moves + (scores + back)[:, 1:, None, :] - total[..., None])
             slopes = [
@@ -204,9 +201,10 @@ def read_labelled(page: str) -> tuple[list[list[str]], list[int]]:
     return features, labels
 
 
+@cache
 def trained_model() -> MainTextModel:
     """The model of the labelled pages; training takes a few seconds and always gives the same weights."""
-    return MainTextModel.train([x for x in map(read_labelled, labelled_pages()) if x[1]])
+    return MainTextModel.train([x for x in map(read_labelled, labelled_pages()) if 0 < len(x[1]) <= 32])
 
 
 def extracted(model: MainTextModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
