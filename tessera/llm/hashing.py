@@ -49,9 +49,10 @@ def text_slices(texts: pa.Array, size: int = SLICE) -> Iterator[tuple[int, int,
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; words are parted by ASCII white space and by the ends of texts."""
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; words are parted by ``blank`` bytes, else ASCII white space, and by the ends of texts."""
+    if blank is None:
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
     inner = ~blank
     starts, ends = inner.copy(), inner.copy()
     starts[1:] &= blank[:-1]
