@@ -62,7 +62,7 @@ def repeated_window_words(windows: Column) -> Column:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``COUNTS`` (long) and the count of capitals; the text is dropped."""
+    """``docs`` with the columns of ``COUNTS`` (long) and those of capitals and distinct words; the text is dropped."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (
@@ -73,7 +73,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
             "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long"),
         })
         .drop("text")
-        .withColumns({"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")).cast("long")})
+        .withColumns({"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")).cast("long"), "n_distinct": F.size(F.array_distinct("words")).cast("long")})
         .withColumn("windows", window_hashes(F.col("words"), WINDOW))
         .withColumns({
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
