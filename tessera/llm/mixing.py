@@ -91,15 +91,30 @@ def raked(spark: SparkSession, cells: DataFrame, tolerance: float, rounds: int)
     return cells
 
 
+def sampling_scale(cells: DataFrame, keep: float) -> float:
+    """The factor that turns weights into probabilities which keep a share of all tokens, none being above 1."""
+    scale = keep
+    while True:
+        whole = F.col("weight") * scale >= 1
+        full, rest, total = cells.agg(
+            F.sum(F.when(whole, F.col("n_tokens")).otherwise(0)), F.sum(F.when(whole, 0.0).otherwise(F.col("n_tokens") * F.col("weight"))), F.sum("n_tokens")
+        ).first()
+        better = (keep * total - full) / rest if rest else scale
+        if better <= scale * (1 + 1e-9):  # it only grows, as cells become whole one after another
+            return scale
+        scale = better
+
+
 def mix_documents(
     spark: SparkSession,
     docs: DataFrame,
     *,
     targets: dict[str, DataFrame] | None = None,
     smoothing: float = 0.8,
+    keep: float = 0.5,
     topics: int = 6,
-    tolerance: float = 0.001,
-    rounds: int = 20,
+    tolerance: float = 0.005,
+    rounds: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """Weight, probability and draw of every document.
@@ -115,8 +130,8 @@ def mix_documents(
         shares = smoothed_shares(cells, d, smoothing) if given is None else given
         shared = shared.join(shares, d, "left").fillna(0.0, f"{d}_share")
     weights = raked(spark, shared, tolerance, rounds)
-    top = weights.agg(F.max("weight").alias("top"))
-    weights = weights.crossJoin(top).select(*DIMENSIONS, "weight", F.when(F.col("top") > 0, F.col("weight") / F.col("top")).otherwise(0.0).alias("probability"))
+    probability = F.least(F.lit(1.0), F.col("weight") * sampling_scale(weights, keep))
+    weights = weights.select(*DIMENSIONS, "weight", probability.alias("probability"))
     draw = F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     chosen = (F.col("n_tokens") > 0) & (draw < F.col("probability"))
     out = rows.join(weights, list(DIMENSIONS), "left").fillna(0.0, ["weight", "probability"])

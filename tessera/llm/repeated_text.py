@@ -287,7 +287,7 @@ def range_bounds(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     share = min(1.0, 2 * SAMPLE * (length - KEY + 2) / 2 / max(1, n_bytes or 0))
     some = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_000)) < share * 1_000_000)
     leads = some.select("text").mapInArrow(leads_of(length), "lead binary").orderBy(F.xxhash64("lead"), "lead").limit(SAMPLE)
-    leads = np.sort(np.array([bytes(r.lead) for r in leads.collect()], f"S{KEY}"))
+    leads = np.sort(np.array(leads.toArrow().column("lead").to_pylist(), f"S{KEY}"))
     if not len(leads):
         return leads, leads
     splitters = leads[(np.arange(1, ranges) * len(leads) // ranges).astype(int)]
