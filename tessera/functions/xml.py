@@ -22,9 +22,10 @@ from tessera.functions.numbers import strict_decimal, strict_integer
 # instructions (the XML declaration included) and CDATA sections.
 NON_ELEMENT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
 # Any start, end or empty-element tag; quoted attribute values may hold '>'.
-ANY_TAG = r"""</?[^\s/>!?]+(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Possessive quantifiers keep the matcher from recursing, so a tag of any length is safe.
+ANY_TAG = r"""</?[^\s/>!?]++(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # An nv start or empty-element tag.
-NV_TAG = r"""<nv(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+NV_TAG = r"""<nv(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 _PERMISSIVE = {
     "mode": "PERMISSIVE",
@@ -74,7 +75,8 @@ def payload_ok(
         lambda acc, tag: _step(acc, tag),
         lambda acc: acc["closed_at"] == acc["i"] - 1,
     )
-    single_root = root_closes_last & body.rlike(r">\s*$")
+    ends_with_tag = F.rtrim(body, F.lit(" \t\r\n")).endswith(F.coalesce(F.try_element_at(tags, F.lit(-1)), F.lit("<")))
+    single_root = root_closes_last & ends_with_tag
     return F.coalesce(syntax_ok & single_root, F.lit(False))
 
 

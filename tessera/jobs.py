@@ -19,7 +19,6 @@ from pyspark.sql import SparkSession
 
 from tessera.plans import batch, incremental
 from tessera.plans.ingest import scan_enrolment_feed
-from tessera.sources.enrolment import NULL_MARKER
 from tessera.streaming import jobs as streams
 
 
@@ -54,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--events", required=True)
     p.add_argument("--quarantine", required=True)
     p.add_argument("--checkpoint", required=True)
-    p.add_argument("--files-per-batch", type=int, default=4)
+    p.add_argument("--files-per-batch", type=int, help="most files in one batch; all that have landed if left out")
     return parser
 
 
@@ -62,10 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tessera {args.command}").getOrCreate()
     if args.command == "enrolment-reports":
-        feed_names = {"file_names": args.file_names}
-        if args.file_names == "folder":
-            feed_names["null_value"] = NULL_MARKER
-        typed = scan_enrolment_feed(spark, args.feed, f"{args.out}/typed", **feed_names)
+        copied = args.file_names == "folder"
+        typed = scan_enrolment_feed(spark, args.feed, f"{args.out}/typed", file_names=args.file_names, copied=copied)
         manifest = batch.write_reports(spark, typed, batch.ENROLMENT_REPORTS, args.out)
         manifest.write.mode("overwrite").parquet(f"{args.out}/manifest")
     elif args.command == "stb-reports":

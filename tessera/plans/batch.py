@@ -13,12 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.catalog import run_dir, table
 from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
 from tessera.plans.ingest import parse_to_tables, read_parsed, scan_enrolment_feed
 from tessera.schemas import STB_EVENT_COLUMNS
-from tessera.sources.enrolment import NULL_MARKER
 from tessera.sources.sinks import read_report, write_report
 
 # The enrolment reports of the batch job, in the order they are written.
@@ -87,10 +85,10 @@ def run_enrolment_reports(spark: SparkSession, feed_path: str, out_dir: str) ->
 
     ``feed_path`` holds the delivered files in ``source_file=<name>``
     folders, as :func:`tessera.sources.enrolment.write_enrolment_csv`
-    lays them out, NULL written as its marker.
+    lays them out.
     """
     typed = scan_enrolment_feed(
-        spark, feed_path, f"{out_dir}/typed", file_names="folder", null_value=NULL_MARKER
+        spark, feed_path, f"{out_dir}/typed", file_names="folder", copied=True
     )
     return write_reports(spark, typed, ENROLMENT_REPORTS, out_dir)
 
@@ -107,7 +105,3 @@ def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> Data
         .select(*STB_EVENT_COLUMNS, "attrs")
     )
     return write_reports(spark, events, STB_REPORTS, out_dir)
-
-
-def stb_report_run_job(spark: SparkSession, root: str) -> DataFrame:
-    return run_stb_reports(spark, table(spark, root, "stb_log_lines"), run_dir(spark, "stb_report_run"))

@@ -32,8 +32,8 @@ DISTRICT_STATES = ("Vindhara", "Sunderkot", "Kalinjar Hills")
 
 
 def _applications() -> F.Column:
-    # a row with either count NULL adds nothing
-    return F.col("n_generated") + F.col("n_rejected")
+    # a row with either count NULL, or a total past 64 bits, adds nothing
+    return F.try_add("n_generated", "n_rejected")
 
 
 # --- core reports ---------------------------------------------------------
@@ -96,7 +96,7 @@ def agencies_by_state(enrolments: DataFrame) -> DataFrame:
 
 def generated_by_state(enrolments: DataFrame) -> DataFrame:
     """Identities generated per state."""
-    return enrolments.groupBy("state").agg(F.sum("n_generated").alias("n_generated"))
+    return enrolments.groupBy("state").agg(F.try_sum("n_generated").alias("n_generated"))
 
 
 def top_states_generated(enrolments: DataFrame, k: int = 3) -> DataFrame:
@@ -106,7 +106,7 @@ def top_states_generated(enrolments: DataFrame, k: int = 3) -> DataFrame:
 
 def top_agencies_generated(enrolments: DataFrame, k: int = 3) -> DataFrame:
     """The k agencies with the most identities generated."""
-    sums = enrolments.groupBy("agency").agg(F.sum("n_generated").alias("n_generated"))
+    sums = enrolments.groupBy("agency").agg(F.try_sum("n_generated").alias("n_generated"))
     return top_k(sums, "n_generated", ["agency"], k)
 
 
@@ -124,14 +124,14 @@ def contact_coverage(enrolments: DataFrame) -> DataFrame:
 
 def top_states_applications(enrolments: DataFrame, k: int = 3) -> DataFrame:
     """The k states with the most applications (generated plus rejected, added per row)."""
-    sums = enrolments.groupBy("state").agg(F.sum(_applications()).alias("n_applications"))
+    sums = enrolments.groupBy("state").agg(F.try_sum(_applications()).alias("n_applications"))
     return top_k(sums, "n_applications", ["state"], k)
 
 
 def mobile_rate_by_age(enrolments: DataFrame) -> DataFrame:
     """Per typed age: summed mobile count as a percentage of rows (can exceed 100)."""
     return enrolments.groupBy("age").agg(
-        pct(F.sum("n_mobile"), F.count(F.lit(1))).alias("mobile_pct")
+        pct(F.try_sum("n_mobile"), F.count(F.lit(1))).alias("mobile_pct")
     )
 
 
@@ -145,7 +145,7 @@ def rejected_in_states(enrolments: DataFrame, states: Sequence[str] = REJECTION_
     return (
         enrolments.where(F.col("state").isin(list(states)))
         .groupBy("state")
-        .agg(F.sum("n_rejected").alias("n_rejected"))
+        .agg(F.try_sum("n_rejected").alias("n_rejected"))
     )
 
 
@@ -214,7 +214,7 @@ def top_ages_generated_share(enrolments: DataFrame, k: int = 10) -> DataFrame:
 
     The grand total is taken over all ages before the top k are cut.
     """
-    per_age = enrolments.groupBy("age").agg(F.sum("n_generated").alias("s"))
+    per_age = enrolments.groupBy("age").agg(F.try_sum("n_generated").alias("s"))
     shared = share_of_total(per_age, "s", "generated_pct")
     return top_k(shared, "s", ["age"], k).select("age", "generated_pct")
 
@@ -274,7 +274,7 @@ def geo_hierarchy(enrolments: DataFrame) -> DataFrame:
 
 def top_districts_applications(enrolments: DataFrame, k: int = 3) -> DataFrame:
     """The k (state, district) pairs with the most applications."""
-    sums = enrolments.groupBy("state", "district").agg(F.sum(_applications()).alias("n_applications"))
+    sums = enrolments.groupBy("state", "district").agg(F.try_sum(_applications()).alias("n_applications"))
     return top_k(sums, "n_applications", ["state", "district"], k)
 
 
@@ -282,7 +282,9 @@ def age_mobile_corr(enrolments: DataFrame) -> DataFrame:
     """Pearson r of age and the 0/1 flag "a mobile number was given", over rows with both.
 
     Computed as population covariance over the product of population
-    deviations, so a constant column gives NULL instead of an error.
+    deviations.  A constant column gives NULL; its smallest and largest value
+    tell it apart, because a deviation merged from several tasks may not be
+    exactly 0.
     """
     rows = enrolments.where(F.col("age").isNotNull() & F.col("n_mobile").isNotNull()).select(
         F.col("age").cast("double").alias("x"),
@@ -290,12 +292,10 @@ def age_mobile_corr(enrolments: DataFrame) -> DataFrame:
     )
     return rows.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.try_divide(
-            F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")
+        F.when(
+            (F.min("x") < F.max("x")) & (F.min("y") < F.max("y")),
+            F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")),
         ).alias("pearson_r"),
-    ).select(
-        "n_rows",
-        F.when(F.col("pearson_r").isNaN(), F.lit(None)).otherwise(F.col("pearson_r")).alias("pearson_r"),
     )
 
 
@@ -305,7 +305,7 @@ def _rejection_share_by_state(
     # the state list is a top-k result, at most k rows
     rows = enrolments.join(F.broadcast(states.select("state")), "state", "left_semi")
     sums = rows.groupBy("state", "district").agg(
-        F.sum("n_rejected").alias("total"), gender_sum("n_rejected", gender).alias("part")
+        F.try_sum("n_rejected").alias("total"), gender_sum("n_rejected", gender).alias("part")
     )
     shares = sums.select("state", "district", pct("part", "total").alias(out)).where(F.col(out).isNotNull())
     order = ranking_order(out, ["district"])
@@ -332,7 +332,7 @@ def acceptance_by_age_bucket(enrolments: DataFrame, buckets: int = 10) -> DataFr
     sums = (
         enrolments.where(F.col("age") >= 0)
         .groupBy(bucket.alias("bucket"))
-        .agg(F.sum("n_generated").alias("n_generated"), F.sum("n_rejected").alias("n_rejected"))
+        .agg(F.try_sum("n_generated").alias("n_generated"), F.try_sum("n_rejected").alias("n_rejected"))
     )
     return sums.withColumn(
         "acceptance_pct", pct("n_generated", F.col("n_generated") + F.col("n_rejected"))
@@ -356,7 +356,7 @@ def district_rejection_shares(enrolments: DataFrame) -> DataFrame:
 def state_rejection_rate(enrolments: DataFrame) -> DataFrame:
     """Identities generated, rejections and the rejection percentage per state."""
     sums = enrolments.groupBy("state").agg(
-        F.sum("n_generated").alias("n_generated"), F.sum("n_rejected").alias("n_rejected")
+        F.try_sum("n_generated").alias("n_generated"), F.try_sum("n_rejected").alias("n_rejected")
     )
     return sums.withColumn(
         "rejection_pct", pct("n_rejected", F.col("n_generated") + F.col("n_rejected"))
@@ -368,7 +368,7 @@ def agency_top_states(enrolments: DataFrame, n: int = 3) -> DataFrame:
     sums = (
         enrolments.where(F.col("agency").isNotNull() & F.col("state").isNotNull())
         .groupBy("agency", "state")
-        .agg(F.sum("n_generated").alias("n_generated"))
+        .agg(F.try_sum("n_generated").alias("n_generated"))
     )
     ranked = top_n_per_group(sums, ["agency"], ranking_order("n_generated", ["state"]), n, rank_col="rnk")
     return ranked.select("agency", "state", "n_generated", F.col("rnk").cast("int").alias("rnk"))
@@ -378,15 +378,15 @@ def daily_volume_by_state(enrolments: DataFrame) -> DataFrame:
     """Rows, identities and rejections per (calendar day, state); unreadable dates form the NULL day."""
     return enrolments.groupBy(enrol_day("enrol_date").alias("enrol_day"), "state").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum("n_generated").alias("n_generated"),
-        F.sum("n_rejected").alias("n_rejected"),
+        F.try_sum("n_generated").alias("n_generated"),
+        F.try_sum("n_rejected").alias("n_rejected"),
     )
 
 
 def registrar_agency_counts(enrolments: DataFrame) -> DataFrame:
     """Rows and identities generated per (registrar, agency)."""
     return enrolments.groupBy("registrar", "agency").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("n_generated").alias("n_generated")
+        F.count(F.lit(1)).alias("n_rows"), F.try_sum("n_generated").alias("n_generated")
     )
 
 

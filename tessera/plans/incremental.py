@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import event_time
-from tessera.plans.ingest import PARSED_PARTITIONS, parsed_records
+from tessera.plans.ingest import PARSED_PARTITIONS, by_code, parsed_records
 from tessera.plans.telemetry import power
 from tessera.schemas import STB_EVENT_COLUMNS
 from tessera.sources.enrolment import type_enrolments
@@ -87,8 +87,15 @@ def write_batch(
     transform: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] | None = None,
 ) -> None:
-    """Write the rows of the batch's files, after ``transform``, to the batch's data folder."""
-    rows = delivered.join(pending_files(spark, target, batch), file_col, "left_semi")
+    """Write the rows of the batch's files, after ``transform``, to the batch's data folder.
+
+    Delivered files carry their date in their names, so the batch's first and
+    last name bound the scan: storage laid out by delivery is read only where
+    the new files lie.
+    """
+    pending = pending_files(spark, target, batch)
+    first, last = pending.agg(F.min(file_col), F.max(file_col)).first()
+    rows = delivered.where(F.col(file_col).between(first, last)).join(pending, file_col, "left_semi")
     write_report(transform(rows), f"{target}/data/batch_id={batch}", partition_by=partition_by)
 
 
@@ -119,10 +126,7 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame | None:
     batches = committed_batches(spark, target)
     if not batches:
         return None
-    data = read_report(spark, f"{target}/data")
-    if "event_code" in data.columns:
-        data = data.withColumn("event_code", F.col("event_code").cast("int"))
-    return data.where(F.col("batch_id").isin(batches)).drop("batch_id")
+    return read_report(spark, f"{target}/data").where(F.col("batch_id").isin(batches)).drop("batch_id")
 
 
 # --- typed enrolment files -----------------------------------------------------------
@@ -140,11 +144,11 @@ def ingest_log_files(spark: SparkSession, delivered: DataFrame, target: str) ->
     """Parse lines of log files not ingested before; accepted events and the quarantine go to one batch.
 
     Each batch folder is partitioned by ``side`` (``events`` or
-    ``quarantine``) and event code, written by one job.  Events keep their
+    ``quarantine``) and sorted by event code, written by one job.  Events keep their
     nv elements (``attrs``), so reports over the ingested table read no XML.
     """
     def parse(rows: DataFrame) -> DataFrame:
-        return parsed_records(rows, with_attrs=True)
+        return by_code(parsed_records(rows, with_attrs=True))
 
     return run_once(spark, delivered, target, "file_name", parse, partition_by=PARSED_PARTITIONS)
 
@@ -188,7 +192,7 @@ def power_state_rows(lines: DataFrame) -> DataFrame:
     return events.select(
         "device_id",
         "power_state",
-        event_time("event_ts").cast("timestamp").alias("last_event_ts"),
+        event_time("event_ts").alias("last_event_ts"),
         "landed_at",
         "file_name",
         "line_no",
@@ -227,4 +231,5 @@ def current_power_states(spark: SparkSession, target: str, full: bool = False) -
     state = read_report(spark, f"{target}/data/batch_id={batches[-1]}")
     if full:
         return state.select("device_id", *STATE_ORDER, "power_state")
-    return state.select("device_id", "power_state", "last_event_ts")
+    # event times are compared as written, without a zone, and typed last
+    return state.select("device_id", "power_state", F.col("last_event_ts").cast("timestamp").alias("last_event_ts"))

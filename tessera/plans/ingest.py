@@ -8,11 +8,14 @@ lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import run_dir, table
-from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
+from tessera.functions.dates import enrol_day
+from tessera.schemas import ENROLMENT_MEASURES, ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
 from tessera.plans.telemetry import event_code_profile
 from tessera.sources.enrolment import read_enrolment_csv, type_enrolments, with_validation
 from tessera.sources.sinks import materialize, read_report, write_report
@@ -25,8 +28,8 @@ from tessera.sources.stb_log import (
 )
 
 PARSED_COLUMNS = [*STB_EVENT_COLUMNS, "n_fields", "reject_reason"]
-# Folders of the parsed-record table: accepted or quarantined, then event code.
-PARSED_PARTITIONS = ["side", "event_code"]
+# Folders of the parsed-record table: accepted or quarantined.
+PARSED_PARTITIONS = ["side"]
 
 
 # --- enrolment feed ---------------------------------------------------------------
@@ -38,10 +41,10 @@ def scan_enrolment_feed(
     out_path: str,
     header: bool = False,
     file_names: str = "path",
-    null_value: str = "",
+    copied: bool = False,
 ) -> DataFrame:
     """Read enrolment CSV files by the positional schema, type the measures once and write the typed table."""
-    raw = read_enrolment_csv(spark, feed_path, header=header, file_names=file_names, null_value=null_value)
+    raw = read_enrolment_csv(spark, feed_path, header=header, file_names=file_names, copied=copied)
     typed = type_enrolments(raw)
     return materialize(spark, typed, out_path)
 
@@ -103,6 +106,66 @@ def conformance_checks(raw: DataFrame, directory: DataFrame) -> DataFrame:
     return checked.select(*raw.columns, reason.alias("reason"))
 
 
+#: White space around place names and codes, beside the space itself.
+BLANKS = " \t\n\x0b\f\r"
+
+
+def conform_enrolments(spark: SparkSession, raw: DataFrame, directory: DataFrame, out_dir: str) -> DataFrame:
+    """Clean the enrolment feed: one row per distinct record, with its place as the directory writes it.
+
+    A record is placed by state, district and sub-district, or else by its pin
+    code, wherever exactly one directory row fits; text is compared trimmed
+    and in lower case.  Placed records are typed and written to ``conformed``,
+    the others unchanged to ``unplaced``.  Returns the conformed table.
+    """
+    plain = lambda c: F.lower(F.btrim(c, F.lit(BLANKS)))
+    place = F.struct("state", "district", "sub_district", "pin_code")
+
+    def unique(keys: Sequence[str], name: str) -> DataFrame:
+        """Directory rows that are alone with their keys."""
+        keyed = directory.groupBy(*(plain(k).alias(f"_{name}_{k}") for k in keys)).agg(F.min(place).alias(name), F.count(F.lit(1)).alias("n"))
+        return keyed.where("n = 1").drop("n")
+
+    names = ("state", "district", "sub_district")
+    rows = raw.select(*ENROLMENT_RAW_COLUMNS).distinct()
+    by_name, by_pin = unique(names, "named"), unique(["pin_code"], "pinned")
+    rows = rows.join(by_name, [plain(rows[k]) == by_name[f"_named_{k}"] for k in names], "left")
+    rows = rows.join(by_pin, plain(rows["pin_code"]) == by_pin["_pinned_pin_code"], "left")
+    placed = materialize(spark, rows.select(*ENROLMENT_RAW_COLUMNS, F.coalesce("named", "pinned").alias("place")), f"{out_dir}/placed")
+    write_report(placed.where("place is null").drop("place"), f"{out_dir}/unplaced")
+
+    found = placed.where("place is not null").withColumns({c: F.col(f"place.{c}") for c in (*names, "pin_code")})
+    gender = plain("gender")
+    typed = type_enrolments(found).select(
+        enrol_day("enrol_date").alias("enrol_day"), "registrar", "agency", *names, "pin_code",
+        F.when(gender.isin("m", "male"), "M").when(gender.isin("f", "female"), "F").when(gender == "t", "T").alias("gender"),
+        *ENROLMENT_MEASURES, "source_file",
+    )
+    return materialize(spark, typed, f"{out_dir}/conformed")
+
+
+def agency_rejection_ratio(conformed: DataFrame) -> DataFrame:
+    """Each agency's rejections against those that its mix of states, genders and ages leads one to expect.
+
+    A group of state, gender and ten-year age band has one rejection rate over
+    all agencies; an agency's expected rejections are its applications at
+    those rates.
+    """
+    counted = conformed.where("n_generated >= 0 and n_rejected >= 0")
+    band = F.when(F.col("age") >= 0, F.least(F.floor(F.col("age") / 10), F.lit(9))).otherwise(-1)
+    group = [F.col("state"), F.coalesce("gender", F.lit("")).alias("gender"), band.alias("band")]
+    cells = counted.groupBy("agency", *group).agg(
+        F.try_sum(F.try_add("n_generated", "n_rejected")).alias("n_applications"), F.try_sum("n_rejected").alias("n_rejected")
+    )
+    names = ["state", "gender", "band"]
+    rates = cells.groupBy(*names).agg(F.coalesce(F.try_divide(F.try_sum("n_rejected"), F.try_sum("n_applications")), F.lit(0.0)).alias("rate"))
+    agencies = cells.join(rates, names).groupBy("agency").agg(
+        F.try_sum("n_applications").alias("n_applications"), F.try_sum("n_rejected").alias("n_rejected"),
+        F.sum(F.col("n_applications") * F.col("rate")).alias("expected_rejected"),
+    )
+    return agencies.withColumn("rejection_ratio", F.try_divide("n_rejected", "expected_rejected"))
+
+
 def geo_conformance(spark: SparkSession, raw: DataFrame, directory: DataFrame, out_dir: str) -> DataFrame:
     """Write non-conforming enrolment rows with their reason to a quarantine table; count them per place."""
     bad = conformance_checks(raw, directory).where(F.col("reason").isNotNull())
@@ -127,6 +190,16 @@ def geo_conformance_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def conformed_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`conform_enrolments` on the tables stored under ``root``."""
+    return conform_enrolments(spark, table(spark, root, "enrolment_rows"), table(spark, root, "geo_directory"), run_dir(spark, "enrol_conformed_load"))
+
+
+def agency_rejection_ratio_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the enrolment feed stored under ``root`` and run :func:`agency_rejection_ratio` on it."""
+    return agency_rejection_ratio(conformed_load_job(spark, root))
+
+
 # --- device log ---------------------------------------------------------------------
 
 
@@ -155,24 +228,29 @@ def parse_to_tables(
 ) -> DataFrame:
     """Parse log lines once; write accepted events and the quarantine of unreadable lines.
 
-    One pass writes one table partitioned by ``side`` and ``event_code``:
-    ``events`` holds the parsed records, ``quarantine`` the rejected lines
-    with their raw text.  Reports of a few event codes then read only those
-    folders.  With ``with_attrs`` the events also keep their nv elements,
+    One pass writes one table partitioned by ``side``: ``events`` holds the
+    parsed records, ``quarantine`` the rejected lines with their raw text.
+    Files are sorted by event code, so reports of a few codes skip most row
+    groups, however many codes the log invents.  With ``with_attrs`` the events also keep their nv elements,
     for jobs that run several reports over the table.
     Returns every parsed record (both sides) read back.
     """
     records = parsed_records(lines, with_attrs=with_attrs)
-    write_report(records, f"{out_dir}/parsed", partition_by=PARSED_PARTITIONS)
+    write_report(by_code(records), f"{out_dir}/parsed", partition_by=PARSED_PARTITIONS)
     return read_parsed(spark, f"{out_dir}/parsed").select(*PARSED_COLUMNS)
 
 
+def by_code(records: DataFrame) -> DataFrame:
+    """Parsed records in the order in which their files are written."""
+    return records.sortWithinPartitions("side", "event_code")
+
+
 def read_parsed(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed-record table written by :func:`parse_to_tables`, with ``event_code`` typed as int.
+    """The parsed-record table written by :func:`parse_to_tables`.
 
-    Filters on ``side`` and ``event_code`` prune whole folders.
+    A filter on ``side`` prunes folders, one on ``event_code`` row groups.
     """
-    return read_report(spark, path).withColumn("event_code", F.col("event_code").cast("int"))
+    return read_report(spark, path)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -212,44 +290,27 @@ def resent_file_overlap(lines: DataFrame) -> DataFrame:
     A re-sent file is named like its original with ``_resent`` before
     ``.log``.  Per re-sent file: its lines, the original's lines (0 when the
     original never arrived), the re-sent lines whose text occurs in the
-    original, and how many hours after the original it landed.  Only the
-    re-sent files and their originals are shuffled; the list of originals is
-    a distinct set of file names, reduced before it is joined.
+    original, and how many hours after the original it landed.  A scan of
+    the file names finds the originals; a second scan counts the lines of
+    both files of each pair by text, combined inside every task.
     """
-    resent = lines.where(F.col("file_name").endswith(RESENT_SUFFIX)).select(
-        "file_name",
-        F.regexp_replace("file_name", "_resent\\.log$", ".log").alias("original_file"),
-        "landed_at",
-        "line",
-    )
-    wanted = resent.select(F.col("original_file").alias("file_name")).distinct()
-    originals = lines.join(wanted, "file_name", "left_semi").select(
-        F.col("file_name").alias("original_file"), "landed_at", "line"
-    )
-    per_resent = resent.groupBy("file_name", "original_file").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.min("landed_at").alias("_landed")
+    original = F.regexp_replace("file_name", "_resent\\.log$", ".log")
+    is_resent = F.col("file_name").endswith(RESENT_SUFFIX)
+    pairs = lines.where(is_resent).select(original.alias("original_file")).distinct()
+    rows = lines.select(original.alias("original_file"), is_resent.alias("again"), "landed_at", "line").join(pairs, "original_file", "left_semi")
+    texts = rows.groupBy("original_file", "line").agg(
+        F.count_if("again").alias("n_again"), F.count_if(~F.col("again")).alias("n_first"),
+        F.min(F.when(F.col("again"), F.col("landed_at"))).alias("landed"), F.min(F.when(~F.col("again"), F.col("landed_at"))).alias("first_landed"),
     )
-    per_original = originals.groupBy("original_file").agg(
-        F.count(F.lit(1)).alias("n_original_lines"), F.min("landed_at").alias("_original_landed")
+    files = texts.groupBy("original_file").agg(
+        F.sum("n_again").alias("n_lines"), F.sum("n_first").alias("n_original_lines"),
+        F.sum(F.when(F.col("n_first") > 0, F.col("n_again")).otherwise(0)).alias("n_same"),
+        F.min("landed").alias("landed"), F.min("first_landed").alias("first_landed"),
     )
-    original_texts = originals.select("original_file", "line").distinct()
-    same = (
-        resent.join(original_texts, ["original_file", "line"], "left_semi")
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("n_same"))
-    )
-    hours = (F.col("_landed").cast("double") - F.col("_original_landed").cast("double")) / 3600.0
-    return (
-        per_resent.join(per_original, "original_file", "left")
-        .join(same, "file_name", "left")
-        .select(
-            "file_name",
-            "original_file",
-            "n_lines",
-            F.coalesce("n_original_lines", F.lit(0)).cast("bigint").alias("n_original_lines"),
-            F.coalesce("n_same", F.lit(0)).cast("bigint").alias("n_same"),
-            hours.alias("hours_late"),
-        )
+    hours = (F.col("landed").cast("double") - F.col("first_landed").cast("double")) / 3600.0
+    return files.select(
+        F.regexp_replace("original_file", "\\.log$", RESENT_SUFFIX).alias("file_name"),
+        "original_file", "n_lines", "n_original_lines", "n_same", hours.alias("hours_late"),
     )
 
 

@@ -14,16 +14,20 @@ value contains the key (see :func:`tessera.functions.xml.attribute`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.functions.dates import event_time
+from tessera.functions.dates import ISO_DAY, event_time
 from tessera.functions.numbers import pct
 from tessera.functions.xml import attribute, attribute_double, attribute_int
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.schemas import BUTTON, DIAGNOSTIC, OFFER_CODES, POWER, RECORDING_CODES, RECORDING_RANGE, VIEWING
-from tessera.sources.stb_log import accepted_events, payload_attributes, well_formed, with_payload
+from tessera.sources.stb_log import accepted_events, payload_attributes, split_lines, well_formed, with_payload, with_payload_ok
 
 # Raw-text tests on the payload, applied to the text as it is.
 EMPTY_PRICE = 'n="Price" v=""'
@@ -42,27 +46,30 @@ def _duration(attrs: str = "attrs") -> Column:
     return attribute_int(attrs, "Duration").cast("bigint")
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+def _line_test(codes: tuple[int, ...], *texts: str) -> Column:
+    """What the raw line of such an event must contain: the digits of one of the codes and every text."""
+    return reduce(and_, (F.col("line").contains(t) for t in texts), _any(F.col("line").contains(str(c)) for c in codes))
+
+
+def _event_test(codes: tuple[int, ...], *texts: str) -> Column:
+    """Events of ``codes`` whose raw payload contains every one of ``texts``."""
+    return reduce(and_, (_has(t) for t in texts), _code(*codes))
+
+
 def _select(events: DataFrame, codes: tuple[int, ...], *texts: str) -> DataFrame:
     """Events of ``codes`` whose raw payload contains every one of ``texts``.
 
-    When the raw line is at hand, two necessary conditions are tested on it
-    first: the line contains the digits of one of the codes and every text.
-    They sit below the line split in the plan, so most lines are dropped
-    before they are split at all.
+    When the raw line is at hand, it is tested first.  That test sits below
+    the line split in the plan, so most lines are dropped before they are
+    split at all.
     """
     if "line" in events.columns:
-        digits = None
-        for c in codes:
-            cond = F.col("line").contains(str(c))
-            digits = cond if digits is None else digits | cond
-        pre = digits
-        for t in texts:
-            pre = pre & F.col("line").contains(t)
-        events = events.where(pre)
-    keep = _code(*codes)
-    for t in texts:
-        keep = keep & _has(t)
-    return events.where(keep)
+        events = events.where(_line_test(codes, *texts))
+    return events.where(_event_test(codes, *texts))
 
 
 # --- row sets shared by several reports ---------------------------------------
@@ -222,34 +229,23 @@ def top_channels_watch_time(events: DataFrame, k: int = 5) -> DataFrame:
 def distinct_devices(events: DataFrame) -> DataFrame:
     """Distinct devices behind the live-TV, power-on, power-off and record-once event sets.
 
-    Live-TV and power events (disjoint codes) are parsed together in one
-    pass.  Each device is then reduced to four flags in one grouped pass
-    (combined inside every task), and the flags are counted; no per-set
-    distinct expansion of the rows is needed.
+    The events of all sets come from one scan, and their payloads are read in
+    one pass; record-once events are known by their raw text, so their
+    payload is left out.  Each device is then reduced to four flags (combined
+    inside every task), and the flags are counted.
     """
-    candidates = (
-        live_tv(events).withColumn("_set", F.lit("live"))
-        .unionByName(_select(events, (POWER,), "PowerState").withColumn("_set", F.lit("power")))
-    )
-    parsed = with_payload(candidates)
-    is_power = F.col("_set") == "power"
-    state = F.upper(attribute("attrs", "PowerState"))
-    xml_sets = parsed.select(
-        "device_id",
-        (F.col("_set") == "live").alias("live"),
-        (is_power & (state == "ON")).alias("on"),
-        (is_power & (state == "OFF")).alias("off"),
-        F.lit(False).alias("once"),
-    )
-    once = once_recordings(events).select(
-        "device_id", F.lit(False).alias("live"), F.lit(False).alias("on"),
-        F.lit(False).alias("off"), F.lit(True).alias("once"),
-    )
-    flags = (
-        xml_sets.unionByName(once)
-        .where(F.col("device_id").isNotNull())
-        .groupBy("device_id")
-        .agg(*[F.bool_or(c).alias(c) for c in ("live", "on", "off", "once")])
+    sets = {"live": ((VIEWING,), "Duration", "LiveTVMediaChannel"), "power": ((POWER,), "PowerState"), "once": (RECORDING_CODES, ONCE_TEXT)}
+    if "line" in events.columns:
+        events = events.where(_any(_line_test(*s) for s in sets.values()))
+    kind = F.coalesce(*(F.when(_event_test(*s), name) for name, s in sets.items()))
+    rows = events.select("device_id", kind.alias("kind"), "payload").where(F.col("kind").isNotNull() & F.col("device_id").isNotNull())
+    rows = with_payload_ok(rows.withColumn("payload", F.when(F.col("kind") != "once", F.col("payload"))), with_attrs=True)
+    state = F.when(F.col("payload_ok") & (F.col("kind") == "power"), F.upper(attribute("attrs", "PowerState")))
+    flags = rows.groupBy("device_id").agg(
+        F.bool_or(F.col("payload_ok") & (F.col("kind") == "live")).alias("live"),
+        F.bool_or(state == "ON").alias("on"),
+        F.bool_or(state == "OFF").alias("off"),
+        F.bool_or(F.col("kind") == "once").alias("once"),
     )
     return flags.agg(
         F.count_if("live").alias("live_tv_devices"),
@@ -282,12 +278,13 @@ def button_counts_by_device(events: DataFrame) -> DataFrame:
 
 def hourly_viewing(events: DataFrame) -> DataFrame:
     """Views, total duration and distinct devices per hour of event time; unreadable times form the NULL hour."""
-    hour = F.date_trunc("hour", event_time("event_ts")).cast("timestamp")
-    return viewing(events).groupBy(hour.alias("hour")).agg(
+    # hours are told apart without a zone and typed last, so a clock change merges none
+    hourly = viewing(events).groupBy(_hour_of(event_time("event_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_views"),
         F.sum("duration").alias("total_duration"),
         F.count_distinct("device_id").alias("n_devices"),
     )
+    return hourly.withColumn("hour", F.col("hour").cast("timestamp"))
 
 
 def channel_type_watch_time(events: DataFrame) -> DataFrame:
@@ -406,6 +403,66 @@ def late_events(events: DataFrame) -> DataFrame:
     )
 
 
+def late_file_landings(lines: DataFrame) -> DataFrame:
+    """Per collector and file date: log files, and those that landed over a day after the end of their hour.
+
+    A file's hour is the UTC hour with most of its events, the latest such
+    hour on ties; a file without readable event times is not late.
+    """
+    ts = event_time("event_ts")
+    hour = F.try_make_timestamp_ltz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0), F.lit("UTC"))
+    # first per file and hour, combined inside every task, so a very large file costs one row per task and hour
+    per_hour = split_lines(lines.select("file_name", "landed_at", "line")).groupBy("file_name", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("landed_at")
+    )
+    files = per_hour.groupBy("file_name").agg(
+        F.max(F.when(F.col("hour").isNotNull(), F.struct("n", "hour")))["hour"].alias("hour"), F.max("landed_at").alias("landed_at")
+    )
+    parts = F.split("file_name", "/")
+    day = F.get(parts, F.lit(1))
+    return files.groupBy(
+        F.get(parts, F.lit(2)).alias("collector"), F.when(day.rlike(ISO_DAY), F.try_to_date(day, "yyyy-MM-dd")).alias("file_date")
+    ).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("landed_at") > F.col("hour") + F.expr("INTERVAL 25 HOURS")).alias("n_late_files"),
+    )
+
+
+def power_on_periods(events: DataFrame) -> DataFrame:
+    """When each device was switched on and off again; ``on_to`` is NULL while it is still on.
+
+    Any state but ``ON`` (in any case) means off, and off wins where a
+    device reports both at one time.
+    """
+    states = power(events).select("device_id", event_time("event_ts").alias("ts"), (F.upper("power_state") == "ON").alias("on"))
+    moments = states.where(F.col("ts").isNotNull()).groupBy("device_id", "ts").agg(F.bool_and("on").alias("on"))
+    in_time = Window.partitionBy("device_id").orderBy("ts")
+    changes = moments.withColumn("before", F.lag("on", 1, False).over(in_time)).where(F.col("on") != F.col("before"))
+    periods = changes.withColumn("on_to", F.lead("ts").over(in_time)).where("on")
+    return periods.select("device_id", F.col("ts").cast("timestamp").alias("on_from"), F.col("on_to").cast("timestamp").alias("on_to"))
+
+
+def also_watched_channels(events: DataFrame, k: int = 10) -> DataFrame:
+    """For each channel, the k channels whose audience overlaps most with its own.
+
+    Overlap is the number of devices that watched both over those that
+    watched either.  A device adds one row per pair of its channels, so the
+    join is bounded by the number of channels, however much a device watches.
+    """
+    watched = viewing(events).where("channel != 0").select("channel", "device_id").distinct()
+    sizes = watched.groupBy("channel").agg(F.count("device_id").alias("n"))
+    other = watched.withColumnRenamed("channel", "other_channel")
+    shared = watched.join(other, "device_id").where("channel < other_channel").groupBy("channel", "other_channel").agg(F.count(F.lit(1)).alias("n_shared"))
+    sized = shared.join(sizes, "channel").join(sizes.withColumnsRenamed({"channel": "other_channel", "n": "other_n"}), "other_channel")
+    overlap = F.col("n_shared") / (F.col("n") + F.col("other_n") - F.col("n_shared"))
+    pairs = sized.select("channel", "other_channel", "n_shared", overlap.alias("overlap"))
+    both = pairs.union(pairs.select("other_channel", "channel", "n_shared", "overlap"))
+    order = [F.desc("overlap"), F.desc("n_shared"), F.asc("other_channel")]
+    return top_n_per_group(both, ["channel"], order, k, rank_col="rnk").select(
+        "channel", "other_channel", "n_shared", "overlap", F.col("rnk").cast("int").alias("rnk")
+    )
+
+
 # --- jobs over stored tables -----------------------------------------------------
 
 
@@ -547,3 +604,18 @@ def device_daily_activity_job(spark: SparkSession, root: str) -> DataFrame:
 def late_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Run :func:`late_events` on the tables stored under ``root``."""
     return late_events(stb_events(spark, root))
+
+
+def late_file_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`late_file_landings` on the tables stored under ``root``."""
+    return late_file_landings(log_lines(spark, root))
+
+
+def power_on_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`power_on_periods` on the tables stored under ``root``."""
+    return power_on_periods(stb_events(spark, root))
+
+
+def also_watched_channels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run :func:`also_watched_channels` on the tables stored under ``root``."""
+    return also_watched_channels(stb_events(spark, root))

@@ -20,12 +20,13 @@ from tessera.schemas import (
 )
 
 
-# Text written for NULL when a feed is copied to CSV, so that empty text stays empty.
-NULL_MARKER = "\\N"
+# How a feed is copied to CSV: control characters stand for NULL and end a record, so that empty text, ``\\N``
+# and line breaks inside a value stay what they are.
+COPY_FORMAT = {"nullValue": "\x1aNULL", "lineSep": "\x1e"}
 
 
 def read_enrolment_csv(
-    spark: SparkSession, path: str, header: bool = False, file_names: str = "path", null_value: str = ""
+    spark: SparkSession, path: str, header: bool = False, file_names: str = "path", copied: bool = False
 ) -> DataFrame:
     """Read enrolment CSV files with the declared positional schema.
 
@@ -34,12 +35,13 @@ def read_enrolment_csv(
     ``file_names="path"`` it is the file's path; with ``file_names="folder"``
     the files sit in ``source_file=<name>`` folders (as a partitioned write
     lays them out) and ``<name>`` is used, so a feed copied into such a
-    layout keeps its delivered file names.  ``null_value`` is the text that
-    stands for NULL.
+    layout keeps its delivered file names.  ``copied`` tells that
+    :func:`write_enrolment_csv` wrote the files; delivered files end records
+    with a line break and have no NULL but the empty value.
     """
     reader = (
         spark.read.option("header", header)
-        .option("nullValue", null_value)
+        .options(**(COPY_FORMAT if copied else {"nullValue": ""}))
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -58,9 +60,8 @@ def read_enrolment_csv(
 def write_enrolment_csv(raw: DataFrame, path: str) -> None:
     """Write raw enrolment rows as headerless CSV in ``source_file=<name>`` folders.
 
-    NULL is written as ``NULL_MARKER`` and empty text as ``""``; white space
-    is kept, so :func:`read_enrolment_csv` with ``file_names="folder"`` and
-    ``null_value=NULL_MARKER`` gives the rows back unchanged.  Rows are
+    All text is kept, so :func:`read_enrolment_csv` with
+    ``file_names="folder"`` and ``copied=True`` gives the rows back unchanged.  Rows are
     rebalanced by file first: a delivered file is usually written as one
     output file, while adaptive execution splits a very large one over
     several tasks.
@@ -70,7 +71,7 @@ def write_enrolment_csv(raw: DataFrame, path: str) -> None:
         .hint("rebalance", "source_file")
         .write.mode("overwrite")
         .option("header", False)
-        .option("nullValue", NULL_MARKER)
+        .options(**COPY_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("source_file")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import strict_integer
 from tessera.functions.xml import element_tags, markup_free, nv_elements, payload_ok
-from tessera.operators.partitioning import spread_small_input
 from tessera.schemas import STB_EVENT_COLUMNS, STB_FIELDS, STB_MIN_FIELDS
 
 FIELD_SEPARATOR = r"\^"
@@ -32,7 +31,7 @@ def read_stb_text(spark: SparkSession, path: str, file_names: str = "path") -> D
     ``file_names="folder"`` the files sit in ``file_name=<name>`` folders
     (as :func:`write_stb_text` lays them out) and ``<name>`` is used.
     """
-    text = spark.read.text(path)
+    text = spark.read.option("lineSep", "\n").text(path)  # a carriage return is part of its line
     name = F.col("file_name") if file_names == "folder" else F.col("_metadata.file_path")
     return text.select(
         name.cast("string").alias("file_name"),
@@ -54,6 +53,7 @@ def write_stb_text(lines: DataFrame, path: str) -> None:
         .select("file_name", "line")
         .write.mode("overwrite")
         .partitionBy("file_name")
+        .option("lineSep", "\n")
         .text(path)
     )
 
@@ -114,14 +114,12 @@ def with_payload(events: DataFrame) -> DataFrame:
     from a one-element array), which the optimizer does not copy into later
     expressions or filters.  Events that already carry ``payload_ok`` (read
     from the parsed-events table) are not checked again, and those that also
-    carry ``attrs`` are not read again at all.  Input read in few
-    pieces is spread over the cluster first, as this is the costly step.
+    carry ``attrs`` are not read again at all.
     """
     if "payload_ok" in events.columns and "attrs" in events.columns:
         return events.where(F.col("payload_ok"))
     if "payload_ok" in events.columns:
-        staged = spread_small_input(events, ["file_name", "line_no"])
-        staged = staged.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
+        staged = events.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
         ok = F.col("payload_ok")
     else:
         staged = _staged_markup(events)
@@ -137,8 +135,7 @@ def with_payload(events: DataFrame) -> DataFrame:
 
 def _staged_markup(events: DataFrame) -> DataFrame:
     """Add ``_body`` (payload without comments and the like) and ``_tags``, each computed once per row."""
-    staged = spread_small_input(events, ["file_name", "line_no"])
-    staged = staged.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
+    staged = events.select("*", F.explode(F.array(markup_free("payload"))).alias("_body"))
     return staged.select("*", F.explode(F.array(element_tags("_body"))).alias("_tags"))
 
 

@@ -38,15 +38,17 @@ LOG_LINE_SCHEMA = T.StructType(
 
 
 def read_landing(
-    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 4
+    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream of the Parquet files landing in ``landing``, oldest first, a few files per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing)
-    )
+    """Stream of the Parquet files landing in ``landing``, oldest first.
+
+    A batch takes everything that has landed since the last one, or at most
+    ``files_per_batch`` files where a job wants shorter batches.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str) -> None:
@@ -81,7 +83,7 @@ def stream_parse_log(
     events_sink: str,
     quarantine_sink: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
 ) -> None:
     """Parse landing log lines: accepted events to ``events_sink``, rejected lines to ``quarantine_sink``."""
     records = parsed_records(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch))
@@ -118,7 +120,7 @@ def read_totals(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFram
 
 
 def stream_state_totals(
-    spark: SparkSession, landing: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, landing: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Running rows, identities and rejections per state as enrolment files land."""
     typed = type_enrolments(read_landing(spark, landing, schema, files_per_batch))
@@ -131,7 +133,7 @@ def stream_state_totals(
 
 
 def stream_device_watch_time(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Running views and viewing time per device as log lines land."""
     views = viewing(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch)))
@@ -142,7 +144,7 @@ def stream_device_watch_time(
 
 
 def stream_power_state_counts(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Running number of power-change events per reported state as log lines land."""
     events = power(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch)))

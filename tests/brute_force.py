@@ -232,9 +232,74 @@ def report(name, log: Log):
             (e["file_name"], e["line_no"], e["event_code"], e["device_id"], i + 1, n, v)
             for e in log.events if e["ok"] for i, (n, v) in enumerate(e["attrs"])
         ]
+    if name == "stb_payload_key_profile":
+        per = defaultdict(list)
+        for e in log.events:
+            for n, v in e["attrs"] if e["ok"] else ():
+                per[e["event_code"], n].append((v, e["file_name"], e["line_no"]))
+        return [(*k, len(vs), len({x[1:] for x in vs}), sum(not x[0] for x in vs)) for k, vs in per.items()]
+    if name == "stb_power_on_periods":
+        per = defaultdict(dict)
+        for e in power:
+            t = event_time(e["event_ts"])
+            if t is not None:
+                moments = per[e["device_id"]]
+                moments[t] = moments.get(t, True) and attr(e["attrs"], "PowerState").upper() == "ON"
+        rows = []
+        for device, moments in per.items():
+            start = None
+            for t in sorted(moments):
+                if moments[t] and start is None:
+                    start = t
+                elif not moments[t] and start is not None:
+                    rows.append((device, start, t))
+                    start = None
+            rows += [(device, start, None)] if start is not None else []
+        return rows
+    if name == "stb_also_watched_channels":
+        audience = defaultdict(set)
+        for e in views:
+            audience[attr_int(e["attrs"], "ChannelNumber")].add(e["device_id"])
+        rows = []
+        for c in audience.keys() - {0, None}:
+            other = [(len(audience[c] & audience[o]), len(audience[c] | audience[o]), o) for o in audience.keys() - {0, None, c}]
+            best = sorted((-s / u, -s, o) for s, u, o in other if s)[:10]
+            rows += [(c, o, -s, -x, i + 1) for i, (x, s, o) in enumerate(best)]
+        return rows
     raise KeyError(name)
 
 
+def code_profile(log: Log):
+    """Lines, devices and malformed payloads per event code and reject reason."""
+    per = defaultdict(list)
+    for _, _, _, line in log.rows:
+        _, reason, f = split_line(line)
+        per[f["event_code"] if reason is None else None, reason].append(f if reason is None else None)
+    return [
+        (*k, len(fs), len({f["device_id"] for f in fs if f}), sum(not parse_payload(f["payload"])[0] for f in fs if f))
+        for k, fs in per.items()
+    ]
+
+
+def late_landings(log: Log):
+    """Files and late files per collector and file date."""
+    hours, landed = defaultdict(Counter), {}
+    for file_name, _, landed_at, _ in log.rows:
+        landed[file_name] = max(landed_at, landed.get(file_name, landed_at))
+    for e in log.events:
+        t = event_time(e["event_ts"])
+        if t is not None:
+            hours[e["file_name"]][t.replace(minute=0, second=0, microsecond=0)] += 1
+    per = defaultdict(lambda: [0, 0])
+    for name, at in landed.items():
+        parts = name.split("/")
+        per[parts[2], dt.date.fromisoformat(parts[1])][0] += 1
+        if hours[name]:
+            hour = max(hours[name], key=lambda h: (hours[name][h], h))
+            per[parts[2], dt.date.fromisoformat(parts[1])][1] += at.replace(tzinfo=None) > hour + dt.timedelta(hours=25)
+    return [(*k, *v) for k, v in per.items()]
+
+
 def _sum(values):
     vals = [v for v in values if v is not None]
     return sum(vals) if vals else None
@@ -247,5 +312,5 @@ REPORTS = [
     "stb_top_devices_watch_time", "stb_top_channels_watch_time", "stb_distinct_devices",
     "stb_max_price_by_offer", "stb_offer_price_stats", "stb_button_counts_by_device",
     "stb_hourly_viewing", "stb_channel_type_watch_time", "stb_program_recording_summary",
-    "stb_payload_attributes",
+    "stb_payload_attributes", "stb_payload_key_profile", "stb_power_on_periods", "stb_also_watched_channels",
 ]

@@ -94,10 +94,17 @@ PAYLOADS = [
     ("", False, []),
     ("<d/>", True, []),
     ('<nv n="Root" v="r"/>', True, [("Root", "r")]),
+    # made up for the test: junk that ends like a tag, and tags of great length
+    ("<d/>>", False, []),
+    ("<d></d>junk>", False, []),
+    ("<d/><!-- x >", False, []),
+    ("<d " + "a" * 200_000, False, []),
+    ("<d " + "a" * 200_000 + ">", False, []),
+    ("<d " + " ".join(f'a{i}="{i}"' for i in range(150)) + ' b="' + "x" * 200_000 + '"/>', True, []),
 ]
 
 
-@pytest.mark.parametrize("payload,ok,elements", PAYLOADS)
+@pytest.mark.parametrize("payload,ok,elements", PAYLOADS, ids=range(len(PAYLOADS)))
 def test_payload_check_and_elements(spark, payload, ok, elements):
     df = spark.createDataFrame([(payload,)], "payload string")
     row = df.select(payload_ok("payload").alias("ok"), nv_elements("payload").alias("e")).first()

@@ -8,7 +8,9 @@ import pytest
 
 from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
-from tessera.plans.ingest import resent_file_overlap
+from tessera.plans.incremental import latest_state, power_state_rows
+from tessera.plans.ingest import agency_rejection_ratio, conform_enrolments, resent_file_overlap
+from tessera.schemas import ENROLMENT_RAW_COLUMNS
 from tessera.sources.enrolment import read_enrolment_csv, type_enrolments
 from tessera.sources.stb_log import accepted_events, parse_stb_lines
 
@@ -177,3 +179,45 @@ def test_late_events_are_timed_before_their_files_hour(spark):
     lines = spark.createDataFrame(data, "file_name string, line_no long, line string")
     got = [tuple(r) for r in B.late_events(accepted_events(lines)).collect()]
     assert got == [("collector-07", dt.date(2026, 11, 5), 1, 3, 1, 100 / 3, 24 * 60 + 30)]
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    rows = spark.range(147).selectExpr("cast(id % 49 + 3 as int) age", "1L n_mobile").repartition(3)
+    assert tuple(E.age_mobile_corr(rows).first()) == (147, None)
+
+
+def test_totals_past_64_bits_are_null(spark):
+    big = (1 << 63) - 1
+    rows = spark.createDataFrame([("S1", big, 1), ("S1", big, 0), ("S2", 2, 3)], "state string, n_generated long, n_rejected long")
+    assert {r.state: r.n_generated for r in E.generated_by_state(rows).collect()} == {"S1": None, "S2": 2}
+    assert {r.state: r.n_applications for r in E.top_states_applications(rows).collect()} == {"S1": big, "S2": 5}
+
+
+def test_hours_and_states_do_not_depend_on_the_session_zone(spark):
+    # in New York the clock skips from 02:00 to 03:00 on this day
+    times = ("2026-03-08T02:10:00.000", "2026-03-08T03:05:00.000")
+    log = [(f"1^1^100^{t}^<d><nv n=\"Duration\" v=\"5\"/></d>^a^u") for t in times]
+    log += [f"1^1^101^{t}^<d><nv n=\"PowerState\" v=\"{s}\"/></d>^a^u" for t, s in zip(("2026-03-08T02:59:00.000", times[1]), ("OFF", "ON"))]
+    lines = spark.createDataFrame([("f", i, dt.datetime(2026, 3, 9, 9 - i), x) for i, x in enumerate(log)], "file_name string, line_no long, landed_at timestamp, line string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(r.n_views for r in B.hourly_viewing(accepted_events(lines)).collect()) == [1, 1]
+        assert [r.power_state for r in latest_state(power_state_rows(lines)).collect()] == ["ON"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_conformed_records_and_agency_ratios(spark, tmp_path):
+    places = [("Korwal", "North", "A1", "100001"), ("Korwal", "North", "A2", "100002"), ("Avanti", "South", "B1", "200001"), ("Avanti", "South", "B2", "200001")]
+    directory = spark.createDataFrame(places, "state string, district string, sub_district string, pin_code string")
+    row = lambda *x: ("2026-01-02", "R", *x, "10", "2", "1", "0", "f.csv")
+    raw = [
+        row("G1", " KORWAL", "north ", "a1", None, "male"), row("G1", " KORWAL", "north ", "a1", None, "male"),
+        row("G1", "?", "North", "A1", "100002", " f"), row("G2", "Avanti", "South", None, "200001", "M"), row("G2", "Avanti", "South", "B1", None, "x"),
+    ]
+    raw = spark.createDataFrame([(r[0], r[1], *r[2:8], "30", *r[8:]) for r in raw], ", ".join(f"{c} string" for c in ENROLMENT_RAW_COLUMNS))
+    out = conform_enrolments(spark, raw, directory, str(tmp_path))
+    assert sorted((r.agency, r.sub_district, r.pin_code, r.gender or "") for r in out.collect()) == [("G1", "A1", "100001", "M"), ("G1", "A2", "100002", "F"), ("G2", "B1", "200001", "")]
+    assert [r.pin_code for r in spark.read.parquet(f"{tmp_path}/unplaced").collect()] == ["200001"]
+    ratios = agency_rejection_ratio(out).collect()
+    assert {r.agency: (r.n_applications, r.n_rejected, r.rejection_ratio) for r in ratios} == {"G1": (24, 4, pytest.approx(1)), "G2": (12, 2, pytest.approx(1))}

@@ -17,7 +17,6 @@ from tessera.plans.enrolment_sql import ENROLMENT_REPORT_RUN_SQL
 from tessera.plans.ingest import parse_to_tables, quarantined_lines, quarantine_rows
 from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
 from tessera.sources.enrolment import (
-    NULL_MARKER,
     read_enrolment_csv,
     type_enrolments,
     write_enrolment_csv,
@@ -50,7 +49,7 @@ def small_log(spark, data_dir):
 
 def test_csv_feed_round_trip_keeps_nulls_blanks_and_names(spark, odd_enrolments, scratch):
     write_enrolment_csv(odd_enrolments, f"{scratch}/feed")
-    back = read_enrolment_csv(spark, f"{scratch}/feed", file_names="folder", null_value=NULL_MARKER)
+    back = read_enrolment_csv(spark, f"{scratch}/feed", file_names="folder", copied=True)
     assert back.columns == ENROLMENT_RAW_COLUMNS
     assert bag(back) == bag(odd_enrolments.select(*ENROLMENT_RAW_COLUMNS))
 
@@ -247,3 +246,57 @@ def test_enrolment_manifest_matches_its_sql(spark, data_dir, odd_enrolments, scr
     manifest = batch.run_enrolment_reports(spark, f"{scratch}/feed", scratch)
     want = run_sql(f"{data_dir}/odd", ENROLMENT_REPORT_RUN_SQL)
     assert sorted(tuple(r) for r in manifest.collect()) == sorted(want)
+
+
+def test_copies_keep_line_breaks_and_markers(spark, odd_enrolments, scratch):
+    # made up for the test: text that a careless copy would change
+    odd = ["a\nb", "a\r\nb", "\\N", "", None, '"', "a,b", "\\", ' "x" ', "\r"]
+    first = odd_enrolments.select(*ENROLMENT_RAW_COLUMNS).first()
+    rows = spark.createDataFrame([(v, *first[1:13], "f.csv") for v in odd], odd_enrolments.select(*ENROLMENT_RAW_COLUMNS).schema)
+    write_enrolment_csv(rows, f"{scratch}/feed")
+    assert bag(read_enrolment_csv(spark, f"{scratch}/feed", file_names="folder", copied=True)) == bag(rows)
+    lines = spark.createDataFrame([("f", 1, "a\rb"), ("f", 2, ""), ("f", 3, "c\r")], "file_name string, line_no long, line string")
+    write_stb_text(lines, f"{scratch}/log")
+    assert sorted(r.line for r in read_stb_text(spark, f"{scratch}/log", file_names="folder").collect()) == ["", "a\rb", "c\r"]
+
+
+def test_a_second_load_reads_only_where_new_files_lie(spark, odd_enrolments, scratch, monkeypatch):
+    scans = []
+    write = inc.write_report
+
+    def noted(df, path, **kw):
+        if "/data/" in path:
+            scans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, path, **kw)
+
+    monkeypatch.setattr(inc, "write_report", noted)
+    early = odd_enrolments.where(F.col("source_file") < "enrol/2026-06")
+    inc.load_enrolment_files(spark, early, f"{scratch}/t")
+    inc.load_enrolment_files(spark, odd_enrolments, f"{scratch}/t")
+    first_new = odd_enrolments.where(F.col("source_file") >= "enrol/2026-06").agg(F.min("source_file")).first()[0]
+    assert f">= {first_new}" in scans[1]
+
+
+def test_stream_stopped_between_its_sinks_neither_loses_nor_repeats(spark, small_log, scratch, monkeypatch):
+    landing, events, quarantine, ckpt = (f"{scratch}/{n}" for n in ("landing", "events", "quarantine", "ckpt"))
+    lines = small_log.select("file_name", "line_no", "landed_at", "line")
+    lines.write.parquet(landing)
+    whole = stream._batch_writer
+
+    def stopping(sinks):
+        first = dict(list(sinks.items())[:1])
+
+        def write(batch, batch_id):
+            whole(first)(batch, batch_id)
+            raise RuntimeError("stopped")
+
+        return write
+
+    monkeypatch.setattr(stream, "_batch_writer", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        stream.stream_parse_log(spark, landing, events, quarantine, ckpt)
+    monkeypatch.setattr(stream, "_batch_writer", whole)
+    stream.stream_parse_log(spark, landing, events, quarantine, ckpt)
+    parsed = parse_stb_lines(small_log)
+    assert bag(stream.read_sink(spark, events)) == bag(parsed.where("reject_reason IS NULL").select(*STB_EVENT_COLUMNS))
+    assert bag(stream.read_sink(spark, quarantine)) == bag(rejected_lines(small_log))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
-from tessera.plans.ingest import parse_to_tables, read_parsed
+from tessera.plans.ingest import parse_to_tables, read_parsed, resent_file_overlap_job
 from tessera.sources.enrolment import type_enrolments
 from tessera.sources.stb_log import accepted_events, parse_stb_lines, rejected_lines
 
@@ -131,10 +131,23 @@ def test_empty_input_gives_zero_rows_or_zeros(spark, odd):
     assert tuple(B.duration_range(accepted_events(lines.limit(0))).first()) == (None, None)
 
 
-def test_reports_over_parsed_events_read_only_their_code_folders(spark, root, tmp_path):
+def test_reports_over_parsed_events_skip_other_sides_and_codes(spark, root, tmp_path):
     lines = spark.read.parquet(f"{root}/stb_log_lines.parquet")
     parse_to_tables(spark, lines, str(tmp_path))
     events = read_parsed(spark, f"{tmp_path}/parsed").where(F.col("side") == "events")
     plan = plan_of(B.power_count(events))
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert "event_code" in partition_filters and "side" in partition_filters
+    assert "side" in partition_filters
+    assert "event_code" in plan.split("PushedFilters: [")[1].split("]")[0]
+
+
+def test_folders_do_not_grow_with_event_codes(spark, tmp_path):
+    # made up for the test: a log that invents a code for every line
+    lines = spark.range(3000).select(F.lit("f").alias("file_name"), F.col("id").alias("line_no"), F.concat(F.lit("1^1^"), F.col("id"), F.lit("^t^<d/>^a^u")).alias("line"))
+    assert parse_to_tables(spark, lines, str(tmp_path)).count() == 3000
+    assert [p.name for p in (tmp_path / "parsed").iterdir() if p.is_dir()] == ["side=events"]
+
+
+def test_few_scans(spark, root):
+    assert plan_of(B.distinct_devices_job(spark, root)).count("FileScan") == 1
+    assert plan_of(resent_file_overlap_job(spark, root)).count("FileScan") <= 2

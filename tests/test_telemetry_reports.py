@@ -8,9 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from brute_force import REPORTS, Log, report
+from brute_force import REPORTS, Log, code_profile, late_landings, report
 from tessera.plans import telemetry as B
-from tessera.sources.stb_log import accepted_events, payload_attributes
+from tessera.sources.stb_log import accepted_events, parse_stb_lines, payload_attributes
 
 FUNCTIONS = {
     "stb_longest_views_channel": B.longest_views_channel,
@@ -35,6 +35,9 @@ FUNCTIONS = {
     "stb_channel_type_watch_time": B.channel_type_watch_time,
     "stb_program_recording_summary": B.program_recording_summary,
     "stb_payload_attributes": payload_attributes,
+    "stb_payload_key_profile": B.payload_key_profile,
+    "stb_power_on_periods": B.power_on_periods,
+    "stb_also_watched_channels": B.also_watched_channels,
 }
 ORDERED = {"stb_live_tv_views"}
 
@@ -71,6 +74,14 @@ def test_report_matches_brute_force(name, log):
         assert sorted(got, key=_key) == sorted(want, key=_key)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_reports_over_all_lines_match_brute_force(spark, data_dir, folder):
+    lines = spark.read.parquet(f"{data_dir}/{folder}/stb_log_lines.parquet")
+    plain = Log([tuple(r) for r in lines.select("file_name", "line_no", "landed_at", "line").collect()])
+    assert sorted(map(tuple, B.event_code_profile(parse_stb_lines(lines)).collect()), key=_key) == sorted(code_profile(plain), key=_key)
+    assert sorted(map(tuple, B.late_file_landings(lines).collect()), key=_key) == sorted(late_landings(plain), key=_key)
+
+
 def test_counts_equal_row_counts_of_their_reports(log):
     events, _ = log
     assert B.live_tv_count(events).first()[0] == B.live_tv_views(events).count()
