@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "enrolment-reports":
         copied = args.file_names == "folder"
         typed = scan_enrolment_feed(spark, args.feed, f"{args.out}/typed", file_names=args.file_names, copied=copied)
-        manifest = batch.write_reports(spark, typed, batch.ENROLMENT_REPORTS, args.out)
+        manifest = batch.write_enrolment_reports(spark, typed, args.out)
         manifest.write.mode("overwrite").parquet(f"{args.out}/manifest")
     elif args.command == "stb-reports":
         manifest = batch.run_stb_reports(spark, spark.read.parquet(args.lines), args.out)

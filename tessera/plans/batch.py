@@ -17,7 +17,7 @@ from tessera.plans import enrolment as E
 from tessera.plans import telemetry as B
 from tessera.plans.ingest import parse_to_tables, read_parsed, scan_enrolment_feed
 from tessera.schemas import STB_EVENT_COLUMNS
-from tessera.sources.sinks import read_report, write_report
+from tessera.sources.sinks import materialize, read_report, write_report
 
 # The enrolment reports of the batch job, in the order they are written.
 ENROLMENT_REPORTS = {
@@ -43,6 +43,13 @@ ENROLMENT_REPORTS = {
     "enrol_top_ages_generated_share": E.top_ages_generated_share,
 }
 
+# Enrolment reports that only add up identities and rejections by place and gender.
+PLACE_REPORTS = frozenset({
+    "enrol_top_states_generated", "enrol_generated_by_state", "enrol_rejected_in_states",
+    "enrol_generated_by_state_gender", "enrol_top_male_share_states", "enrol_district_rejections",
+    "enrol_top_female_rejection_districts", "enrol_top_female_share_states", "enrol_top_male_rejection_districts",
+})
+
 # The device reports of the batch job, in the order they are written.
 STB_REPORTS = {
     "stb_longest_views_channel": B.longest_views_channel,
@@ -80,6 +87,18 @@ def write_reports(
     return spark.createDataFrame(written, "report string, n_rows bigint")
 
 
+def write_enrolment_reports(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataFrame:
+    """Write the twenty enrolment reports; return the manifest.
+
+    Nearly half of them add up the same counts by place and gender.  Those
+    sums are stored once, and the reports start from that small table.
+    """
+    sums = typed.groupBy("state", "district", "gender").agg(*(F.try_sum(c).alias(c) for c in ("n_generated", "n_rejected")))
+    places = materialize(spark, sums, f"{out_dir}/places")
+    reports = {name: (lambda _, f=f: f(places)) if name in PLACE_REPORTS else f for name, f in ENROLMENT_REPORTS.items()}
+    return write_reports(spark, typed, reports, out_dir)
+
+
 def run_enrolment_reports(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
     """Read the CSV feed by its positional schema, type it once, write the twenty reports; return the manifest.
 
@@ -90,7 +109,7 @@ def run_enrolment_reports(spark: SparkSession, feed_path: str, out_dir: str) ->
     typed = scan_enrolment_feed(
         spark, feed_path, f"{out_dir}/typed", file_names="folder", copied=True
     )
-    return write_reports(spark, typed, ENROLMENT_REPORTS, out_dir)
+    return write_enrolment_reports(spark, typed, out_dir)
 
 
 def run_stb_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
