@@ -32,6 +32,11 @@ def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
             spark.conf.set(CLEANUP, before)
 
 
+def drawn(key: Column, share: float) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, drawn by the hash ``key``."""
+    return F.pmod(key, F.lit(1 << 40)) < min(1.0, share) * (1 << 40)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")

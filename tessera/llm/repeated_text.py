@@ -34,14 +34,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.common import row_key, stored
+from tessera.llm.common import drawn, row_key, stored
 from tessera.llm.hashing import BASE, INVERSE, mixed, powers, span_hashes, text_slices
 
 #: Bytes by which suffixes are sampled and ranged.
 KEY = 16
 #: Bytes of text whose suffixes one range holds on average, about one suffix in 18.
 RANGE_BYTES = 8 << 20
-#: Suffixes from which splitters are taken, at most.
+#: Suffixes from which splitters are taken, about.
 SAMPLE = 100_000
 #: Bytes of text that a task searches at once.
 PIECE = 2 << 20
@@ -281,12 +281,12 @@ def leads_of(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def range_bounds(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Splitters that part all suffixes into ranges of like size, and the leads that would fill a range alone."""
-    n_bytes, n_rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     ranges = max(1, (n_bytes or 0) // RANGE_BYTES)
-    # about twice as many suffixes as needed, from texts chosen by hash; this sets the ranges' sizes, never a result
-    share = min(1.0, 2 * SAMPLE * (length - KEY + 2) / 2 / max(1, n_bytes or 0))
-    some = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_000)) < share * 1_000_000)
-    leads = some.select("text").mapInArrow(leads_of(length), "lead binary").orderBy(F.xxhash64("lead"), "lead").limit(SAMPLE)
+    # the sample sets the ranges' sizes, never a result; one byte in (length - KEY + 2) / 2 begins a sampled suffix
+    share = SAMPLE * (length - KEY + 2) / 2 / max(1, n_bytes or 0)
+    some = docs.where(drawn(F.xxhash64("doc_id", F.length("text")), share))
+    leads = some.select("text").mapInArrow(leads_of(length), "lead binary")
     leads = np.sort(np.array(leads.toArrow().column("lead").to_pylist(), f"S{KEY}"))
     if not len(leads):
         return leads, leads

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
+from tessera.llm.common import drawn
 from tessera.llm.hashing import span_hashes, text_slices, word_spans
 from tessera.llm.labels import held_out, learning_labels
 
@@ -163,7 +164,8 @@ def train_toxicity(
     if len(sizes) < 2:
         return np.zeros(1 << BITS, np.float32), 30.0 if 1.0 in sizes else -30.0
     draw = F.xxhash64("doc_id")
-    chosen = [labels.where(F.col("label") == v).orderBy(draw).limit(per_label) for v in sizes]
+    # a draw of a few times the number leaves little to sort
+    chosen = [labels.where((F.col("label") == v) & drawn(F.xxhash64(F.lit(1), "doc_id"), 4 * per_label / n)).orderBy(draw).limit(per_label) for v, n in sizes.items()]
     texts = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").select("label", "text")
     rows = texts.mapInArrow(counted, "label double, n long, names binary, uses binary, other_names binary, other_uses binary").collect()
     seen = {v: sum(r.label == v for r in rows) for v in sizes}

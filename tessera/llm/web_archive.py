@@ -39,14 +39,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import run_dir, table
-from tessera.llm.common import stored
+from tessera.llm.common import drawn, stored
 
 ENTRY = "url_key string, captured_at string, page_id long, url string, archive string, offset long, length long"
 ORDER = ("url_key", "captured_at", "page_id")
 #: Index entries in one range on average.
 RANGE = 50_000
-#: Entries from which splitters are taken, at most.
-SAMPLE = 200_000
+#: Entries from which splitters are taken, about.
+SAMPLE = 50_000
 REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -198,7 +198,8 @@ def merge_runs(spark: SparkSession, runs: DataFrame) -> DataFrame:
     ``runs`` holds the entries of every archive with their ``place`` in its run.
     """
     n = runs.count()
-    some = sorted((tuple(r) for r in runs.select(*ORDER).orderBy(F.xxhash64(*ORDER), *ORDER).limit(SAMPLE).collect()), key=sorting)
+    some = runs.where(drawn(F.xxhash64("archive", "offset"), SAMPLE / max(1, n))).select(*ORDER)
+    some = sorted((tuple(r) for r in some.collect()), key=sorting)
     ranges = max(1, min(n // RANGE, len(some)))
     bounds = [sorting(some[i * len(some) // ranges]) for i in range(1, ranges)]
     ranged = runs.mapInArrow(with_range(bounds), f"{ENTRY}, place long, range long")
