@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import event_time
 from tessera.plans.ingest import PARSED_PARTITIONS, by_code, parsed_records
-from tessera.plans.telemetry import power
+from tessera.plans.telemetry import daily_ratings, power, viewing_lines
 from tessera.schemas import STB_EVENT_COLUMNS
 from tessera.sources.enrolment import type_enrolments
 from tessera.sources.sinks import read_report, write_report
@@ -233,3 +233,36 @@ def current_power_states(spark: SparkSession, target: str, full: bool = False) -
         return state.select("device_id", *STATE_ORDER, "power_state")
     # event times are compared as written, without a zone, and typed last
     return state.select("device_id", "power_state", F.col("last_event_ts").cast("timestamp").alias("last_event_ts"))
+
+
+# --- daily channel ratings --------------------------------------------------------------
+
+
+def publish_daily_ratings(spark: SparkSession, delivered: DataFrame, target: str) -> int | None:
+    """Take in log files not taken in before and publish every day that they touch anew.
+
+    A batch adds the viewing events of its files and writes the whole ratings
+    of the touched days, from all events taken in so far; other days keep the
+    ratings of earlier batches.
+    """
+    batch = plan_batch(spark, delivered, target, "file_name")
+    if batch is None:
+        return None
+    write_batch(spark, delivered, target, "file_name", batch, lambda rows: viewing_lines(accepted_events(rows)))
+    views = read_report(spark, f"{target}/data").where(F.col("batch_id").isin([*committed_batches(spark, target), batch]))
+    days = views.where(F.col("batch_id") == batch).select(F.col("event_day").alias("day")).distinct()
+    touched = views.join(days, views["event_day"].eqNullSafe(days["day"]), "left_semi").drop("batch_id")
+    write_report(daily_ratings(touched), f"{target}/ratings/batch_id={batch}")
+    commit_batch(spark, target, batch)
+    return batch
+
+
+def current_daily_ratings(spark: SparkSession, target: str) -> DataFrame | None:
+    """The ratings of every day, from the latest committed batch that published it."""
+    batches = committed_batches(spark, target)
+    if not batches:
+        return None
+    ratings = read_report(spark, f"{target}/ratings").where(F.col("batch_id").isin(batches))
+    latest = ratings.groupBy(F.col("event_day").alias("day")).agg(F.max("batch_id").alias("latest"))
+    same = ratings["event_day"].eqNullSafe(latest["day"]) & (ratings["batch_id"] == latest["latest"])
+    return ratings.join(latest, same, "left_semi").drop("batch_id")

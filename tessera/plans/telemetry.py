@@ -87,6 +87,24 @@ def viewing(events: DataFrame) -> DataFrame:
     )
 
 
+def viewing_lines(events: DataFrame) -> DataFrame:
+    """Viewing events with their line, so that copies can be told: line, event_day, channel, device_id, duration."""
+    rows = with_payload(_select(events, (VIEWING,), "Duration"))
+    return rows.select(
+        "line", F.to_date(event_time("event_ts")).alias("event_day"), attribute_int("attrs", "ChannelNumber").alias("channel"), "device_id", _duration().alias("duration")
+    )
+
+
+def daily_ratings(views: DataFrame) -> DataFrame:
+    """Per event day and channel: views, devices, viewing time and its share of the day's; equal lines count once."""
+    rated = views.distinct().groupBy("event_day", "channel").agg(
+        F.count(F.lit(1)).alias("n_views"), F.count_distinct("device_id").alias("n_devices"), F.sum("duration").alias("total_duration")
+    )
+    # a day has one row per channel, so the window stays small
+    share = pct(F.col("total_duration"), F.sum("total_duration").over(Window.partitionBy("event_day")))
+    return rated.withColumn("share_pct", share)
+
+
 def live_tv(events: DataFrame) -> DataFrame:
     """Live-TV viewing events with a duration; the payload is not checked here."""
     return _select(events, (VIEWING,), "Duration", "LiveTVMediaChannel")

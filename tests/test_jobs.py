@@ -15,6 +15,7 @@ from tessera.plans.enrolment import agencies_by_state, generated_by_state
 from tessera.plans import incremental as inc
 from tessera.plans.enrolment_sql import ENROLMENT_REPORT_RUN_SQL
 from tessera.plans.ingest import parse_to_tables, quarantined_lines, quarantine_rows
+from tessera.plans.telemetry import daily_ratings, viewing_lines
 from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
 from tessera.sources.enrolment import (
     read_enrolment_csv,
@@ -300,3 +301,20 @@ def test_stream_stopped_between_its_sinks_neither_loses_nor_repeats(spark, small
     parsed = parse_stb_lines(small_log)
     assert bag(stream.read_sink(spark, events)) == bag(parsed.where("reject_reason IS NULL").select(*STB_EVENT_COLUMNS))
     assert bag(stream.read_sink(spark, quarantine)) == bag(rejected_lines(small_log))
+
+
+def test_daily_ratings_do_not_depend_on_the_runs(spark, small_log, scratch):
+    early = small_log.where(F.col("landed_at") < F.lit("2026-11-12"))
+    inc.publish_daily_ratings(spark, early, f"{scratch}/t")
+    # a run stopped before its commit, then the same files again with the rest
+    inc.write_batch(spark, small_log, f"{scratch}/t", "file_name", inc.plan_batch(spark, small_log, f"{scratch}/t", "file_name"), lambda rows: viewing_lines(accepted_events(rows)))
+    again = small_log.withColumn("file_name", F.concat("file_name", F.lit("_resent.log")))
+    for delivered in (small_log, small_log.union(again)):
+        inc.publish_daily_ratings(spark, delivered, f"{scratch}/t")
+    lines = {r.line for r in small_log.select("line").collect()}
+    want = daily_ratings(viewing_lines(accepted_events(small_log)))
+    found = inc.current_daily_ratings(spark, f"{scratch}/t")
+    assert bag(found) == bag(want)
+    assert 0 < sum(r.n_views for r in found.collect()) <= len(lines)
+    per_day = found.groupBy("event_day").agg(F.sum("share_pct").alias("all")).collect()
+    assert all(r["all"] is None or abs(r["all"] - 100) < 1e-6 for r in per_day)
