@@ -464,17 +464,16 @@ def also_watched_channels(events: DataFrame, k: int = 10) -> DataFrame:
     """For each channel, the k channels whose audience overlaps most with its own.
 
     Overlap is the number of devices that watched both over those that
-    watched either.  A device adds one row per pair of its channels, so the
-    join is bounded by the number of channels, however much a device watches.
+    watched either.  A device gives one row per pair of its channels, so what
+    it adds is bounded by the number of channels, however much it watches.
+    A channel paired with itself counts its own audience.
     """
-    watched = viewing(events).where("channel != 0").select("channel", "device_id").distinct()
-    sizes = watched.groupBy("channel").agg(F.count("device_id").alias("n"))
-    other = watched.withColumnRenamed("channel", "other_channel")
-    shared = watched.join(other, "device_id").where("channel < other_channel").groupBy("channel", "other_channel").agg(F.count(F.lit(1)).alias("n_shared"))
-    sized = shared.join(sizes, "channel").join(sizes.withColumnsRenamed({"channel": "other_channel", "n": "other_n"}), "other_channel")
-    overlap = F.col("n_shared") / (F.col("n") + F.col("other_n") - F.col("n_shared"))
-    pairs = sized.select("channel", "other_channel", "n_shared", overlap.alias("overlap"))
-    both = pairs.union(pairs.select("other_channel", "channel", "n_shared", "overlap"))
+    watched = viewing(events).where("channel != 0").groupBy("device_id").agg(F.collect_set("channel").alias("channels"))
+    pairs = watched.where("device_id is not null").select(F.explode("channels").alias("channel"), "channels")
+    shared = pairs.select("channel", F.explode("channels").alias("other_channel")).groupBy("channel", "other_channel").agg(F.count(F.lit(1)).alias("n_shared"))
+    audience = F.when(F.col("channel") == F.col("other_channel"), F.col("n_shared"))
+    either = F.sum(audience).over(Window.partitionBy("channel")) + F.sum(audience).over(Window.partitionBy("other_channel")) - F.col("n_shared")
+    both = shared.withColumn("overlap", F.col("n_shared") / either).where("channel != other_channel")
     order = [F.desc("overlap"), F.desc("n_shared"), F.asc("other_channel")]
     return top_n_per_group(both, ["channel"], order, k, rank_col="rnk").select(
         "channel", "other_channel", "n_shared", "overlap", F.col("rnk").cast("int").alias("rnk")
