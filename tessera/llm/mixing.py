@@ -3,8 +3,9 @@
 The corpus is counted in cells of source, language and topic.  Iterative
 proportional fitting rakes the cells' weights: it scales them to the target
 shares of the sources, then of the languages, then of the topics, and repeats
-until all three hold together.  A document is kept with a probability in
-proportion to its cell's weight, so the expected sample has the target shares.
+until all three hold together.  A document is taken in proportion to its
+cell's weight, so the expected sample has the target shares.  Where that asks
+for more tokens than a cell has, its documents are repeated.
 
 Without given targets, a value's share follows its token count to the power
 ``smoothing``, which lifts small sources and languages.  Topics are clusters of
@@ -92,17 +93,9 @@ def raked(spark: SparkSession, cells: DataFrame, tolerance: float, rounds: int)
 
 
 def sampling_scale(cells: DataFrame, keep: float) -> float:
-    """The factor that turns weights into probabilities which keep a share of all tokens, none being above 1."""
-    scale = keep
-    while True:
-        whole = F.col("weight") * scale >= 1
-        full, rest, total = cells.agg(
-            F.sum(F.when(whole, F.col("n_tokens")).otherwise(0)), F.sum(F.when(whole, 0.0).otherwise(F.col("n_tokens") * F.col("weight"))), F.sum("n_tokens")
-        ).first()
-        better = (keep * total - full) / rest if rest else scale
-        if better <= scale * (1 + 1e-9):  # it only grows, as cells become whole one after another
-            return scale
-        scale = better
+    """The factor that turns weights into expected copies of a document which hold a share of all tokens."""
+    weighted, total = cells.agg(F.sum(F.col("n_tokens") * F.col("weight")), F.sum("n_tokens")).first()
+    return keep * total / weighted if weighted else 0.0
 
 
 def mix_documents(
@@ -119,6 +112,8 @@ def mix_documents(
 ) -> DataFrame:
     """Weight, probability and draw of every document.
 
+    ``probability`` is the expected number of ``copies`` in the sample; above
+    1, the document is taken more than once.
     ``targets`` gives shares for a dimension as a table of its values and
     ``<dimension>_share``; values that it leaves out get no share.
     """
@@ -130,12 +125,12 @@ def mix_documents(
         shares = smoothed_shares(cells, d, smoothing) if given is None else given
         shared = shared.join(shares, d, "left").fillna(0.0, f"{d}_share")
     weights = raked(spark, shared, tolerance, rounds)
-    probability = F.least(F.lit(1.0), F.col("weight") * sampling_scale(weights, keep))
-    weights = weights.select(*DIMENSIONS, "weight", probability.alias("probability"))
+    weights = weights.select(*DIMENSIONS, "weight", (F.col("weight") * sampling_scale(weights, keep)).alias("probability"))
     draw = F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    chosen = (F.col("n_tokens") > 0) & (draw < F.col("probability"))
+    whole = F.floor("probability")
+    copies = F.when(F.col("n_tokens") > 0, whole + (draw < F.col("probability") - whole).cast("long")).otherwise(0)
     out = rows.join(weights, list(DIMENSIONS), "left").fillna(0.0, ["weight", "probability"])
-    return out.select("doc_id", *DIMENSIONS, "n_tokens", "weight", "probability", chosen.alias("sampled"), "row_key")
+    return out.withColumn("copies", copies).select("doc_id", *DIMENSIONS, "n_tokens", "weight", "probability", (F.col("copies") > 0).alias("sampled"), "copies", "row_key")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +139,7 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The sampled documents, unchanged."""
-    chosen = mix_documents(spark, docs).where("sampled").select("row_key").distinct()
-    return docs.withColumn("row_key", row_key(docs)).join(chosen, "row_key", "left_semi").select(*docs.columns)
+    """The sampled documents, unchanged, each as often as it was drawn."""
+    chosen = mix_documents(spark, docs).where("sampled").select("row_key", "copies").dropDuplicates(["row_key"])
+    drawn = docs.withColumn("row_key", row_key(docs)).join(chosen, "row_key")
+    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)

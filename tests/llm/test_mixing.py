@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from functools import partial
 
 import pytest
 
+from tessera.llm import mixing
 from tessera.llm.mixing import DIMENSIONS, mix_documents, sample_mix
 
 
@@ -41,6 +44,29 @@ def test_given_targets_hold(spark, documents):
     assert weighted["en"] == pytest.approx(weighted["de"], rel=0.02)
 
 
+def test_samples_have_the_target_shares_of_a_rare_language(spark, documents):
+    rng = random.Random(5)
+    text = lambda: " ".join(rng.choice("abcdefgh") for _ in range(40))
+    docs = documents([(i, text(), "de" if i % 10 == 0 else "en", "a", 0) for i in range(2000)])
+    langs = spark.createDataFrame([("en", 0.4), ("de", 0.6)], "lang string, lang_share double")
+    rows = mix_documents(spark, docs, targets={"lang": langs}, topics=2).toPandas()
+    for times in (rows.probability, rows.copies):
+        tokens = (rows.n_tokens * times).groupby(rows.lang).sum()
+        assert tokens["de"] / tokens.sum() == pytest.approx(0.6, abs=0.03)
+        assert tokens.sum() == pytest.approx(rows.n_tokens.sum() / 2, rel=0.05)
+
+
+def test_documents_are_repeated_as_often_as_drawn(spark, documents):
+    rng = random.Random(6)
+    docs = documents([(i, " ".join(rng.choice("abcdefgh") for _ in range(9)), "en", "small" if i == 0 else "big", 0) for i in range(300)])
+    drawn = {r.doc_id: r.copies for r in mix_documents(spark, docs, smoothing=0.2, topics=2).collect()}
+    assert drawn[0] > 1
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mixing, "mix_documents", partial(mix_documents, smoothing=0.2, topics=2))
+        taken = Counter(r.doc_id for r in sample_mix(spark, docs, "").collect())
+    assert taken == Counter({i: n for i, n in drawn.items() if n})
+
+
 def test_odd_tables(spark, documents):
     assert sample_mix(spark, documents([]), "").count() == 0
     assert sample_mix(spark, documents([None, ""]), "").count() == 0
