@@ -32,6 +32,8 @@ BLOCKS = frozenset(
 )
 #: Elements whose text is never shown as text of the page.
 UNSEEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+#: Elements that can stand in a head; any other ends it.
+IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,7 +58,15 @@ class Blocks(HTMLParser):
                 self.found.append((text, self.around, self.linked / len(text)))
             self.text, self.linked = [], 0
 
+    def end_head(self, closing: frozenset[str]) -> None:
+        """Close a head that was left open, if every unseen element now open is in ``closing``."""
+        unseen = [i for i, (tag, _) in enumerate(self.open) if tag in UNSEEN]
+        if closing.issuperset(self.open[i][0] for i in unseen):
+            self.close_from(unseen[0])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unseen and tag not in IN_HEAD:
+            self.end_head(frozenset(("head", "title")) if tag == "body" else frozenset(("head",)))  # a title may hold "<p>" as text
         if tag in BLOCKS:
             self.end_block()
             if tag == "p" or tag == "li":  # these end where the next one begins
@@ -88,6 +98,8 @@ class Blocks(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and data.strip():
+            self.end_head(frozenset(("head",)))
         if not self.unseen:
             if not self.text:
                 self.around = tuple(self.open)

@@ -29,6 +29,15 @@ def test_pages_through_spark(spark):
     assert "plain words without any markup, quite a few of them." in {r[1] for r in rows[3:]}
 
 
+def test_a_head_left_open_hides_no_text():
+    texts = lambda html: [text for text, _, _ in leaf_blocks(html)]
+    for head in ("<head><title>T</title>", "<head><title>T</title><noscript><p>no</p><img src=x></noscript><style>p{}</style>", "<title>T</title><head><meta charset=utf-8>"):
+        for body in ("<body><p>One</p>Two", "<p>One</p>Two", "\n<b>One</b><p>Two</p>", "One<p>Two"):
+            assert texts(f"<html>{head}{body}</html>") == texts(f"<html>{head}</head>{body}</html>") == ["One", "Two"]
+    assert texts("<html><head><title>T<body><p>One</p></body></html>") == ["One"]
+    assert texts("<html><head><title>The <p> element</title><p>One</p></html>") == ["One"]
+
+
 def test_accuracy_on_unseen_pages():
     model, right, n = trained_model(), 0, 0
     for page in labelled_pages(200, seed=99):
