@@ -152,7 +152,8 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, doc: np.ndarray, tag
     cuts = offsets[1:-1]
     whole = np.ones(len(places) + length, bool)
     for back in range(1, length):  # a string that starts shortly before the end of a text would run into the next
-        whole[np.maximum(cuts - back, 0)] = False
+        starts = cuts - back
+        whole[starts[starts >= 0]] = False
     whole = whole[: len(places)]
     changed = np.ones(len(places) + 1, bool)
     changed[1:-1] = (places[1:] != places[:-1]) | (whole[1:] != whole[:-1])

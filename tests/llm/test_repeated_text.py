@@ -50,6 +50,13 @@ def test_every_byte_against_a_plain_search(spark, documents, monkeypatch, ranges
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.sha) for r in found} == expected(rows)
 
 
+def test_a_copy_after_an_empty_first_text_is_removed_whole(spark, documents):
+    passage = "".join(random.Random(3).choice("abcdefgh") for _ in range(200))
+    rows = [(5, None), (2, passage), (1, passage + "!")]
+    found = rt.cut_repeats(spark, documents(rows).coalesce(1)).withColumn("sha", F.sha2("kept", 256)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.sha) for r in found} == expected(rows)
+
+
 def test_rows_with_equal_ids_are_kept_apart(spark, documents):
     long = "some words that go on for much longer than fifty bytes, to be sure"
     found = rt.cut_repeats(spark, documents([(1, long), (2, "short"), (2, long), (None, long)])).collect()
