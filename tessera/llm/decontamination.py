@@ -6,7 +6,8 @@ rest is lower-cased without punctuation.  Windows of ``window`` template words
 are compared by hash.  A document is a candidate for an item when it holds
 enough of the item's windows.  The words behind the placeholders then have to
 agree: wherever the question repeats a value, the document must repeat one as
-well, or the likeness is only one of form.
+well, or the likeness is only one of form.  Each occurrence of the question is
+judged by itself, so a copy counts also beside variants with other values.
 
 Defined results: null and blank texts match nothing; items with fewer words
 than a window are not searched for; windows that are mostly placeholders are
@@ -46,24 +47,25 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(template), " "), "")
 
 
-def item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    """Template windows of every item: ``item_id``, ``h``, and ``values``, the words behind the placeholders."""
+def with_windows(rows: DataFrame, window: int) -> DataFrame:
+    """Add ``windows``, the template windows of each text: hash ``h``, place ``at`` and the ``values`` behind the placeholders."""
+    slots = F.zip_with("words", "template", lambda w, t: F.when(t.rlike("[\x01-\x03]"), F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
+    values = lambda i: F.filter(F.slice("slots", i + 1, window), lambda v: v.isNotNull())
     return (
-        with_values(benchmark.select("item_id", "text"), window)
-        .where(F.size("values") <= window - min_literals)
-        .dropDuplicates(["item_id", "h", "values"])
+        rows.select("*", words_of(F.col("text")).alias("words"), template_words(F.col("text")).alias("template"))
+        .select(*rows.columns, slots.alias("slots"), window_hashes(F.col("template"), window).alias("hashes"))
+        .select(*rows.columns, F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("at"), values(i).alias("values"))).alias("windows"))
     )
 
 
-def with_values(rows: DataFrame, window: int) -> DataFrame:
-    """One row per template window of each text: its hash ``h`` and the ``values`` behind its placeholders."""
-    keys = [c for c in rows.columns if c != "text"]
-    slots = F.zip_with("words", "template", lambda w, t: F.when(t.rlike("[\x01-\x03]"), F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
+def item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
+    """Template windows of every item: ``item_id``, ``h``, ``at`` and ``values``."""
+    usable = F.filter("windows", lambda w: F.size(w["values"]) <= window - min_literals)
     return (
-        rows.select(*keys, words_of(F.col("text")).alias("words"), template_words(F.col("text")).alias("template"))
-        .select(*keys, slots.alias("slots"), window_hashes(F.col("template"), window).alias("hashes"))
-        .select(*keys, F.explode(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), F.filter(F.slice("slots", i + 1, window), lambda v: v.isNotNull()).alias("values")))).alias("x"))
-        .select(*keys, "x.h", "x.values")
+        with_windows(benchmark.select("item_id", "text"), window)
+        .select("item_id", F.explode(usable).alias("w"))
+        .select("item_id", "w.*")
+        .dropDuplicates(["item_id", "h", "at", "values"])
     )
 
 
@@ -81,7 +83,8 @@ def find_leaks(
 
     Returns ``doc_id``, ``row_key``, ``item_id``, ``n_windows`` (distinct
     windows of the item found), ``share`` of the item's windows, and
-    ``consistency``, the share of placeholder values that follow one mapping.
+    ``consistency``, the share of placeholder values that follow one mapping in
+    the best occurrence.
     """
     items = stored(spark, item_windows(benchmark, window, min_literals), "benchmark-windows")
     hashes = items.select("h").distinct()
@@ -95,19 +98,38 @@ def find_leaks(
     hits = found.join(items.select("item_id", "h").distinct(), "h").groupBy("doc_id", "row_key", "item_id").agg(F.count("*").alias("n_windows"))
     likely = hits.join(totals, "item_id").withColumn("share", F.col("n_windows") / F.col("n_item")).where(F.col("share") >= min_share).drop("n_item")
     likely = stored(spark, likely, "benchmark-candidates")
-    return likely.join(slot_consistency(docs, likely, items, window), ["row_key", "item_id"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0))).where(F.col("consistency") >= min_consistency)
+    return likely.join(slot_consistency(spark, docs, likely, items, totals, window, min_share), ["row_key", "item_id"]).where(F.col("consistency") >= min_consistency)
+
 
+def slot_consistency(spark: SparkSession, docs: DataFrame, likely: DataFrame, items: DataFrame, totals: DataFrame, window: int, min_share: float) -> DataFrame:
+    """Per candidate pair: the best agreement of the values in any one occurrence of the item, or in all of them together.
 
-def slot_consistency(docs: DataFrame, likely: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Per candidate pair with placeholders: the share of values whose counterpart is the usual one."""
-    slotted = items.where(F.size("values") > 0)
-    pairs = likely.join(slotted.select("item_id").distinct(), "item_id", "left_semi").select("row_key", "item_id").distinct()
+    Windows at the same distance from their places in the item are one
+    occurrence.  Windows with equal values need no further agreement.
+    """
+    pair = ["row_key", "item_id"]
+    pairs = likely.select(*pair).distinct()
     texts = docs.select(row_key(docs).alias("row_key"), "text").join(pairs.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
-    theirs = with_values(texts, window).where(F.size("values") > 0).distinct()
-    both = theirs.join(pairs, "row_key").join(slotted.withColumnRenamed("values", "asked"), ["item_id", "h"])
-    matched = both.select("row_key", "item_id", F.explode(F.arrays_zip("asked", "values")).alias("v")).groupBy("row_key", "item_id", "v.asked", "v.values").count()
-    usual = matched.groupBy("row_key", "item_id", "asked").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
-    return usual.groupBy("row_key", "item_id").agg((F.sum("usual") / F.sum("all")).alias("consistency"))
+    theirs = with_windows(texts, window).select("row_key", F.explode("windows").alias("w")).select("row_key", "w.h", F.col("w.at").alias("place"), "w.values")
+    asked = items.select("item_id", "h", "at", F.col("values").alias("asked"))
+    both = theirs.join(pairs, "row_key").join(asked, ["item_id", "h"])
+    both = stored(spark, both.select(*pair, "h", (F.col("place") - F.col("at")).alias("shift"), "asked", "values"), "benchmark-matches")
+
+    def enough(rows: DataFrame, keys: list[str]) -> DataFrame:
+        found = rows.groupBy(*keys).agg(F.countDistinct("h").alias("n"))
+        return found.join(totals, "item_id").where(F.col("n") / F.col("n_item") >= min_share).select(*keys)
+
+    one = [*pair, "shift"]
+    equal = enough(both.where(F.col("asked") == F.col("values")), pair).withColumn("consistency", F.lit(1.0))
+    single = agreement(both.join(enough(both, one), one, "left_semi"), one).select(*pair, "consistency")
+    return equal.unionByName(single).unionByName(agreement(both, pair)).groupBy(*pair).agg(F.max("consistency").alias("consistency"))
+
+
+def agreement(matched: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of matched windows: the share of values whose counterpart is the usual one."""
+    counted = matched.select(*keys, F.explode(F.arrays_zip("asked", "values")).alias("v")).groupBy(*keys, "v.asked", "v.values").count()
+    usual = counted.groupBy(*keys, "asked").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
+    return usual.groupBy(*keys).agg((F.sum("usual") / F.sum("all")).alias("consistency"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

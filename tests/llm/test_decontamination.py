@@ -47,6 +47,17 @@ def test_leaks_are_found_also_with_other_values(spark, documents):
     assert find_leaks(spark, documents([]), benchmark).count() == find_leaks(spark, docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_are_found_beside_variants_and_in_patterns(spark, documents):
+    # made up for the test: an item that repeats a pattern, and two items of one template
+    pattern = "In 2010 the rate of the bank was 5 percent. In 2011 the rate of the bank was 6 percent. In 2012 the rate of the bank was 9 percent."
+    benchmark = spark.createDataFrame([(1, ASKED), (2, CHANGED), (3, pattern)], "item_id long, text string")
+    third = ASKED.replace("120", "70").replace("2 hours", "4 hours").replace("5 hours", "8 hours").replace("Anna", "Mary")
+    docs = documents([(10, f"{ASKED} {third}"), (11, f"{third} {CHANGED} {ASKED}"), (12, pattern), (13, f"{MIXED_UP} {MIXED_UP}")])
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark, docs, benchmark, min_consistency=0.95).collect()}
+    assert {(10, 1), (11, 1), (11, 2), (12, 3)} <= found
+    assert not {(13, 1), (12, 1), (10, 3)} & found
+
+
 def test_leaking_documents_are_dropped(spark, documents, tmp_path):
     spark.createDataFrame([(1, ASKED)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents([(1, ASKED), (1, "a clean text with the same id"), (2, "clean"), (None, ASKED), (None, None)])
