@@ -9,10 +9,13 @@ agree: wherever the question repeats a value, the document must repeat one as
 well, or the likeness is only one of form.  Each occurrence of the question is
 judged by itself, so a copy counts also beside variants with other values.
 
-Defined results: null and blank texts match nothing; items with fewer words
-than a window are not searched for; windows that are mostly placeholders are
-ignored; equal ``item_id``s count as one item; repeated documents are each
-reported; empty tables give an empty result.
+Windows that are mostly placeholders say too little and are left out.  Items
+without any other window, as very short ones and sums, are searched for by
+their literal words, in windows of at most ``window`` words.
+
+Defined results: null and blank texts match nothing; case and punctuation
+around words do not matter; equal ``item_id``s count as one item; repeated
+documents are each reported; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ UNITS = (
     "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks "
     "month months year years degree degrees percent dollar dollars euro euros cent cents"
 ).split()
+#: Punctuation before or after a word; signs that stand alone are words.
+EDGES = r"(?<!\S)[^\p{L}\p{N}\s]+(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])[^\p{L}\p{N}\s]+(?!\S)"
 #: Most distinct benchmark windows (16 bytes each) that are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 4_000_000
 
@@ -47,6 +52,16 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(template), " "), "")
 
 
+def literal_hashes(text: Column, n: int) -> Column:
+    """A hash of every ``n`` consecutive words of a text as they stand."""
+    return window_hashes(words_of(F.regexp_replace(F.lower(text), EDGES, "")), n)
+
+
+def literal_windows(text: Column, n: int) -> Column:
+    """The windows of ``n`` literal words in the form of template windows; they have no placeholders."""
+    return F.transform(literal_hashes(text, n), lambda h, i: F.struct(h.alias("h"), i.alias("at"), F.array().cast("array<string>").alias("values")))
+
+
 def with_windows(rows: DataFrame, window: int) -> DataFrame:
     """Add ``windows``, the template windows of each text: hash ``h``, place ``at`` and the ``values`` behind the placeholders."""
     slots = F.zip_with("words", "template", lambda w, t: F.when(t.rlike("[\x01-\x03]"), F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
@@ -59,12 +74,16 @@ def with_windows(rows: DataFrame, window: int) -> DataFrame:
 
 
 def item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    """Template windows of every item: ``item_id``, ``h``, ``at`` and ``values``."""
+    """Windows of every item: ``item_id``, ``h``, ``at``, ``values`` and ``literal``, the words in a literal window or 0."""
     usable = F.filter("windows", lambda w: F.size(w["values"]) <= window - min_literals)
+    literal = F.when(F.size("usable") == 0, F.least(F.size(words_of(F.col("text"))), F.lit(window))).otherwise(0)
+    chosen = F.coalesce(*(F.when(F.col("literal") == n, literal_windows(F.col("text"), n)) for n in range(1, window + 1)), F.col("usable"))
     return (
         with_windows(benchmark.select("item_id", "text"), window)
-        .select("item_id", F.explode(usable).alias("w"))
-        .select("item_id", "w.*")
+        .select("item_id", "text", usable.alias("usable"))
+        .withColumn("literal", literal)
+        .select("item_id", "literal", F.explode(chosen).alias("w"))
+        .select("item_id", "literal", "w.*")
         .dropDuplicates(["item_id", "h", "at", "values"])
     )
 
@@ -87,21 +106,23 @@ def find_leaks(
     the best occurrence.
     """
     items = stored(spark, item_windows(benchmark, window, min_literals), "benchmark-windows")
+    lengths = sorted(r.literal for r in items.where("literal > 0").select("literal").distinct().collect())
     hashes = items.select("h").distinct()
     n_hashes = hashes.count()
     if n_hashes <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
-    seen = docs.select("doc_id", row_key(docs).alias("row_key"), F.explode(window_hashes(template_words(F.col("text")), window)).alias("h"))
+    searched = F.concat(window_hashes(template_words(F.col("text")), window), *(literal_hashes(F.col("text"), n) for n in lengths))
+    seen = docs.select("doc_id", row_key(docs).alias("row_key"), F.explode(searched).alias("h"))
     found = seen.join(hashes, "h", "left_semi").distinct()
 
     totals = items.groupBy("item_id").agg(F.countDistinct("h").alias("n_item"))
     hits = found.join(items.select("item_id", "h").distinct(), "h").groupBy("doc_id", "row_key", "item_id").agg(F.count("*").alias("n_windows"))
     likely = hits.join(totals, "item_id").withColumn("share", F.col("n_windows") / F.col("n_item")).where(F.col("share") >= min_share).drop("n_item")
     likely = stored(spark, likely, "benchmark-candidates")
-    return likely.join(slot_consistency(spark, docs, likely, items, totals, window, min_share), ["row_key", "item_id"]).where(F.col("consistency") >= min_consistency)
+    return likely.join(slot_consistency(spark, docs, likely, items, totals, window, lengths, min_share), ["row_key", "item_id"]).where(F.col("consistency") >= min_consistency)
 
 
-def slot_consistency(spark: SparkSession, docs: DataFrame, likely: DataFrame, items: DataFrame, totals: DataFrame, window: int, min_share: float) -> DataFrame:
+def slot_consistency(spark: SparkSession, docs: DataFrame, likely: DataFrame, items: DataFrame, totals: DataFrame, window: int, lengths: list[int], min_share: float) -> DataFrame:
     """Per candidate pair: the best agreement of the values in any one occurrence of the item, or in all of them together.
 
     Windows at the same distance from their places in the item are one
@@ -110,7 +131,8 @@ def slot_consistency(spark: SparkSession, docs: DataFrame, likely: DataFrame, it
     pair = ["row_key", "item_id"]
     pairs = likely.select(*pair).distinct()
     texts = docs.select(row_key(docs).alias("row_key"), "text").join(pairs.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
-    theirs = with_windows(texts, window).select("row_key", F.explode("windows").alias("w")).select("row_key", "w.h", F.col("w.at").alias("place"), "w.values")
+    windows = F.concat("windows", *(literal_windows(F.col("text"), n) for n in lengths))
+    theirs = with_windows(texts, window).select("row_key", F.explode(windows).alias("w")).select("row_key", "w.h", F.col("w.at").alias("place"), "w.values")
     asked = items.select("item_id", "h", "at", F.col("values").alias("asked"))
     both = theirs.join(pairs, "row_key").join(asked, ["item_id", "h"])
     both = stored(spark, both.select(*pair, "h", (F.col("place") - F.col("at")).alias("shift"), "asked", "values"), "benchmark-matches")

@@ -58,6 +58,14 @@ def test_copies_are_found_beside_variants_and_in_patterns(spark, documents):
     assert not {(13, 1), (12, 1), (10, 3)} & found
 
 
+def test_short_items_and_sums_are_found_word_for_word(spark, documents):
+    # made up for the test
+    items = [(1, "What is the capital of France?"), (2, "12 + 30 = 42 and 7 + 8 = 15 and 9 + 9 = 18"), (3, "The Old Man And The Sea By Ernest Hemingway Won Many Prizes"), (4, ASKED), (5, " ")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents([(10 * i, f"Some words before. {text} Some words after.") for i, text in items] + [(11, "what is the capital of Spain?"), (21, "12 - 30 = 42 and 7 - 8 = 15 and 9 - 9 = 18"), (99, None)])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(spark, docs, benchmark).collect()} == {(10, 1), (20, 2), (30, 3), (40, 4)}
+
+
 def test_leaking_documents_are_dropped(spark, documents, tmp_path):
     spark.createDataFrame([(1, ASKED)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents([(1, ASKED), (1, "a clean text with the same id"), (2, "clean"), (None, ASKED), (None, None)])
