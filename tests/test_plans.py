@@ -65,7 +65,7 @@ def test_raw_line_tests_reach_the_scan(spark, root):
 
 def test_aggregations_combine_before_the_shuffle(spark, root):
     plan = plan_of(E.generated_by_state_job(spark, root))
-    assert "partial_sum" in plan
+    assert "partial_try_sum" in plan
 
 
 @pytest.fixture(scope="module")
