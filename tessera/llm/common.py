@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from tessera.sources.sinks import materialize
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+#: The columns of a table of documents.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 #: Lets Spark delete a query's shuffle files when it ends.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,3 +66,32 @@ def window_hashes(words: Column, n: int) -> Column:
 def row_key(df: DataFrame) -> Column:
     """A 64-bit hash of a document row, for finding the row again beside its ``doc_id``."""
     return F.xxhash64(*(F.coalesce(df[c].cast("string"), F.lit("\0")) for c in ("doc_id", "lang", "source", "text")))
+
+
+def bound(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    The optimizer copies the expression of a plain column into every later use of it, also into loops over arrays; it
+    does not copy exploded ones.
+    """
+    both = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.explode(F.array(both)).alias("bound row")).select(*rows.columns, "bound row.*")
+
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carries_other_columns(stage: Stage) -> Stage:
+    """Let a stage see the columns of documents only; all others travel in one column, so that no name can clash."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in DOCUMENT_COLUMNS]
+        if not others:
+            return stage(spark, docs, root)
+        place = {c: F.col(f"`other columns`.o{i}").alias(c) for i, c in enumerate(others)}
+        packed = F.struct(*(F.col(f"`{c.replace('`', '``')}`").alias(f"o{i}") for i, c in enumerate(others)))
+        out = stage(spark, docs.select(*(c for c in docs.columns if c in DOCUMENT_COLUMNS), packed.alias("other columns")), root)
+        return out.select(*(place.get(c, c) for c in docs.columns))
+
+    return run

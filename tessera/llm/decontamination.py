@@ -10,8 +10,10 @@ well, or the likeness is only one of form.  Each occurrence of the question is
 judged by itself, so a copy counts also beside variants with other values.
 
 Windows that are mostly placeholders say too little and are left out.  Items
-without any other window, as very short ones and sums, are searched for by
-their literal words, in windows of at most ``window`` words.
+without any other window, as short ones and sums, are searched for by their
+literal words, in windows of at most ``window`` words.  Items of fewer than
+``min_literals`` words, such as "Discuss.", are everyday phrases inside other
+text, so they count only as a whole sentence or a whole line.
 
 Defined results: null and blank texts match nothing; case and punctuation
 around words do not matter; equal ``item_id``s count as one item; repeated
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.common import BLANKS, row_key, stored, window_hashes, words_of
+from tessera.llm.common import BLANKS, bound, carries_other_columns, row_key, stored, window_hashes, words_of
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
 #: Units of measure and money, as written after a number.
@@ -35,6 +37,8 @@ UNITS = (
 ).split()
 #: Punctuation before or after a word; signs that stand alone are words.
 EDGES = r"(?<!\S)[^\p{L}\p{N}\s]+(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])[^\p{L}\p{N}\s]+(?!\S)"
+#: Marks items that count only as a whole sentence or line.
+WHOLE = -1
 #: Most distinct benchmark windows (16 bytes each) that are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 4_000_000
 
@@ -52,32 +56,48 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(template), " "), "")
 
 
+def bare_words(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation around them."""
+    return words_of(F.regexp_replace(F.lower(text), EDGES, ""))
+
+
+def whole_hashes(pieces: Column) -> Column:
+    """A hash of all the words of each piece of text together."""
+    return F.transform(pieces, lambda p: F.xxhash64(F.lit("whole"), F.array_join(bare_words(p), " ")))
+
+
 def literal_hashes(text: Column, n: int) -> Column:
-    """A hash of every ``n`` consecutive words of a text as they stand."""
-    return window_hashes(words_of(F.regexp_replace(F.lower(text), EDGES, "")), n)
+    """A hash of every ``n`` consecutive words of a text as they stand; of every sentence and line if ``n`` is ``WHOLE``."""
+    if n == WHOLE:
+        return whole_hashes(F.concat(F.split(F.coalesce(text, F.lit("")), r"\n"), F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?])\s+|\n")))
+    return window_hashes(bare_words(text), n)
 
 
-def literal_windows(text: Column, n: int) -> Column:
-    """The windows of ``n`` literal words in the form of template windows; they have no placeholders."""
-    return F.transform(literal_hashes(text, n), lambda h, i: F.struct(h.alias("h"), i.alias("at"), F.array().cast("array<string>").alias("values")))
+def as_windows(hashes: Column) -> Column:
+    """Hashes of literal words in the form of template windows; they have no placeholders."""
+    return F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"), F.array().cast("array<string>").alias("values")))
 
 
 def with_windows(rows: DataFrame, window: int) -> DataFrame:
     """Add ``windows``, the template windows of each text: hash ``h``, place ``at`` and the ``values`` behind the placeholders."""
     slots = F.zip_with("words", "template", lambda w, t: F.when(t.rlike("[\x01-\x03]"), F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
     values = lambda i: F.filter(F.slice("slots", i + 1, window), lambda v: v.isNotNull())
-    return (
-        rows.select("*", words_of(F.col("text")).alias("words"), template_words(F.col("text")).alias("template"))
-        .select(*rows.columns, slots.alias("slots"), window_hashes(F.col("template"), window).alias("hashes"))
-        .select(*rows.columns, F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("at"), values(i).alias("values"))).alias("windows"))
-    )
+    split = bound(rows, words=words_of(F.col("text")), template=template_words(F.col("text")))
+    hashed = bound(split, slots=slots, hashes=window_hashes(F.col("template"), window))
+    windows = F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("at"), values(i).alias("values")))
+    return bound(hashed, windows=windows).select(*rows.columns, "windows")
 
 
 def item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    """Windows of every item: ``item_id``, ``h``, ``at``, ``values`` and ``literal``, the words in a literal window or 0."""
+    """Windows of every item: ``item_id``, ``h``, ``at``, ``values`` and ``literal``, the words in a literal window.
+
+    ``literal`` is 0 for template windows and ``WHOLE`` for items that have to be a whole sentence or line.
+    """
     usable = F.filter("windows", lambda w: F.size(w["values"]) <= window - min_literals)
-    literal = F.when(F.size("usable") == 0, F.least(F.size(words_of(F.col("text"))), F.lit(window))).otherwise(0)
-    chosen = F.coalesce(*(F.when(F.col("literal") == n, literal_windows(F.col("text"), n)) for n in range(1, window + 1)), F.col("usable"))
+    n_words = F.size(bare_words(F.col("text")))
+    literal = F.when(F.size("usable") > 0, 0).when(n_words == 0, 0).when(n_words < min_literals, WHOLE).otherwise(F.least(n_words, F.lit(window)))
+    ways = {WHOLE: whole_hashes(F.array("text"))} | {n: literal_hashes(F.col("text"), n) for n in range(min_literals, window + 1)}
+    chosen = F.coalesce(*(F.when(F.col("literal") == n, as_windows(hashes)) for n, hashes in ways.items()), F.col("usable"))
     return (
         with_windows(benchmark.select("item_id", "text"), window)
         .select("item_id", "text", usable.alias("usable"))
@@ -106,7 +126,7 @@ def find_leaks(
     the best occurrence.
     """
     items = stored(spark, item_windows(benchmark, window, min_literals), "benchmark-windows")
-    lengths = sorted(r.literal for r in items.where("literal > 0").select("literal").distinct().collect())
+    lengths = sorted(r.literal for r in items.where("literal != 0").select("literal").distinct().collect())
     hashes = items.select("h").distinct()
     n_hashes = hashes.count()
     if n_hashes <= BROADCAST_WINDOWS:
@@ -131,7 +151,7 @@ def slot_consistency(spark: SparkSession, docs: DataFrame, likely: DataFrame, it
     pair = ["row_key", "item_id"]
     pairs = likely.select(*pair).distinct()
     texts = docs.select(row_key(docs).alias("row_key"), "text").join(pairs.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
-    windows = F.concat("windows", *(literal_windows(F.col("text"), n) for n in lengths))
+    windows = F.concat("windows", *(as_windows(literal_hashes(F.col("text"), n)) for n in lengths))
     theirs = with_windows(texts, window).select("row_key", F.explode(windows).alias("w")).select("row_key", "w.h", F.col("w.at").alias("place"), "w.values")
     asked = items.select("item_id", "h", "at", F.col("values").alias("asked"))
     both = theirs.join(pairs, "row_key").join(asked, ["item_id", "h"])
@@ -159,6 +179,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return find_leaks(spark, table(spark, root, "documents"), table(spark, root, "benchmark")).drop("row_key")
 
 
+@carries_other_columns
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that contain no benchmark item, unchanged."""
     leaks = find_leaks(spark, docs, table(spark, root, "benchmark")).select("doc_id", "row_key").distinct()

@@ -18,6 +18,7 @@ the draw depends on the row alone; an empty table gives an empty sample.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from tessera.catalog import table
-from tessera.llm.common import row_key, stored
+from tessera.llm.common import carries_other_columns, row_key, stored
 from tessera.llm.hashing import span_hashes, text_slices, word_spans
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -60,10 +61,12 @@ def with_topics(spark: SparkSession, docs: DataFrame, topics: int) -> DataFrame:
     shape = keyed.drop("text").schema.add("n_tokens", "long").add("rates", ArrayType(FloatType()))
     rows = stored(spark, keyed.mapInArrow(vocabulary, shape), "mixing-rates")
     vectors = rows.withColumn("features", array_to_vector("rates"))
-    worded = vectors.where("n_tokens > 0").select("features")
-    if worded.isEmpty():
+    worded = vectors.where("n_tokens > 0")
+    some = worded.select("rates").first()
+    if some is None or worded.where(F.col("rates") != F.lit(some.rates).cast("array<float>")).isEmpty():
+        # nothing to tell apart
         return rows.drop("rates").withColumn("topic", F.lit("0"))
-    model = KMeans(k=topics, seed=1, maxIter=10).fit(worded)
+    model = KMeans(k=topics, seed=1, maxIter=10).fit(worded.select("features"))
     return model.setPredictionCol("cluster").transform(vectors).withColumn("topic", F.col("cluster").cast("string")).drop("rates", "features", "cluster")
 
 
@@ -88,7 +91,8 @@ def raked(spark: SparkSession, cells: DataFrame, tolerance: float, rounds: int)
         worst = cells.agg(F.max(F.greatest(*off))).first()[0]
         cells = cells.drop(*off)
         if worst is None or worst <= tolerance:
-            break
+            return cells
+    warnings.warn(f"after {rounds} rounds, target shares are still missed by up to {worst:.1%}: no weights of the given cells may reach them all", stacklevel=3)
     return cells
 
 
@@ -106,8 +110,8 @@ def mix_documents(
     smoothing: float = 0.8,
     keep: float = 0.5,
     topics: int = 6,
-    tolerance: float = 0.005,
-    rounds: int = 10,
+    tolerance: float = 0.001,
+    rounds: int = 20,
     seed: int = 0,
 ) -> DataFrame:
     """Weight, probability and draw of every document.
@@ -115,7 +119,8 @@ def mix_documents(
     ``probability`` is the expected number of ``copies`` in the sample; above
     1, the document is taken more than once.
     ``targets`` gives shares for a dimension as a table of its values and
-    ``<dimension>_share``; values that it leaves out get no share.
+    ``<dimension>_share``; values that it leaves out get no share.  Targets that
+    can't all be met raise a warning which says by how much they are missed.
     """
     rows = stored(spark, with_topics(spark, docs, topics), "mixing-rows")
     cells = rows.where("n_tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens"))
@@ -138,6 +143,7 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix_documents(spark, table(spark, root, "documents")).drop("row_key")
 
 
+@carries_other_columns
 def sample_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The sampled documents, unchanged, each as often as it was drawn."""
     chosen = mix_documents(spark, docs).where("sampled").select("row_key", "copies").dropDuplicates(["row_key"])

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.common import row_key, stored
+from tessera.llm.common import carries_other_columns, row_key, stored
 from tessera.llm.hashing import mixed, powers, shingles, text_slices
 
 SLOTS = 64
@@ -296,6 +296,7 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(spark, table(spark, root, "documents")).drop("row_key")
 
 
+@carries_other_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest ``doc_id`` of every group of near duplicates, unchanged; fully equal rows stay once."""
     first = near_duplicates(spark, docs).where("is_first").select("row_key").distinct()

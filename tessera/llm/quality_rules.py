@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.common import row_key, stored, window_hashes, words_of
+from tessera.llm.common import carries_other_columns, row_key, stored, window_hashes, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Transformed rates, each about normal over ordinary prose.
@@ -196,6 +196,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judge_quality(spark, table(spark, root, "documents")).drop("row_key")
 
 
+@carries_other_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
     rejected = judge_quality(spark, docs).where(~F.col("kept")).select("doc_id", "row_key")

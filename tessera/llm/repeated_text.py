@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import table
-from tessera.llm.common import drawn, row_key, stored
+from tessera.llm.common import carries_other_columns, drawn, row_key, stored
 from tessera.llm.hashing import BASE, INVERSE, mixed, powers, span_hashes, text_slices
 
 #: Bytes by which suffixes are sampled and ranged.
@@ -314,6 +314,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return cut_repeats(spark, docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+@carries_other_columns
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents without repeated passages; those of which nothing is left are dropped.
 

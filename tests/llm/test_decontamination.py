@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,43 @@ def test_short_items_and_sums_are_found_word_for_word(spark, documents):
     assert {(r.doc_id, r.item_id) for r in find_leaks(spark, docs, benchmark).collect()} == {(10, 1), (20, 2), (30, 3), (40, 4)}
 
 
+def test_very_short_items_count_only_as_whole_sentences_or_lines(spark, documents):
+    # made up for the test
+    benchmark = spark.createDataFrame([(1, "Discuss."), (2, "Why is that?"), (3, "Name two rivers of Spain.")], "item_id long, text string")
+    docs = documents([
+        (1, "They meet to discuss the plan and why is that so hard."), (2, "Read the text. Discuss. Then go on."), (3, "a heading\ndiscuss\nmore text"),
+        (4, "It rained. Why is that? Nobody knew."), (5, "First name two rivers of Spain and then go home."),
+    ])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(spark, docs, benchmark).collect()} == {(2, 1), (3, 1), (4, 2), (5, 3)}
+
+
+def test_long_documents_take_time_in_proportion(spark, documents):
+    rng = random.Random(2)
+    long = filler(rng, 10_000) + " In 1999 " + ASKED + " " + filler(rng, 10_000)
+    benchmark = spark.createDataFrame([(1, ASKED)], "item_id long, text string")
+    began = time.monotonic()
+    assert [r.doc_id for r in find_leaks(spark, documents([(1, long)]), benchmark).collect()] == [1]
+    assert time.monotonic() - began < 60  # a search that reads the text anew for every window takes hours
+
+
+def test_windows_agree_with_a_plain_search(spark, documents):
+    """Documents with or without a copy, against a search for the item's words in a row."""
+    rng = random.Random(8)
+    plain = lambda n: [rng.choice("red green blue old new small big round flat soft".split()) for _ in range(n)]
+    items = {i: plain(rng.randint(5, 30)) for i in range(20)}
+    docs = {}
+    for i in range(60):
+        words = plain(40)
+        if i % 2:
+            words[10:10] = items[i % 20]
+        docs[i] = words
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark, documents([(i, " ".join(w)) for i, w in docs.items()]), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"), min_share=1.0).collect()}
+    windows = lambda words, n: {tuple(words[k : k + n]) for k in range(len(words) - n + 1)}
+    expected = {(d, i) for d, words in docs.items() for i, item in items.items() if windows(item, min(8, len(item))) <= windows(words, min(8, len(item)))}
+    assert found == expected
+    assert len(expected) >= 30
+
+
 def test_leaking_documents_are_dropped(spark, documents, tmp_path):
     spark.createDataFrame([(1, ASKED)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents([(1, ASKED), (1, "a clean text with the same id"), (2, "clean"), (None, ASKED), (None, None)])

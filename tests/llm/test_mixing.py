@@ -44,6 +44,14 @@ def test_given_targets_hold(spark, documents):
     assert weighted["en"] == pytest.approx(weighted["de"], rel=0.02)
 
 
+def test_targets_that_cannot_be_met_are_reported(spark, documents):
+    docs = documents([(i, "a b c", "en" if i % 4 else "de", "web" if i % 4 else "book", 0) for i in range(40)])
+    langs = spark.createDataFrame([("en", 0.5), ("de", 0.5)], "lang string, lang_share double")
+    sources = spark.createDataFrame([("web", 0.9), ("book", 0.1)], "source string, source_share double")
+    with pytest.warns(UserWarning, match="missed by up to"):
+        mix_documents(spark, docs, targets={"lang": langs, "source": sources}, rounds=3)
+
+
 def test_samples_have_the_target_shares_of_a_rare_language(spark, documents):
     rng = random.Random(5)
     text = lambda: " ".join(rng.choice("abcdefgh") for _ in range(40))
