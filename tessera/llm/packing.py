@@ -27,6 +27,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -47,41 +48,57 @@ STRETCH = 1 << 20
 STEP = 32
 #: Sequences that are planned again with the next stretch.
 AGAIN = 4
+#: Bytes of text that are split into words at once.
+PIECE = 4 << 20
 #: Words whose tokens are remembered.
-WORDS = 300_000
+WORDS = 600_000
+#: Bytes of punctuation that end a word after a letter.
+MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class Words:
     """Tokens of texts, word by word.
 
-    The tokenizer parts texts at white space before anything else, so the
-    tokens of a text are those of its words, and each word is encoded once.
+    The tokenizer parts texts at white space and between letters and
+    punctuation before anything else, so the tokens of a text are those of its
+    words and marks, and each of these is encoded once.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.known: dict[bytes, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words that are new, and keep their tokens one after the other."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.rstrip().decode() for w in words], add_special_tokens=False)]
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))))
 
     def tokens(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a buffer, and how many each text has."""
-        starts, _ = word_spans(data, offsets)
-        bounds = np.union1d(starts, offsets)  # a word takes the white space after it along
-        if len(bounds) < 2:
+        if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        which, names = words.indices.to_numpy(), words.dictionary.to_pylist()
-        if len(self.known) > WORDS:
-            self.known.clear()
-        new = [w for w in names if w not in self.known]
-        for w, encoded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[w] = np.array(encoded.ids, np.uint32)
-        parts = [self.known[w] for w in names]
-        sizes = np.array([len(p) for p in parts])
-        first = np.cumsum(sizes) - sizes
-        counts = sizes[which]
+        begins = np.zeros(len(data) + 1, bool)  # a word takes the white space after it along
+        begins[word_spans(data, offsets)[0]] = True
+        lower = data[:-1] | 32
+        begins[1:-1] |= MARKS[data[1:]] & (lower >= ord("a")) & (lower <= ord("z"))
+        begins[offsets] = True
+        bounds = np.flatnonzero(begins)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        names = words.dictionary.to_pylist()
+        if len(self.place) > WORDS:
+            self.forget()
+        self.learn([w for w in names if w not in self.place])
+        which = np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))[words.indices.to_numpy()]
+        counts = self.ends[which + 1] - self.ends[which]
         upto = np.concatenate(([0], np.cumsum(counts)))
-        at = np.repeat(first[which] - upto[:-1], counts) + np.arange(upto[-1])
-        return np.concatenate(parts)[at], np.diff(upto[np.searchsorted(bounds, offsets)])
+        at = np.repeat(self.ends[which] - upto[:-1], counts) + np.arange(upto[-1])
+        return self.ids[at], np.diff(upto[np.searchsorted(bounds, offsets)])
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> np.ndarray:
@@ -200,7 +217,7 @@ def packer(vocabulary: str, end_token: int, size: int) -> Callable[[Iterator[pa.
         words, stream = Words(tokenizer), Stream(size, closing)
         stream.sequences = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column("text")):
+            for first, end, data, offsets in text_slices(batch.column("text"), PIECE):
                 ids, counts = words.tokens(data, offsets)
                 stream.add(batch.column("doc_id")[first:end].to_pylist(), np.insert(ids, np.cumsum(counts), np.uint32(end_token)), counts + 1)
                 if len(stream.ids) >= STRETCH:
@@ -215,7 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_token: int = 1, size:
     """The pieces of documents that make up each sequence.
 
     ``tokenizer`` is the path of a tokenizer file that parts texts at white
-    space.  Returns ``doc_id``, ``start`` (the document's tokens before the
+    space and punctuation.  Returns ``doc_id``, ``start`` (the document's tokens before the
     piece), ``ids`` (the piece's tokens, four bytes each, little-endian),
     ``doc_tokens``, ``sequence_id`` and ``offset``, the piece's place in its sequence.
     """

@@ -8,6 +8,7 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,13 +24,11 @@ def vocabulary() -> str:
 
 ODD = [
     None, "", " \n\t ", "One. Two! Three?", "it's WE'LL don't I'M", "Straße ÉCOLE école ＡＢＣ ΌΣΟΣ ΟΣ. İstanbul", "a b c​d",
-    "日本語 の テキスト", "<|endoftext|> x<|startoftext|>y", "👩‍👩‍👧 🇩🇪", "12345 3.14 x=y**2", "\x0b\x0cform\rfeed", "x" * 5000, "'s 's's ' s", "́ a ́b",
+    "日本語 の テキスト", "<|endoftext|> x<|startoftext|>y", "👩‍👩‍👧 🇩🇪", "12345 3.14 x=y**2", "\x0b\x0cform\rfeed", "x" * 5000, "'s 's's ' s", "a.b,c;d:e!f?g.̸ x...y é. é. A.́", "́ a ́b",
 ]
 
 
 def test_tokens_of_words_are_those_of_the_text(vocabulary):
-    import pyarrow as pa
-
     tokenizer = Tokenizer.from_file(vocabulary)
     (_, _, data, offsets), = text_slices(pa.array(ODD))
     ids, counts = Words(tokenizer).tokens(data, offsets)
@@ -61,7 +60,7 @@ def test_cuts_cost_no_more_than_in_a_plain_search():
 @pytest.mark.parametrize("stretch", [1 << 20, 3000])
 def test_pieces_hold_every_token_once(spark, documents, vocabulary, monkeypatch, stretch):
     monkeypatch.setattr(packing, "STRETCH", stretch)
-    monkeypatch.setattr("tessera.llm.hashing.SLICE", 5000)
+    monkeypatch.setattr(packing, "PIECE", 5000)
     rng = random.Random(1)
     prose = lambda n: " ".join(rng.choice(("word", "Other", "stop.", "längere", "x", "why?")) for _ in range(n))
     texts = [*ODD, *(prose(rng.choice((0, 3, 40, 400))) for _ in range(120)), prose(9000), "no end " * 4000]
