@@ -47,3 +47,16 @@ def event_time(c: Column | str) -> Column:
             part(6).cast("decimal(8,6)"),
         ),
     )
+
+
+def event_millis(c: Column | str) -> Column:
+    """Event time as milliseconds since 1970, read without a zone, so that differences are exact; NULL if unreadable."""
+    ts = event_time(c)
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000 + (F.substring(_col(c), 18, 6).cast("decimal(5,3)") * 1000).cast("bigint")
+
+
+def from_millis(ms: Column | str) -> Column:
+    """The timestamp behind :func:`event_millis`, typed last so that no zone shifts it before."""
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (_col(ms).cast("decimal(18,0)") / 1000).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since).cast("timestamp")

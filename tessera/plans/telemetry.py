@@ -116,10 +116,11 @@ def power(events: DataFrame) -> DataFrame:
     return rows.select("*", attribute("attrs", "PowerState").alias("power_state")).drop("attrs")
 
 
-def priced_offers(events: DataFrame) -> DataFrame:
-    """Offer events with a price: offer_id and price."""
+def priced_offers(events: DataFrame, *keep: str) -> DataFrame:
+    """Offer events with a price: offer_id and price, after the event's own columns ``keep``."""
     rows = with_payload(_select(events, OFFER_CODES, "Price").where(~_has(EMPTY_PRICE)))
     return rows.select(
+        *keep,
         attribute("attrs", "OfferId").alias("offer_id"),
         attribute_double("attrs", "Price").alias("price"),
     )
@@ -136,6 +137,16 @@ def recordings(events: DataFrame) -> DataFrame:
     )
 
 
+def recorded_programs(events: DataFrame) -> DataFrame:
+    """Recording events (both codes): device_id, event_ts, program_id, and whether they are scheduled once."""
+    return with_payload(_select(events, RECORDING_CODES)).select(
+        "device_id",
+        "event_ts",
+        attribute("attrs", "ProgramId").alias("program_id"),
+        (attribute("attrs", "Frequency") == "Once").alias("once"),
+    )
+
+
 def button_presses(events: DataFrame) -> DataFrame:
     """Button events: device_id and button name ('' when none matches)."""
     rows = with_payload(_select(events, (BUTTON,), "ButtonName"))
@@ -315,12 +326,7 @@ def channel_type_watch_time(events: DataFrame) -> DataFrame:
 
 def program_recording_summary(events: DataFrame) -> DataFrame:
     """Per recorded program: events, events scheduled once by attribute value, distinct devices."""
-    rows = with_payload(_select(events, RECORDING_CODES)).select(
-        "device_id",
-        attribute("attrs", "ProgramId").alias("program_id"),
-        (attribute("attrs", "Frequency") == "Once").alias("once"),
-    )
-    return rows.groupBy("program_id").agg(
+    return recorded_programs(events).groupBy("program_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if("once").alias("once_events"),
         F.count_distinct("device_id").alias("n_devices"),
@@ -446,20 +452,6 @@ def late_file_landings(lines: DataFrame) -> DataFrame:
     )
 
 
-def power_on_periods(events: DataFrame) -> DataFrame:
-    """When each device was switched on and off again; ``on_to`` is NULL while it is still on.
-
-    Any state but ``ON`` (in any case) means off, and off wins where a
-    device reports both at one time.
-    """
-    states = power(events).select("device_id", event_time("event_ts").alias("ts"), (F.upper("power_state") == "ON").alias("on"))
-    moments = states.where(F.col("ts").isNotNull()).groupBy("device_id", "ts").agg(F.bool_and("on").alias("on"))
-    in_time = Window.partitionBy("device_id").orderBy("ts")
-    changes = moments.withColumn("before", F.lag("on", 1, False).over(in_time)).where(F.col("on") != F.col("before"))
-    periods = changes.withColumn("on_to", F.lead("ts").over(in_time)).where("on")
-    return periods.select("device_id", F.col("ts").cast("timestamp").alias("on_from"), F.col("on_to").cast("timestamp").alias("on_to"))
-
-
 def also_watched_channels(events: DataFrame, k: int = 10) -> DataFrame:
     """For each channel, the k channels whose audience overlaps most with its own.
 
@@ -628,11 +620,6 @@ def late_file_landings_job(spark: SparkSession, root: str) -> DataFrame:
     return late_file_landings(log_lines(spark, root))
 
 
-def power_on_periods_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run :func:`power_on_periods` on the tables stored under ``root``."""
-    return power_on_periods(stb_events(spark, root))
-
-
 def also_watched_channels_job(spark: SparkSession, root: str) -> DataFrame:
     """Run :func:`also_watched_channels` on the tables stored under ``root``."""
     return also_watched_channels(stb_events(spark, root))

@@ -8,15 +8,16 @@ the same number and the same input files, so the replay replaces what the
 stopped attempt wrote: no row is lost or written twice.
 
 Running totals use update mode: a batch writes only the keys it changed,
-with their new totals.  The current table is the latest row of every key,
-so the cost of a batch follows the batch, not the number of keys.
+with their new totals, to a table that is compacted as it grows (see
+:mod:`tessera.streaming.levels`).  The cost of a batch follows the batch, not
+the number of keys, and reading the current totals touches few folders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +27,7 @@ from tessera.schemas import STB_EVENT_COLUMNS
 from tessera.sources.enrolment import type_enrolments
 from tessera.sources.sinks import read_report
 from tessera.sources.stb_log import accepted_events
+from tessera.streaming.levels import read_current, write_changes
 
 LOG_LINE_SCHEMA = T.StructType(
     [
@@ -51,7 +53,8 @@ def read_landing(
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str) -> None:
+    """Take in everything that has landed, giving each micro-batch and its number to ``write``."""
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -93,7 +96,7 @@ def stream_parse_log(
             "file_name", "line_no", "line", "reject_reason"
         ),
     }
-    _run(records, checkpoint, _batch_writer(sinks), "append")
+    run_batches(records, checkpoint, _batch_writer(sinks), "append")
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -104,19 +107,14 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
 # --- running totals ------------------------------------------------------------------------
 
 
-def _totals_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    return _batch_writer({sink: lambda b: b})
+def _totals_writer(spark: SparkSession, sink: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: write_changes(spark, sink, batch, batch_id, keys)
 
 
-def read_totals(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The current totals: for every key, its row from the latest batch that changed it."""
-    changes = read_report(spark, sink)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        changes.withColumn("_rn", F.row_number().over(latest))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "batch_id")
-    )
+def read_totals(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame | None:
+    """The current totals of every key; None before the first batch."""
+    totals = read_current(spark, sink, keys)
+    return None if totals is None else totals.drop("batch_id")
 
 
 def stream_state_totals(
@@ -129,7 +127,7 @@ def stream_state_totals(
         F.sum("n_generated").alias("n_generated"),
         F.sum("n_rejected").alias("n_rejected"),
     )
-    _run(totals, checkpoint, _totals_writer(sink), "update")
+    run_batches(totals, checkpoint, _totals_writer(spark, sink, ["state"]), "update")
 
 
 def stream_device_watch_time(
@@ -140,7 +138,7 @@ def stream_device_watch_time(
     totals = views.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_views"), F.sum("duration").alias("total_duration")
     )
-    _run(totals, checkpoint, _totals_writer(sink), "update")
+    run_batches(totals, checkpoint, _totals_writer(spark, sink, ["device_id"]), "update")
 
 
 def stream_power_state_counts(
@@ -149,4 +147,4 @@ def stream_power_state_counts(
     """Running number of power-change events per reported state as log lines land."""
     events = power(accepted_events(read_landing(spark, landing, LOG_LINE_SCHEMA, files_per_batch)))
     counts = events.groupBy("power_state").agg(F.count(F.lit(1)).alias("n_events"))
-    _run(counts, checkpoint, _totals_writer(sink), "update")
+    run_batches(counts, checkpoint, _totals_writer(spark, sink, ["power_state"]), "update")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import REPORTS, Log, code_profile, late_landings, report
+from tessera.plans import device_history as H
 from tessera.plans import telemetry as B
 from tessera.sources.stb_log import accepted_events, parse_stb_lines, payload_attributes
 
@@ -36,7 +37,7 @@ FUNCTIONS = {
     "stb_program_recording_summary": B.program_recording_summary,
     "stb_payload_attributes": payload_attributes,
     "stb_payload_key_profile": B.payload_key_profile,
-    "stb_power_on_periods": B.power_on_periods,
+    "stb_power_on_periods": lambda events: H.on_periods(H.switches(H.power_moments(events))),
     "stb_also_watched_channels": B.also_watched_channels,
 }
 ORDERED = {"stb_live_tv_views"}
