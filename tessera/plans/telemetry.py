@@ -21,12 +21,13 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.catalog import table
+from tessera.catalog import run_dir, table
 from tessera.functions.dates import ISO_DAY, event_time
 from tessera.functions.numbers import pct
 from tessera.functions.xml import attribute, attribute_double, attribute_int
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.schemas import BUTTON, DIAGNOSTIC, OFFER_CODES, POWER, RECORDING_CODES, RECORDING_RANGE, VIEWING
+from tessera.sources.sinks import materialize
 from tessera.sources.stb_log import accepted_events, payload_attributes, split_lines, well_formed, with_payload, with_payload_ok
 
 # Raw-text tests on the payload, applied to the text as it is.
@@ -596,8 +597,8 @@ def distinct_devices_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_attributes_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run :func:`payload_attributes` on the tables stored under ``root``."""
-    return payload_attributes(stb_events(spark, root))
+    """Write the attribute table of the log stored under ``root`` and return it."""
+    return materialize(spark, payload_attributes(stb_events(spark, root)), f"{run_dir(spark, 'stb_payload_attributes')}/attributes")
 
 
 def payload_key_profile_job(spark: SparkSession, root: str) -> DataFrame:

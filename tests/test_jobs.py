@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.catalog import sql_report
+from tessera.catalog import shared_dir, sql_report
 from tessera.jobs import main
 from tessera.plans import batch
 from tessera.plans.enrolment import agencies_by_state, generated_by_state
 from tessera.plans import incremental as inc
 from tessera.plans.enrolment_sql import ENROLMENT_REPORT_RUN_SQL
 from tessera.plans.ingest import parse_to_tables, quarantined_lines, quarantine_rows
-from tessera.plans.telemetry import daily_ratings, viewing_lines
+from tessera.plans.telemetry import daily_ratings, payload_attributes_job, viewing_lines
 from tessera.schemas import ENROLMENT_RAW_COLUMNS, STB_EVENT_COLUMNS
 from tessera.sources.enrolment import (
     read_enrolment_csv,
@@ -176,6 +177,13 @@ def test_stream_totals_equal_batch_totals(spark, odd_enrolments, scratch):
     assert bag(stream.read_totals(spark, sink, ["state"]).select(*want.columns)) == bag(want)
 
 
+def test_payload_attributes_are_written(spark, data_dir):
+    written = payload_attributes_job(spark, f"{data_dir}/sf0.001")
+    assert all("/stb_payload_attributes/" in f for f in written.inputFiles())
+    assert glob(f"{shared_dir(spark).removeprefix('file:')}/stb_payload_attributes/*/attributes/_SUCCESS")
+    assert written.count() > 0
+
+
 def test_stb_report_run_manifest_matches_reports(spark, small_log, scratch):
     manifest = {r.report: r.n_rows for r in batch.run_stb_reports(spark, small_log, scratch).collect()}
     assert set(manifest) == set(batch.STB_REPORTS)
