@@ -10,8 +10,13 @@ document with a smaller ``doc_id``.  The strings are found by sorting suffixes:
 2. Splitters taken from a sample of all suffixes deal them into ranges by their
    leading bytes; a lead so frequent that it would fill a range by itself is
    dealt by the hash of each string instead, so no lead crowds one task.
-3. Each range sorts its suffixes by leading bytes, then by the strings around
-   them, and takes the smallest document of every string.
+3. Each range sorts its suffixes by multikey quicksort: by their first bytes,
+   then those with equal ones by the next, and so on, up to the bytes before
+   the suffix that its strings cover.  Neighbours that stay equal to the end
+   are the same string, and the smallest document keeps it.
+
+Equal strings have equal leads, and equal leads fall on the same side of every
+splitter, so no match lies across the boundary of two ranges.
 
 Within a task, equal suffixes with equal surroundings are merged first, so a
 passage copied many thousand times is sent once per task.
@@ -41,8 +46,8 @@ from tessera.llm.hashing import BASE, INVERSE, mixed, powers, span_hashes, text_
 KEY = 16
 #: Bytes of text whose suffixes one range holds on average, about one suffix in 18.
 RANGE_BYTES = 8 << 20
-#: Suffixes from which splitters are taken, about.
-SAMPLE = 100_000
+#: Suffixes from which splitters are taken, about: ten for each range, but so many at least and at most.
+SAMPLE = 100_000, 2_000_000
 #: Bytes of text that a task searches at once.
 PIECE = 2 << 20
 
@@ -66,6 +71,36 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
+def multikey_order(data: np.ndarray, at: np.ndarray, lead: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort strings of ``data`` by the suffix that begins ``lead`` bytes into them, then by the bytes before it.
+
+    Returns their order, and for each place in it whether the string equals the
+    one before.  Multikey quicksort with characters of eight bytes: each round
+    sorts by one character, and only strings that are still equal go on to the next.
+    """
+    order = np.lexsort((size, lead))
+    same = np.zeros(len(order), bool)
+    same[1:] = (lead[order[1:]] == lead[order[:-1]]) & (size[order[1:]] == size[order[:-1]])
+    tail = size - lead
+    after, before = -(-int(tail.max(initial=0)) // 8), -(-int(lead.max(initial=0)) // 8)
+    for step in range(after + before):
+        tied = same.copy()
+        tied[:-1] |= same[1:]
+        places = np.flatnonzero(tied)
+        if not len(places):
+            break
+        rows = order[places]
+        # the last character may overlap the one before it, but never leaves the string
+        offset = lead[rows] + np.minimum(8 * step, tail[rows] - 8) if step < after else np.minimum(8 * (step - after), size[rows] - 8)
+        character = np.ascontiguousarray(data[(at[rows] + offset)[:, None] + np.arange(8)]).view(">u8").ravel().astype(np.uint64)
+        group = np.cumsum(~same[places])
+        by = np.lexsort((character, group))
+        order[places] = rows[by]
+        character = character[by]
+        same[places[1:]] &= character[1:] == character[:-1]
+    return order, same
+
+
 class Suffixes:
     """Sampled suffixes as columns.
 
@@ -107,15 +142,13 @@ class Suffixes:
 
     def settle(self) -> tuple[Suffixes, Suffixes]:
         """Part the suffixes whose strings all stand in a smaller document from the rest."""
-        same = np.empty(len(self), np.uint64)
-        for i in range(0, len(self), 1 << 14):  # in parts, as hashing needs many times the memory of the bytes
-            at, count = self.at[i : i + (1 << 14)], self.count[i : i + (1 << 14)]
-            low, end = at.min(), at + count + (self.length - 1)
-            same[i : i + (1 << 14)] = span_hashes(self.data[low : end.max()], at - low, end - low) + count.astype(np.uint64)
-        order = np.lexsort((self.doc, same))
-        same, doc = same[order], self.doc[order]
-        new = np.concatenate((np.ones(min(1, len(same)), bool), same[1:] != same[:-1]))
-        later = doc > doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        order, same = multikey_order(self.data, self.at, self.lead.astype(np.int64), self.count.astype(np.int64) + (self.length - 1))
+        # equal strings lie together now; the first of each keeps its smallest document
+        first = np.flatnonzero(~same)
+        sizes = np.diff(np.append(first, len(order)))
+        doc = self.doc[order]
+        least = np.repeat(np.minimum.reduceat(doc, first), sizes) if len(first) else doc
+        later = doc > least
         return self.take(order[later]), self.take(order[~later])
 
     def pack(self) -> bytes:
@@ -190,9 +223,9 @@ def span_rows(found: list[Suffixes], ranges: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["range", "pack", "doc", "tag", "start", "end"])
 
 
-def dealt(length: int, splitters: np.ndarray, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def dealt(length: int, splitters: np.ndarray, frequent: np.ndarray, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Sample the suffixes of all texts and pack them by range, beside the spans that are settled already."""
-    ranges = len(splitters) + 1
+    ranges = (len(splitters) + 1) * parts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,10 +236,12 @@ def dealt(length: int, splitters: np.ndarray, frequent: np.ndarray) -> Callable[
                 often = np.isin(leads, frequent)
                 also, single = rest.take(often).strings().settle()
                 yield span_rows([settled, also], ranges)
-                by_lead = np.searchsorted(splitters, leads[~often], "right")
+                seldom = rest.take(~often)
+                part = span_hashes(data, seldom.at + seldom.lead, seldom.at + seldom.lead + KEY) % np.uint64(parts) if parts > 1 else 0
+                by_lead = np.searchsorted(splitters, leads[~often], "right") * parts + np.asarray(part, np.int64)
                 by_string = (span_hashes(data, single.at, single.at + length) % np.uint64(ranges)).astype(np.int64)
                 keys, packs = [], []
-                for rows, way in ((rest.take(~often), by_lead), (single, by_string)):
+                for rows, way in ((seldom, by_lead), (single, by_string)):
                     order = np.argsort(way, kind="stable")
                     used, at = np.unique(way[order], return_index=True)
                     keys += used.tolist()
@@ -280,27 +315,32 @@ def leads_of(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def range_bounds(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Splitters that part all suffixes into ranges of like size, and the leads that would fill a range alone."""
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    ranges = max(1, (n_bytes or 0) // RANGE_BYTES)
-    # the sample sets the ranges' sizes, never a result; one byte in (length - KEY + 2) / 2 begins a sampled suffix
-    share = SAMPLE * (length - KEY + 2) / 2 / max(1, n_bytes or 0)
+def range_bounds(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Splitters that part all suffixes into ranges of like size, the leads that would fill a range alone, and parts per range.
+
+    Where a corpus needs more ranges than the sample can tell apart, each is
+    parted again by the hash of the lead.  None of this affects a result.
+    """
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    wanted = max(1, n_bytes // RANGE_BYTES)
+    # one byte in (length - KEY + 2) / 2 begins a sampled suffix
+    share = min(max(SAMPLE[0], 10 * wanted), SAMPLE[1]) * (length - KEY + 2) / 2 / max(1, n_bytes)
     some = docs.where(drawn(F.xxhash64("doc_id", F.length("text")), share))
     leads = some.select("text").mapInArrow(leads_of(length), "lead binary")
     leads = np.sort(np.array(leads.toArrow().column("lead").to_pylist(), f"S{KEY}"))
     if not len(leads):
-        return leads, leads
+        return leads, leads, 1
+    ranges = min(wanted, max(1, len(leads) // 10))
     splitters = leads[(np.arange(1, ranges) * len(leads) // ranges).astype(int)]
-    return np.unique(splitters), np.unique(splitters[1:][splitters[1:] == splitters[:-1]])
+    return np.unique(splitters), np.unique(splitters[1:][splitters[1:] == splitters[:-1]]), -(-wanted // ranges)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, *, length: int = 50) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and, in place of the text, the bytes ``kept``."""
     repeated_ids = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     keys = {"doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "tag": row_key(docs) if repeated_ids else F.lit(0).cast("long")}
-    splitters, frequent = range_bounds(docs, length)
-    packs = docs.withColumns(keys).select("doc", "tag", "text").mapInArrow(dealt(length, splitters, frequent), DEALT)
+    splitters, frequent, parts = range_bounds(docs, length)
+    packs = docs.withColumns(keys).select("doc", "tag", "text").mapInArrow(dealt(length, splitters, frequent, parts), DEALT)
     spans = packs.groupBy("range").applyInArrow(repeats_in_range(length), "doc long, tag long, start long, end long")
     spans = stored(spark, spans.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     both = docs.withColumns(keys).join(spans, ["doc", "tag"], "left").select(*docs.columns, "spans")

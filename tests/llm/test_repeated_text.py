@@ -41,8 +41,10 @@ def odd_rows() -> list[tuple[int, str | None]]:
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize(("ranges", "piece"), [(8 << 20, 2 << 20), (300, 700)])
-def test_every_byte_against_a_plain_search(spark, documents, monkeypatch, ranges, piece):
+@pytest.mark.parametrize(("ranges", "piece", "sample"), [(8 << 20, 2 << 20, None), (300, 700, None), (100, 700, (60, 60))])
+def test_every_byte_against_a_plain_search(spark, documents, monkeypatch, ranges, piece, sample):
+    if sample:
+        monkeypatch.setattr(rt, "SAMPLE", sample)  # fewer leads than ranges: ranges are parted again
     monkeypatch.setattr(rt, "RANGE_BYTES", ranges)  # many ranges make some leads fill a range alone
     monkeypatch.setattr(rt, "PIECE", piece)
     rows = odd_rows()
@@ -70,6 +72,19 @@ def test_documents_keep_their_columns_and_whole_characters(spark, documents):
     assert rt.without_repeated_passages(spark, documents([]), "").count() == 0
 
 
+def test_multikey_order_sorts_suffixes_and_marks_equal_strings():
+    rng = random.Random(4)
+    data = np.frombuffer("".join(rng.choice("ab") * rng.randint(1, 30) for _ in range(60)).encode() * 3, np.uint8)
+    at = np.array([rng.randrange(len(data) - 80) for _ in range(500)])
+    lead, size = np.array([rng.choice((0, 3, 34)) for _ in at]), np.array([rng.choice((50, 57)) for _ in at])
+    order, same = rt.multikey_order(data, at, lead, size)
+    text = [data[a : a + n].tobytes() for a, n in zip(at, size)]
+    key = [(lead[i], size[i], text[i][lead[i] :], text[i][: lead[i]]) for i in order]
+    assert key == sorted(key)
+    assert same.tolist() == [False, *(a == b for a, b in zip(key, key[1:]))]
+    assert 0 < same.sum() < 499
+
+
 def test_joined_spans_unite_touching_spans():
     doc, start, end = np.array([2, 1, 1, 1]), np.array([0, 5, 0, 20]), np.array([4, 9, 5, 30])
     rows, first, last = rt.joined_spans(doc, start, end)
