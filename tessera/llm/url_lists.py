@@ -8,7 +8,9 @@ is a domain, which covers its subdomains, or a host with the first parts of a
 path; the most specific active pattern decides.
 
 Captures and intervals meet on pattern and month, so neither an entry that
-changes often nor a host that is captured often multiplies rows.
+changes often nor a host that is captured often multiplies rows.  Domains and
+paths of a depth that the list never uses, such as a bare ``com``, are left out
+first, so that no key gathers the captures of half the web.
 
 Defined results: captures without a URL or time match nothing and are allowed;
 of entries for one pattern at one time ``block`` outranks ``allow``, which
@@ -42,6 +44,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return dated.withColumn("valid_until", following).where("action != 'none'")
 
 
+def depth(pattern: Column) -> Column:
+    """The number of labels and of path parts of a pattern, as text."""
+    return F.concat_ws("/", F.size(F.split(F.substring_index(pattern, "/", 1), r"\.")), F.size(F.split(pattern, "/")))
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Every capture (``page_id``, ``url``, ``fetched_at``) with its ``verdict`` and the ``pattern`` and date behind it."""
     month = lambda t: F.year(t) * 12 + F.month(t)
@@ -52,7 +59,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     end = F.least(F.coalesce(month("valid_until"), "last_month"), "last_month")
     active = active.where(begin <= end).withColumn("month", F.explode(F.sequence(begin, end))).drop("first_month", "last_month")
 
-    asked = captures.select(*keys).distinct().withColumns({"month": month("fetched_at"), "pattern": F.explode(url_patterns(F.col("url")))})
+    # a list has few depths, however many patterns
+    used = [r.depth for r in entries.select(depth(F.col("pattern")).alias("depth")).distinct().collect()]
+    asked = captures.select(*keys).distinct().withColumns({"month": month("fetched_at"), "pattern": F.explode(F.filter(url_patterns(F.col("url")), lambda p: depth(p).isin(used)))})
     valid = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until")))
     hits = asked.join(active, ["pattern", "month"]).where(valid)
     deciding = hits.groupBy(*keys).agg(F.max(F.struct(F.length("pattern").alias("n"), "pattern", "action", "valid_from")).alias("hit"))

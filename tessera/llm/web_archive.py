@@ -95,11 +95,11 @@ def parsed_record(raw: bytes) -> dict:
 
 
 def at_path(folder: str) -> tuple[FileSystem, str]:
-    """The file system of a folder and the path in it; Spark writes local folders as ``file:/x``."""
-    return FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+    """The file system of a folder and the path in it; Spark writes local folders as ``file:/x`` and S3 as ``s3a://``."""
+    return FileSystem.from_uri(re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", folder)))
 
 
-def written(folder: str, date: str, archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def written(folder: str, archive_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Write archives and return the sorted index entries of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,8 @@ def written(folder: str, date: str, archive_bytes: int) -> Callable[[Iterator[pa
             return batch
 
         for batch in batches:
-            for page_id, url, html, refers_to in zip(*(batch.column(c) for c in ("page_id", "url", "html", "refers_to"))):
+            for page_id, url, html, refers_to, captured_at in zip(*(batch.column(c) for c in ("page_id", "url", "html", "refers_to", "captured_at"))):
+                date = captured_at.as_py()
                 if archive is None:
                     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     archive = files.open_output_stream(f"{root}/{name}", compression=None)
@@ -229,18 +230,24 @@ def records_at(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 READ = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
 
-def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, *, date: str | None = None, archive_bytes: int = 64 << 20) -> DataFrame:
-    """Write ``pages`` as archives into ``folder`` and return the merged index of all captures."""
-    date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, *, date: str | None = None, time: str | None = None, archive_bytes: int = 64 << 20) -> DataFrame:
+    """Write ``pages`` as archives into ``folder`` and return the merged index of all captures.
+
+    ``time`` names a timestamp column that says when each page was captured, so
+    that the captures of a URL form a history; where it is null or not given,
+    all count as captured at ``date``, by default now.
+    """
+    date = F.lit(date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    utc = F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'") if time else date
     digest = F.sha1(F.coalesce("html", F.lit("")))
     known = pages.select("page_id", digest.alias("digest"))
     first = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
     again = known.join(first, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct()
     again = again.withColumnsRenamed({"page_id": "id", "digest": "payload"})
     same = pages["page_id"].eqNullSafe(again["id"]) & (digest == again["payload"])
-    typed = pages.join(again, same, "left").select(pages["page_id"], "url", "html", "refers_to")
+    typed = pages.join(again, same, "left").select(pages["page_id"], "url", "html", "refers_to", F.coalesce(utc, date).alias("captured_at"))
     at_path(folder)[0].create_dir(at_path(folder)[1])
-    entries = typed.mapInArrow(written(folder, date, archive_bytes), ENTRY)
+    entries = typed.mapInArrow(written(folder, archive_bytes), ENTRY)
     # sorted entries of one archive are a run; their place in it is their rank by the same order
     runs = stored(spark, entries.withColumn("place", F.monotonically_increasing_id()), "archive-runs")
     return stored(spark, merge_runs(spark, runs), "archive-index")

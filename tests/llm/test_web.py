@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from base64 import b32encode
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
@@ -62,6 +62,22 @@ def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch):
     assert keys == sorted(keys) and len({r.range for r in entries}) > 3 and len({r.archive for r in entries}) > 5
 
 
+def test_captures_of_a_url_are_ordered_by_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wa, "RANGE", 3)
+    times = [datetime(2024, 1 + i % 12, 1 + i, 5, tzinfo=UTC) for i in range(20)]
+    rows = [(i, "http://a.org/" if i % 4 else "http://b.org/", f"page {i}", times[i] if i else None) for i in random.Random(3).sample(range(20), 20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, seen timestamp").repartition(4)
+    index = wa.archive_pages(spark, pages, str(tmp_path / "archive"), date="2023-01-01T00:00:00Z", time="seen", archive_bytes=300)
+    found = [(r.url_key, r.captured_at, r.page_id) for r in sorted(index.collect(), key=lambda r: (r.range, r.position))]
+    shown = lambda i: times[i].strftime("%Y-%m-%dT%H:%M:%SZ") if i else "2023-01-01T00:00:00Z"
+    assert found == sorted((wa.url_key(url), shown(i), i) for i, url, _, _ in rows)
+
+
+def test_folders_of_object_stores_are_understood(monkeypatch):
+    monkeypatch.setattr(wa, "FileSystem", type("Uris", (), {"from_uri": staticmethod(lambda uri: uri)}))
+    assert [wa.at_path(f) for f in ("s3a://bucket/x", "file:/tmp/x", "hdfs://host/x")] == ["s3://bucket/x", "file:///tmp/x", "hdfs://host/x"]
+
+
 def test_empty_and_repeated_pages(spark, tmp_path):
     shape = "page_id long, url string, html string"
     index = wa.archive_pages(spark, spark.createDataFrame([], shape), str(tmp_path / "a"))
