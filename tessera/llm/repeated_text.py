@@ -48,6 +48,8 @@ KEY = 16
 RANGE_BYTES = 8 << 20
 #: Suffixes from which splitters are taken, about: ten for each range, but so many at least and at most.
 SAMPLE = 100_000, 2_000_000
+#: Strings that a range compares one by one at once, about.
+STRINGS = 1 << 19
 #: Bytes of text that a task searches at once.
 PIECE = 2 << 20
 
@@ -71,6 +73,14 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
+def characters(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The eight bytes at each place as one number that sorts like them."""
+    out = np.empty(len(at), np.uint64)
+    for i in range(0, len(at), 1 << 16):  # in parts, as the places of single bytes need much more memory than the bytes
+        out[i : i + (1 << 16)] = data[at[i : i + (1 << 16), None] + np.arange(8)].view(">u8").ravel()
+    return out
+
+
 def multikey_order(data: np.ndarray, at: np.ndarray, lead: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort strings of ``data`` by the suffix that begins ``lead`` bytes into them, then by the bytes before it.
 
@@ -92,9 +102,8 @@ def multikey_order(data: np.ndarray, at: np.ndarray, lead: np.ndarray, size: np.
         rows = order[places]
         # the last character may overlap the one before it, but never leaves the string
         offset = lead[rows] + np.minimum(8 * step, tail[rows] - 8) if step < after else np.minimum(8 * (step - after), size[rows] - 8)
-        character = np.ascontiguousarray(data[(at[rows] + offset)[:, None] + np.arange(8)]).view(">u8").ravel().astype(np.uint64)
-        group = np.cumsum(~same[places])
-        by = np.lexsort((character, group))
+        character = characters(data, at[rows] + offset)
+        by = np.lexsort((character, np.cumsum(~same[places], dtype=np.int32)))
         order[places] = rows[by]
         character = character[by]
         same[places[1:]] &= character[1:] == character[:-1]
@@ -268,8 +277,16 @@ def repeats_in_range(length: int) -> Callable[[pa.Table], pa.Table]:
             bounds = np.flatnonzero(np.concatenate((np.ones(min(1, len(leads)), bool), leads[1:] != leads[:-1])))
             sizes = np.diff(np.append(bounds, len(leads)))
             several = np.repeat(doc[bounds] != doc[bounds + sizes - 1], sizes) if len(bounds) else np.empty(0, bool)
-            also, _ = rest.take(order[several]).strings().settle()
-            found = span_rows([settled, also], 1)
+            # some leads at a time, as single strings need many times the memory of their suffixes
+            chosen = order[several]
+            count = rest.count[chosen].astype(np.int64)
+            begins = np.zeros(len(order), bool)
+            begins[bounds] = True
+            lead = np.flatnonzero(begins[several])
+            share = (np.cumsum(count) - count)[lead] // STRINGS
+            cuts = lead[1:][share[1:] != share[:-1]]
+            also = [rest.take(rows).strings().settle()[0] for rows in np.split(chosen, cuts)]
+            found = span_rows([settled, *also], 1)
             spans.append(pa.Table.from_batches([found]).select(["doc", "tag", "start", "end"]))
         return pa.concat_tables(spans)
 

@@ -47,6 +47,8 @@ def test_every_byte_against_a_plain_search(spark, documents, monkeypatch, ranges
         monkeypatch.setattr(rt, "SAMPLE", sample)  # fewer leads than ranges: ranges are parted again
     monkeypatch.setattr(rt, "RANGE_BYTES", ranges)  # many ranges make some leads fill a range alone
     monkeypatch.setattr(rt, "PIECE", piece)
+    if piece < 1000:
+        monkeypatch.setattr(rt, "STRINGS", 40)
     rows = odd_rows()
     found = rt.cut_repeats(spark, documents(rows)).withColumn("sha", F.sha2("kept", 256)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.sha) for r in found} == expected(rows)
