@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm.quality_rules import COUNTS, judge_quality, keep_good_documents
+from tessera.llm.quality_rules import COUNTS, RATES, central_estimates, judge_quality, keep_good_documents
 
 ODD = [None, "", "  \n\t ", "one", "a b c d e", "a b c d e a b c d e", "x x x x x x x", "#1 |$| <b> & %\n#1 |$| <b> & %\n\n\n", "été ñandú \x0bÀ", "a b c d e f g a b c d e f x b c d e f"]
 
@@ -47,5 +47,27 @@ def test_outliers_go_and_prose_stays(spark, documents):
     assert keep_good_documents(spark, docs, "").count() == len(good) + 3
 
 
+def test_stutter_and_repeated_short_lines_are_outliers(spark, documents):
+    rng = random.Random(8)
+    good = [(i, prose(rng, rng.randint(12, 400)), "en", "a", 0) for i in range(300)]
+    # made up for the test: every word said twice, and many equal lines too short for a window of five words
+    bad = [(1000 + i, " ".join(w for w in prose(rng, 20).split() for _ in "ab"), "en", "a", 0) for i in range(10)]
+    bad += [(2000 + i, "\n".join(x for w in prose(rng, 40).split() for x in (w, "Read more")), "en", "a", 0) for i in range(10)]
+    rows = {r.doc_id: r for r in judge_quality(spark, documents(good + bad)).collect()}
+    assert not any(rows[b[0]].base_failed for b in bad)
+    assert {i for i, r in rows.items() if r.kept} == {r[0] for r in good}
+
+
+def test_the_start_with_the_smallest_determinant_wins(spark):
+    """Two clusters: most rows lie close together, and one start lies among the others."""
+    rng = random.Random(9)
+    near = [("all", *(0.5 + rng.gauss(0, 0.03) for _ in RATES)) for _ in range(600)]
+    far = [("all", *(3 + rng.gauss(0, 0.5) for _ in RATES)) for _ in range(200)]
+    rows = spark.createDataFrame(near + far, f"peers string, {', '.join(f'{a} double' for a in RATES)}")
+    centre = central_estimates(spark, rows, 0.7, 4, 3).collect()
+    assert len(centre) == 1
+    assert all(abs(centre[0][f"m_{a}"] - 0.5) < 0.02 for a in RATES)
+
+
 def test_empty_table(spark, documents):
     assert judge_quality(spark, documents([])).count() == 0
