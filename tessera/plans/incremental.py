@@ -243,15 +243,21 @@ def publish_daily_ratings(spark: SparkSession, delivered: DataFrame, target: str
 
     A batch adds the viewing events of its files and writes the whole ratings
     of the touched days, from all events taken in so far; other days keep the
-    ratings of earlier batches.
+    ratings of earlier batches.  Views are stored by event day, so a run reads
+    the touched days only, however long the history.
     """
     batch = plan_batch(spark, delivered, target, "file_name")
     if batch is None:
         return None
-    write_batch(spark, delivered, target, "file_name", batch, lambda rows: viewing_lines(accepted_events(rows)))
-    views = read_report(spark, f"{target}/data").where(F.col("batch_id").isin([*committed_batches(spark, target), batch]))
-    days = views.where(F.col("batch_id") == batch).select(F.col("event_day").alias("day")).distinct()
-    touched = views.join(days, views["event_day"].eqNullSafe(days["day"]), "left_semi").drop("batch_id")
+    by_day = lambda rows: viewing_lines(accepted_events(rows)).hint("rebalance", "event_day")
+    write_batch(spark, delivered, target, "file_name", batch, by_day, partition_by=["event_day"])
+    # the schema is given, as files without views leave nothing to infer it from
+    views = spark.read.schema(by_day(delivered).schema.add("batch_id", "integer")).parquet(f"{target}/data")
+    views = views.where(F.col("batch_id").isin([*committed_batches(spark, target), batch]))
+    # one entry per calendar day; as literals, the days pick the folders to read
+    days = [r["event_day"] for r in views.where(F.col("batch_id") == batch).select("event_day").distinct().collect()]
+    is_touched = F.col("event_day").isin([d for d in days if d is not None])
+    touched = views.where(is_touched | F.col("event_day").isNull() if None in days else is_touched).drop("batch_id")
     write_report(daily_ratings(touched), f"{target}/ratings/batch_id={batch}")
     commit_batch(spark, target, batch)
     return batch

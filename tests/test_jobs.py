@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from glob import glob
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -326,3 +327,20 @@ def test_daily_ratings_do_not_depend_on_the_runs(spark, small_log, scratch):
     assert 0 < sum(r.n_views for r in found.collect()) <= len(lines)
     per_day = found.groupBy("event_day").agg(F.sum("share_pct").alias("all")).collect()
     assert all(r["all"] is None or abs(r["all"] - 100) < 1e-6 for r in per_day)
+
+
+def test_daily_ratings_read_touched_days_only(spark, small_log, scratch):
+    target = f"{scratch}/t"
+    inc.publish_daily_ratings(spark, small_log.where(F.col("landed_at") < F.lit("2026-11-12")), target)
+    # made up for the test: the stored views of an early day can't be read any more
+    old = list(Path(target).glob("data/batch_id=0/event_day=2026-11-0[1-4]/*.parquet"))
+    assert old
+    for file in old:
+        file.write_bytes(b"unreadable")
+    inc.publish_daily_ratings(spark, small_log, target)
+    assert bag(inc.current_daily_ratings(spark, target)) == bag(daily_ratings(viewing_lines(accepted_events(small_log))))
+
+
+def test_daily_ratings_of_files_without_views(spark, small_log, scratch):
+    inc.publish_daily_ratings(spark, small_log.withColumn("line", F.lit("")), f"{scratch}/t")
+    assert inc.current_daily_ratings(spark, f"{scratch}/t").count() == 0
