@@ -50,6 +50,8 @@ PRIOR_STUTTER_WORDS = 20
 LEAST_SD = 0.02
 #: Width of the bins of the logarithm of the distance.
 BIN = 0.05
+#: Parts into which every group's rows are dealt when they are joined with what is known of the group.
+PARTS = 64
 
 
 def repeated_window_words(windows: Column) -> Column:
@@ -107,15 +109,21 @@ def with_rates(counts: DataFrame) -> DataFrame:
     })
 
 
+def for_every_part(groups: DataFrame) -> DataFrame:
+    """Repeat the one row per group for each ``part``, so that a join spreads a large group's rows over many tasks."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def with_peers(rows: DataFrame, min_group: int) -> DataFrame:
-    """Add ``peers``: the language and source, or a wider group where those have too few rows."""
+    """Add ``part`` and ``peers``: the language and source, or a wider group where those have too few rows."""
     pair, lang = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
     sizes = (
         rows.groupBy(pair.alias("pair"), lang.alias("of_lang")).count()
         .withColumn("lang_rows", F.sum("count").over(W.partitionBy("of_lang")))
         .select("pair", F.when(F.col("count") >= min_group, F.concat(F.lit("pair "), "pair")).when(F.col("lang_rows") >= min_group, F.concat(F.lit("lang "), "of_lang")).otherwise("all").alias("peers"))
     )
-    return rows.withColumn("pair", pair).join(sizes, "pair").drop("pair")
+    part = F.pmod("row_key", F.lit(PARTS)).cast("int")
+    return rows.withColumns({"pair": pair, "part": part}).join(for_every_part(sizes), ["pair", "part"]).drop("pair")
 
 
 def moments(rows: DataFrame, *keys: str) -> DataFrame:
@@ -139,7 +147,7 @@ def whitening(sums: DataFrame) -> DataFrame:
 
 def with_distance(rows: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``start`` and ``distance``, the Mahalanobis distance from each centre of the row's group."""
-    out = rows.join(centres, "peers")
+    out = rows.join(for_every_part(centres), ["peers", "part"])
     for i, a in enumerate(RATES):
         rest = reduce(add, (F.col(f"l_{a}_{b}") * F.col(f"z_{b}") for b in RATES[:i]), F.lit(0.0))
         out = out.withColumn(f"z_{a}", (F.col(a) - F.col(f"m_{a}") - rest) / F.col(f"l_{a}_{a}"))
@@ -209,8 +217,8 @@ def judge_quality(
     counted = text_counts(docs.select("doc_id", "lang", "source", "text", row_key(docs).alias("row_key")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counts = stored(spark, counted.withColumn("base_failed", failed), "quality-counts")
-    rows = with_peers(with_rates(counts), min_group)
-    centres = central_estimates(spark, rows.where(~F.col("base_failed")).select("peers", *RATES), support, starts, steps)
+    rows = stored(spark, with_peers(with_rates(counts), min_group), "quality-rates")
+    centres = central_estimates(spark, rows.where(~F.col("base_failed")).select("peers", "part", *RATES), support, starts, steps)
     # groups in which every row failed a fixed rule have no centre and need none
     passed = with_distance(rows.where(~F.col("base_failed")), centres).drop("start")
     result = passed.unionByName(rows.where("base_failed").withColumn("distance", F.lit(None).cast("double")))

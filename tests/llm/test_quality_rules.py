@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm.quality_rules import COUNTS, RATES, central_estimates, judge_quality, keep_good_documents
+from tessera.llm.quality_rules import COUNTS, PARTS, RATES, central_estimates, judge_quality, keep_good_documents, with_peers
 
 ODD = [None, "", "  \n\t ", "one", "a b c d e", "a b c d e a b c d e", "x x x x x x x", "#1 |$| <b> & %\n#1 |$| <b> & %\n\n\n", "été ñandú \x0bÀ", "a b c d e f g a b c d e f x b c d e f"]
 
@@ -61,13 +61,21 @@ def test_stutter_and_repeated_short_lines_are_outliers(spark, documents):
 def test_the_start_with_the_smallest_determinant_wins(spark):
     """Two clusters: most rows lie close together, and one start lies among the others."""
     rng = random.Random(9)
-    near = [("all", *(0.5 + rng.gauss(0, 0.03) for _ in RATES)) for _ in range(600)]
-    far = [("all", *(3 + rng.gauss(0, 0.5) for _ in RATES)) for _ in range(200)]
-    rows = spark.createDataFrame(near + far, f"peers string, {', '.join(f'{a} double' for a in RATES)}")
+    near = [("all", i % PARTS, *(0.5 + rng.gauss(0, 0.03) for _ in RATES)) for i in range(600)]
+    far = [("all", i % PARTS, *(3 + rng.gauss(0, 0.5) for _ in RATES)) for i in range(200)]
+    rows = spark.createDataFrame(near + far, f"peers string, part int, {', '.join(f'{a} double' for a in RATES)}")
     centre = central_estimates(spark, rows, 0.7, 4, 3).collect()
     assert len(centre) == 1
     assert all(abs(centre[0][f"m_{a}"] - 0.5) < 0.02 for a in RATES)
 
 
+def test_copies_of_one_source_are_dealt_into_many_parts(spark):
+    rows = spark.range(6400).selectExpr("xxhash64(id) AS row_key", "'en' AS lang", "'a' AS source")
+    parts = with_peers(rows, 200).groupBy("peers", "part").count().collect()
+    assert {r.peers for r in parts} == {'pair {"lang":"en","source":"a"}'}
+    assert sum(r["count"] for r in parts) == 6400
+    assert max(r["count"] for r in parts) < 200
+
+
 def test_empty_table(spark, documents):
     assert judge_quality(spark, documents([])).count() == 0
