@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import batch, incremental
+from tessera.plans import batch, erasure, incremental
 from tessera.plans.ingest import scan_enrolment_feed
 from tessera.streaming import jobs as streams
 
@@ -48,6 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--lines", required=True, help="Parquet table of log lines")
     p.add_argument("--target", required=True, help="folder of the state table")
 
+    p = sub.add_parser("store-log-files", help="take whole log files into a store from which devices can be erased")
+    p.add_argument("--lines", required=True, help="Parquet table of log lines")
+    p.add_argument("--store", required=True, help="folder of the store")
+
+    p = sub.add_parser("erase-devices", help="remove all that the named devices sent from a store")
+    p.add_argument("--store", required=True, help="folder of the store")
+    p.add_argument("--out", required=True, help="new folder for the account per log file and the list of folders to delete")
+    p.add_argument("--devices", required=True, nargs="+")
+
     p = sub.add_parser("stream-log", help="parse landing log files as a stream into events and quarantine sinks")
     p.add_argument("--landing", required=True)
     p.add_argument("--events", required=True)
@@ -74,6 +83,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         incremental.ingest_log_files(spark, spark.read.parquet(args.lines), args.target)
     elif args.command == "merge-power-states":
         incremental.merge_power_states(spark, spark.read.parquet(args.lines), args.target)
+    elif args.command == "store-log-files":
+        erasure.store_log_files(spark, spark.read.parquet(args.lines), args.store)
+    elif args.command == "erase-devices":
+        erasure.erase_devices(spark, args.store, args.devices).write.parquet(f"{args.out}/account")
+        erasure.superseded_folders(spark, args.store).write.parquet(f"{args.out}/superseded")
     elif args.command == "stream-log":
         streams.stream_parse_log(
             spark, args.landing, args.events, args.quarantine, args.checkpoint, args.files_per_batch
