@@ -73,7 +73,7 @@ def repeated_window_words(windows: Column) -> Column:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``COUNTS`` (long) and those of capitals and of words equal to the one before; the text is dropped."""
+    """``docs`` with the columns of ``COUNTS`` (long) and those of capitals, distinct words and words equal to the one before; the text is dropped."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     same = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")), lambda a, b: a == b)
@@ -85,7 +85,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
             "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long"),
         })
         .drop("text")
-        .withColumns({"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")).cast("long"), "n_stutter": F.size(F.array_remove(same, False)).cast("long")})
+        .withColumns({"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")).cast("long")})
+        .withColumns({"n_distinct": F.size(F.array_distinct("words")).cast("long"), "n_stutter": F.size(F.array_remove(same, False)).cast("long")})
         .withColumn("windows", window_hashes(F.col("words"), WINDOW))
         .withColumns({
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
@@ -214,7 +215,7 @@ def judge_quality(
     rejects it), ``distance`` from what is normal for its ``peers``, and
     ``kept``.  The estimates use only documents that pass the fixed rules.
     """
-    counted = text_counts(docs.select("doc_id", "lang", "source", "text", row_key(docs).alias("row_key")))
+    counted = text_counts(docs.select("doc_id", "lang", "source", "text", row_key(docs).alias("row_key"))).drop("n_distinct")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counts = stored(spark, counted.withColumn("base_failed", failed), "quality-counts")
     rows = stored(spark, with_peers(with_rates(counts), min_group), "quality-rates")

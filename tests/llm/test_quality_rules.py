@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm.quality_rules import COUNTS, PARTS, RATES, central_estimates, judge_quality, keep_good_documents, with_peers
+from tessera.llm.quality_rules import COUNTS, PARTS, RATES, central_estimates, judge_quality, keep_good_documents, text_counts, with_peers
 
 ODD = [None, "", "  \n\t ", "one", "a b c d e", "a b c d e a b c d e", "x x x x x x x", "#1 |$| <b> & %\n#1 |$| <b> & %\n\n\n", "été ñandú \x0bÀ", "a b c d e f g a b c d e f x b c d e f"]
 
@@ -35,6 +35,11 @@ def test_counts_match_a_plain_count(spark, documents):
         assert not (r.base_failed and r.kept)
 
 
+def test_distinct_words_and_stutter_are_counted(spark, documents):
+    rows = text_counts(documents([None, " \n", "a", "a a b a a a", "A a"]).select("doc_id", "text")).collect()
+    assert {r.doc_id: (r.n_distinct, r.n_stutter) for r in rows} == {0: (0, 0), 1: (0, 0), 2: (1, 0), 3: (2, 3), 4: (2, 0)}
+
+
 def test_outliers_go_and_prose_stays(spark, documents):
     rng = random.Random(5)
     good = [(i, prose(rng, rng.randint(12, 400)), "en", rng.choice(("a", "a", "b", None)), 0) for i in range(400)]
