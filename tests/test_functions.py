@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import enrol_day, event_time
+from tessera.functions.dates import enrol_day, event_millis, event_time
 from tessera.functions.numbers import pct, strict_decimal, strict_integer
 from tessera.functions.xml import attribute, attribute_double, attribute_int, nv_elements, payload_ok
 from tessera.sources.stb_log import rejected_lines, split_lines
@@ -47,6 +47,14 @@ def test_event_time(spark):
     assert got == [dt.datetime(2026, 11, 1, 13, 8, 20, 778000), None, None, None, None]
 
 
+@pytest.mark.parametrize("read", [event_time, event_millis])
+def test_event_times_are_matched_once(spark, read):
+    """Reports read the time of every event, so a time must not cost a match for each of its parts."""
+    plan = spark.range(1).select(read(F.col("id").cast("string")).alias("ts"))._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike") == 1
+    assert "regexp_extract" not in plan
+
+
 # Lines below are made up for the tests, including the broken ones.
 LINES = [
     ("11004^1^100^2026-11-01T13:08:20.778^<d/>^STB-1^2026-11-01", None, 7),
