@@ -121,6 +121,12 @@ def test_payload_check_and_elements(spark, payload, ok, elements):
         assert [(e.name, e.value) for e in row.e] == elements
 
 
+def test_integers_of_a_line_are_read_once(spark):
+    lines = spark.createDataFrame([(x[0],) for x in LINES], "line string")
+    plan = split_lines(lines).where("reject_reason IS NULL AND event_code = 100")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 3
+
+
 def test_attribute_lookup_takes_last_containing_match(spark):
     # DurationSecs contains Duration, and a value may contain the key too
     payload = '<d><nv n="Duration" v="10"/><nv n="DurationSecs" v="n/a"/><nv n="X" v="PowerState"/></d>'
