@@ -72,10 +72,17 @@ def current(spark: SparkSession, store: str, name: str) -> DataFrame:
     return _versions(spark, store, name).join(_latest(spark, store), ["of_file", "run"], "left_semi").drop("of_file", "run")
 
 
+def _write_table(rows: DataFrame, store: str, name: str, run: str) -> None:
+    rows.withColumn("of_file", F.sha2("file_name", 256)).hint("rebalance", "of_file").write.partitionBy("of_file").parquet(f"{store}/{name}/run={run}")
+
+
 def _write_tables(lines: DataFrame, store: str, run: str) -> None:
-    for name, derive in TABLES.items():
-        rows = derive(lines).withColumn("of_file", F.sha2("file_name", 256))
-        rows.hint("rebalance", "of_file").write.partitionBy("of_file").parquet(f"{store}/{name}/run={run}")
+    events = TABLES["events"](lines)
+    _write_table(TABLES["log"](lines), store, "log", run)
+    _write_table(events, store, "events", run)
+    # the written events know which payloads are well formed, so lines are parsed and payloads checked only once
+    written = lines.sparkSession.read.schema(events.schema).parquet(f"{store}/events/run={run}")
+    _write_table(payload_attributes(written), store, "attributes", run)
 
 
 def _count_files(spark: SparkSession, lines: DataFrame, erased: Column, store: str, run: str) -> DataFrame:

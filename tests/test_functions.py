@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import enrol_day, event_millis, event_time
 from tessera.functions.numbers import pct, strict_decimal, strict_integer
 from tessera.functions.xml import attribute, attribute_double, attribute_int, nv_elements, payload_ok
-from tessera.sources.stb_log import rejected_lines, split_lines
+from tessera.sources.stb_log import payload_attributes, rejected_lines, split_lines
 
 
 def _one_col(spark, values, expr, dtype="string"):
@@ -121,6 +121,13 @@ def test_payload_check_and_elements(spark, payload, ok, elements):
         assert [(e.name, e.value) for e in row.e] == elements
 
 
+def test_checked_payloads_are_not_checked_again(spark):
+    rows = [("f", i, 100, "STB-1", '<d><nv n="A" v="1"/></d>', ok) for i, ok in enumerate([True, False, None])]
+    events = spark.createDataFrame(rows, "file_name string, line_no bigint, event_code int, device_id string, payload string, payload_ok boolean")
+    assert [(r.line_no, r.name, r.value) for r in payload_attributes(events).collect()] == [(0, "A", "1")]
+    assert payload_attributes(events.drop("payload_ok")).count() == 3
+
+
 def test_integers_of_a_line_are_read_once(spark):
     lines = spark.createDataFrame([(x[0],) for x in LINES], "line string")
     plan = split_lines(lines).where("reject_reason IS NULL AND event_code = 100")._jdf.queryExecution().optimizedPlan().toString()
