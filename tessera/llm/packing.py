@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -52,8 +52,10 @@ AGAIN = 4
 PIECE = 4 << 20
 #: Words whose tokens are remembered.
 WORDS = 600_000
+#: Words that are encoded as one text.
+TOGETHER = 256
 #: Bytes of punctuation that end a word after a letter.
-MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+MARKS = np.isin(np.arange(256), list(b'.,;:!?#$%&*("'))
 
 
 class Words:
@@ -66,30 +68,61 @@ class Words:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        names = tokenizer.get_vocab()
+        self.last = np.zeros(max(names.values(), default=0) + 1, bool)  # tokens that end words
+        self.last[[i for name, i in names.items() if name.endswith("</w>")]] = True
+        self.marked = self.last.any()
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[bytes, int] = {}
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def encoded(self, texts: Iterable[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
     def learn(self, words: list[bytes]) -> None:
-        """Encode words that are new, and keep their tokens one after the other."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.rstrip().decode() for w in words], add_special_tokens=False)]
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))))
+        """Encode words that are new, and keep their tokens one after the other.
+
+        Words of letters are encoded many at a time, which takes about half as long, and told apart by the tokens that
+        end words.  Where these are more or fewer than the words, each is encoded by itself.
+        """
+        letters, alone = [], []
+        for word in words:
+            (letters if self.marked and word.decode().isalpha() else alone).append(word)
+        groups = [letters[i : i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
+        names, ids, counts = [], [self.ids], []
+        for group, found in zip(groups, self.encoded(b" ".join(g) for g in groups)):
+            found = np.array(found, np.uint32)
+            ends = np.flatnonzero(self.last[found]) + 1
+            if len(ends) == len(group):
+                names += group
+                ids.append(found)
+                counts.append(np.diff(ends, prepend=0))
+            else:
+                alone += group
+        single = self.encoded(alone)
+        names += alone
+        ids.append(np.fromiter(chain.from_iterable(single), np.uint32))
+        counts.append(np.fromiter(map(len, single), np.int64, len(single)))
+        self.place.update(zip(names, range(len(self.place), len(self.place) + len(names))))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))))
 
     def tokens(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a buffer, and how many each text has."""
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        begins = np.zeros(len(data) + 1, bool)  # a word takes the white space after it along
-        begins[word_spans(data, offsets)[0]] = True
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
+        begins = np.zeros(len(data) + 1, bool)
+        begins[word_spans(data, offsets, blank)[0]] = True
         lower = data[:-1] | 32
         begins[1:-1] |= MARKS[data[1:]] & (lower >= ord("a")) & (lower <= ord("z"))
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        # without white space, a word is the same whatever follows it
+        inner = np.concatenate(([0], np.cumsum(~blank)))[bounds]
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(inner), pa.py_buffer(data[~blank])]).dictionary_encode()
         names = words.dictionary.to_pylist()
         if len(self.place) > WORDS:
             self.forget()

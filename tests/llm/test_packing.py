@@ -36,6 +36,23 @@ def test_tokens_of_words_are_those_of_the_text(vocabulary):
     assert [p.tolist() for p in parts] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(vocabulary):
+    words = Words(Tokenizer.from_file(vocabulary))
+    (_, _, data, offsets), = text_slices(pa.array(["été word, word\nété&& word", "word\t\tété ,"]))
+    words.tokens(data, offsets)
+    assert len(words.place) == len({"été", "word", ",", "été&&"})
+
+
+@pytest.mark.parametrize("together", [1, 3, 256])
+def test_words_encoded_together_have_their_own_tokens(vocabulary, monkeypatch, together):
+    monkeypatch.setattr(packing, "TOGETHER", together)
+    tokenizer = Tokenizer.from_file(vocabulary)
+    texts = ["İstanbul", "thanatheron", "ΟΣ", "Straße", "ﬁn", "각", "x" * 300, "Ångström", "don't", "a&&b", "Word$$$ (x) \"y\""]
+    (_, _, data, offsets), = text_slices(pa.array(texts))
+    ids, counts = Words(tokenizer).tokens(data, offsets)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def padding(length: int, size: int) -> int:
     return 0 if length & (length - 1) == 0 else size - length
 
