@@ -7,15 +7,16 @@ penalty weighs the rules and drops most of them; what is left is compiled into
 one Spark column expression that scores any number of documents.
 
 Defined results: null and blank texts have all counts 0 and are scored like
-others; without labels of both kinds every score is the share of good labels,
-or 0.5 without any; repeated rows score alike; an empty table gives an empty
-result.
+others; without labels of both kinds, or if no statistic tells the labelled
+texts apart, every score is the share of good labels, or 0.5 without any;
+repeated rows score alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
 from functools import reduce
+from math import log
 from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -82,6 +83,8 @@ def train_rules(rows: DataFrame, *, trees: int = 20, depth: int = 3, lasso: floa
     vectors = rows.select("label", *names, array_to_vector(F.array(*names)).alias("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1).fit(vectors)
     rules = sorted(tree_rules(forest.toDebugString, names), key=sorted)
+    if not rules:
+        return {}, log(sizes[1.0] / sizes[0.0])
     met = rows.select("label", array_to_vector(F.array(*(applies(r).cast("double") for r in rules))).alias("features"))
     fit = LogisticRegression(elasticNetParam=1.0, regParam=lasso, standardization=False).fit(met)
     return {r: float(w) for r, w in zip(rules, fit.coefficients) if w}, float(fit.intercept)
